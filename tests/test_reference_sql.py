@@ -1,0 +1,22 @@
+"""Every query with reference SQL returns the same rows as that SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from resettle import jobs
+from resettle.plans.reference import available, reference_sql
+from tests.conftest import assert_same_rows, duck
+
+NAMES = [n for n in available() if hasattr(jobs, n)]
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, sf001, con, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(df, con, reference_sql(name))
