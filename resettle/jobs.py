@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resettle.operators import dims
 from resettle.params import Scope
-from resettle.plans import billing, extracts, settlement
+from resettle.plans import billing, diagnostics, extracts, loading, quality, run, settlement
+from resettle.sinks import store
+from resettle.sources import owner_scan
 from resettle.sources.tables import Tables
 
 
@@ -123,3 +125,82 @@ def client_scope(spark: SparkSession, root: str) -> DataFrame:
 
 def active_groups(spark: SparkSession, root: str) -> DataFrame:
     return dims.active_groups(_tables(spark, root)["dist_groups"])
+
+
+def required_columns_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.required_columns_check(spark, root)
+
+
+def numeric_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.numeric_checks(_tables(spark, root))
+
+
+def blank_text_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.blank_text_checks(_tables(spark, root))
+
+
+def unresolved_statement_tags(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.unresolved_statement_tags(_tables(spark, root))
+
+
+def contract_fact_matches(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.contract_fact_matches(_tables(spark, root))
+
+
+def missing_factor_months(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.missing_factor_months(_tables(spark, root))
+
+
+def coded_decode_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.coded_decode_gaps(_tables(spark, root))
+
+
+def owner_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    return owner_scan.owner_table_scan(spark, root, "invoices", "SUR")
+
+
+def bound_parameter_query(spark: SparkSession, root: str) -> DataFrame:
+    """Issued energy and power per owner and accrual month, with owner and window bound as values."""
+    t = _tables(spark, root)
+    s = Scope()
+    text = (
+        "SELECT owner_code, accrual_month, count(*) AS lines, sum(CAST(amount AS DOUBLE)) AS amount "
+        "FROM invoices WHERE owner_code = ? AND accrual_month BETWEEN ? AND ? AND folio IS NOT NULL "
+        "GROUP BY owner_code, accrual_month"
+    )
+    return owner_scan.bound_parameter_query(spark, text, [s.owner, s.window_from, s.window_to], {"invoices": t["invoices"]})
+
+
+def efact_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with derived totals, appended to a stored line table of this run and read back."""
+    derived = loading.line_totals(_tables(spark, root)["efact_lines"])
+    target = f"{store.work_dir(spark)}/efact_lines"
+    derived.write.mode("append").parquet(target)
+    return spark.read.schema(derived.schema).parquet(target)
+
+
+def efact_resettlement_run(spark: SparkSession, root: str) -> DataFrame:
+    """The full run into a new store under the session's checkpoint folder."""
+    return run.efact_resettlement_run(spark, root, store.work_dir(spark))
+
+
+def billed_stream_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines streamed from ``root`` into running monthly billed sums; the final table."""
+    from resettle.streaming import monthly
+
+    t = _tables(spark, root)
+    work = store.work_dir(spark)
+    sums = monthly.billed_monthly_stream(t, monthly.read_stream(spark, root, "invoices", files_per_batch=1))
+    monthly.run_to_table(sums, f"{work}/billed_monthly", f"{work}/billed_monthly_checkpoint")
+    return monthly.read_result(spark, sums, f"{work}/billed_monthly")
+
+
+def definitive_stream_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Statement headers streamed from ``root`` into running monthly definitive sums; the final table."""
+    from resettle.streaming import monthly
+
+    t = _tables(spark, root)
+    work = store.work_dir(spark)
+    sums = monthly.definitive_monthly_stream(t, monthly.read_stream(spark, root, "efact_headers", files_per_batch=1))
+    monthly.run_to_table(sums, f"{work}/definitive_monthly", f"{work}/definitive_monthly_checkpoint")
+    return monthly.read_result(spark, sums, f"{work}/definitive_monthly")

@@ -35,10 +35,10 @@ ISSUED_COLUMNS = [
 ]
 
 
-def _owner_invoices(tables: Tables, scope: Scope) -> DataFrame:
+def _owner_invoices(tables: Tables, scope: Scope, invoices: DataFrame | None = None) -> DataFrame:
     """The owner's invoice lines of the window, with the invoice's own tender and block renamed."""
     return (
-        tables["invoices"]
+        (tables["invoices"] if invoices is None else invoices)
         .where(F.col("owner_code") == F.lit(scope.owner))
         .where(F.col("accrual_month").between(F.lit(scope.window_from), F.lit(scope.window_to)))
         .drop("owner_code")
@@ -61,7 +61,17 @@ def issued_billing(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     every contract whose generator name or invoice alias its company contains and whose block
     equals its block.
     """
-    inv = _owner_invoices(tables, scope).where(F.col("folio").isNotNull())
+    # Lines loaded twice are identical copies: keep one per contract and line.
+    return _issued_rows(tables, scope).dropDuplicates([*CONTRACT_KEY, "line_num"]).select(*ISSUED_COLUMNS)
+
+
+def _issued_rows(tables: Tables, scope: Scope, invoices: DataFrame | None = None) -> DataFrame:
+    """Issued lines assigned to groups and contracts, split into energy and power, copies not removed.
+
+    ``invoices`` replaces the stored table (a stream of invoice lines, for instance); every
+    lookup here is a join against a static reference table, so it works on streams too.
+    """
+    inv = _owner_invoices(tables, scope, invoices).where(F.col("folio").isNotNull())
     inv = (
         inv.withColumn("_concept_key", norm("concept"))
         .join(_concept_classes(tables), "_concept_key", "inner")
@@ -70,8 +80,6 @@ def issued_billing(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     inv = assign_groups_by_id(inv, tables["dist_groups"], tables.small("dist_groups"))
     ct = owner_contracts(tables["supply_contracts"], scope.owner)
     inv = assign_contracts(inv, ct, "company", "invoice_block", "gen_invoice_alias", EQUALS, small=tables.small("supply_contracts"))
-    # Lines loaded twice are identical copies: keep one per contract and line.
-    inv = inv.dropDuplicates([*CONTRACT_KEY, "line_num"])
     is_energy = F.col("concept_class") == F.lit(ENERGY_CLASS)
     is_power = F.col("concept_class") == F.lit(POWER_CLASS)
     return inv.select(

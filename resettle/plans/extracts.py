@@ -51,9 +51,12 @@ def _factors(tables: Tables, date_col: str) -> DataFrame:
     return broadcast_if(f, tables.small("month_factors"))
 
 
-def scoped_headers(tables: Tables, scope: Scope) -> DataFrame:
-    """Format-1 headers of the window with their group and every contract they count for."""
-    h = tables["efact_headers"].where(_in_window("month", scope))
+def scoped_headers(tables: Tables, scope: Scope, headers: DataFrame | None = None) -> DataFrame:
+    """Format-1 headers of the window with their group and every contract they count for.
+
+    ``headers`` replaces the stored header table (a stream of headers, for instance).
+    """
+    h = (tables["efact_headers"] if headers is None else headers).where(_in_window("month", scope))
     h = assign_groups_by_tag(h, pipe_tag(*HEADER_TAG_PARTS), tables["group_tags"], tables["dist_groups"], scope.owner, "efact", _tags_small(tables))
     ct = owner_contracts(tables["supply_contracts"], scope.owner)
     return assign_contracts(h, ct, "gx", "contract", "gen_regulator_alias", CONTAINS, small=tables.small("supply_contracts"))
@@ -200,9 +203,9 @@ def efact_unified(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     return f1.unionByName(f2.unionByName(f3).distinct())
 
 
-def _v1_rows(tables: Tables, scope: Scope) -> DataFrame:
+def _v1_rows(tables: Tables, scope: Scope, headers: DataFrame | None = None) -> DataFrame:
     """Format-1 header-line rows with prices adjusted, plus the header's ``dx``."""
-    h = scoped_headers(tables, scope).select(
+    h = scoped_headers(tables, scope, headers).select(
         *PAIR_OUT, "header_id", "month", "dx", "gx", "contract_code", "point", "contract"
     )
     lines = tables["efact_lines"].select(

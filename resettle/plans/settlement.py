@@ -20,6 +20,41 @@ from resettle.plans.extracts import efact_low_voltage, efact_unified
 from resettle.sources.tables import Tables
 
 PAIR_MONTH = [*PAIR, "month"]
+
+
+class Extracts:
+    """The extracts a settlement reads, built from the tables on first use.
+
+    A run that has already materialised an extract (for instance by writing the report
+    sections) passes it in, so the settlement reads it instead of recomputing it.
+    """
+
+    def __init__(self, tables: Tables, scope: Scope, issued: DataFrame | None = None,
+                 unified: DataFrame | None = None, low_voltage: DataFrame | None = None):
+        self.tables, self.scope = tables, scope
+        self._issued, self._unified, self._low = issued, unified, low_voltage
+
+    @property
+    def issued(self) -> DataFrame:
+        if self._issued is None:
+            self._issued = issued_billing(self.tables, self.scope)
+        return self._issued
+
+    @property
+    def unified(self) -> DataFrame:
+        if self._unified is None:
+            self._unified = efact_unified(self.tables, self.scope)
+        return self._unified
+
+    @property
+    def low_voltage(self) -> DataFrame:
+        if self._low is None:
+            self._low = efact_low_voltage(self.tables, self.scope)
+        return self._low
+
+
+def _ex(tables: Tables, scope: Scope, extracts: Extracts | None) -> Extracts:
+    return extracts if extracts is not None else Extracts(tables, scope)
 ISSUED_SOURCE = "FACT_EMITIDA"
 DEFINITIVE_SOURCE = "EFACT_CNE"
 NO_DATA = "SIN_DATA"
@@ -29,8 +64,8 @@ def _spine(tables: Tables, scope: Scope) -> DataFrame:
     return pair_months(tables["supply_contracts"], tables["dist_groups"], scope, tables.small("dist_groups"))
 
 
-def _issued_monthly(tables: Tables, scope: Scope) -> DataFrame:
-    return issued_billing(tables, scope).groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
+def _issued_monthly(ex: Extracts) -> DataFrame:
+    return ex.issued.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
         F.sum(zero_if_null("energy")).alias("billed_energy_kwh"),
         F.sum(zero_if_null("energy_amount")).alias("billed_energy_amount"),
         F.sum(zero_if_null("power")).alias("billed_power_kw"),
@@ -39,8 +74,8 @@ def _issued_monthly(tables: Tables, scope: Scope) -> DataFrame:
     )
 
 
-def _definitive_monthly(tables: Tables, scope: Scope) -> DataFrame:
-    return efact_unified(tables, scope).groupBy(*PAIR_MONTH).agg(
+def _definitive_monthly(ex: Extracts) -> DataFrame:
+    return ex.unified.groupBy(*PAIR_MONTH).agg(
         F.sum(zero_if_null("energy")).alias("definitive_energy_kwh"),
         F.sum(zero_if_null("total_energy_adj")).alias("definitive_energy_amount"),
         F.sum(zero_if_null("power")).alias("definitive_power_kw"),
@@ -55,12 +90,13 @@ MEASURE_COLUMNS = [
 ]
 
 
-def _measures_wide(tables: Tables, scope: Scope) -> DataFrame:
+def _measures_wide(tables: Tables, scope: Scope, extracts: Extracts | None = None) -> DataFrame:
     """Spine with every monthly measure and row count, zeros where a month has no rows."""
+    ex = _ex(tables, scope, extracts)
     m = (
         _spine(tables, scope)
-        .join(_issued_monthly(tables, scope), PAIR_MONTH, "left")
-        .join(_definitive_monthly(tables, scope), PAIR_MONTH, "left")
+        .join(_issued_monthly(ex), PAIR_MONTH, "left")
+        .join(_definitive_monthly(ex), PAIR_MONTH, "left")
     )
     return m.select(
         *PAIR_MONTH, "group_name", "gen_grid_alias",
@@ -96,8 +132,8 @@ def choose_source(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     return _with_sources(_measures_wide(tables, scope)).select(*PAIR_MONTH, "billed_source", "definitive_source")
 
 
-def _resettled(tables: Tables, scope: Scope) -> DataFrame:
-    m = _with_sources(_measures_wide(tables, scope))
+def _resettled(tables: Tables, scope: Scope, extracts: Extracts | None = None) -> DataFrame:
+    m = _with_sources(_measures_wide(tables, scope, extracts))
     billed = F.when(
         F.col("billed_source") == F.lit(ISSUED_SOURCE),
         F.col("billed_energy_amount") + F.col("billed_power_amount"),
@@ -118,8 +154,9 @@ def resettlement_monthly(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     )
 
 
-def _with_interest(tables: Tables, scope: Scope, terms: Terms) -> DataFrame:
-    r = _resettled(tables, scope)
+def with_interest(tables: Tables, scope: Scope, terms: Terms, extracts: Extracts | None = None) -> DataFrame:
+    """The pair-month spine with measures, sources, re-settlement, interest and total."""
+    r = _resettled(tables, scope, extracts)
     due = due_date(F.col("month"))
     pay = F.lit(terms.pay_date)
     rate = interest_rate(due, pay, terms.rates)
@@ -135,14 +172,14 @@ def _with_interest(tables: Tables, scope: Scope, terms: Terms) -> DataFrame:
 
 def resettlement_interest(tables: Tables, scope: Scope = Scope(), terms: Terms = Terms()) -> DataFrame:
     """Simple interest on each monthly re-settlement from its due date to the payment date."""
-    return _with_interest(tables, scope, terms).select(
+    return with_interest(tables, scope, terms).select(
         *PAIR_MONTH, "difference", "due_date", "pay_date", "days", "rate", "interest", "total"
     )
 
 
 def contract_statement(tables: Tables, scope: Scope = Scope(), terms: Terms = Terms()) -> DataFrame:
     """The monthly statement of each pair: both sides, their sources, difference, interest and total."""
-    return _with_interest(tables, scope, terms).select(
+    return with_interest(tables, scope, terms).select(
         *PAIR_MONTH, "billed_source", "billed_energy_kwh", "billed", "definitive_source",
         "definitive_energy_kwh", "definitive", "difference", "days", "rate", "interest", "total",
     )
@@ -154,13 +191,15 @@ TOTALS_COLUMNS = [
 ]
 
 
-def resettlement_totals(tables: Tables, scope: Scope = Scope(), terms: Terms = Terms()) -> DataFrame:
+def resettlement_totals(
+    tables: Tables, scope: Scope = Scope(), terms: Terms = Terms(), extracts: Extracts | None = None
+) -> DataFrame:
     """One row per pair: the window's total re-settlement against regulator data.
 
     Grid-operator metering is not among the inputs, so its figure is 0 and the difference equals
     the regulator figure.
     """
-    per_pair = _with_interest(tables, scope, terms).groupBy(*PAIR, "group_name").agg(
+    per_pair = with_interest(tables, scope, terms, extracts).groupBy(*PAIR, "group_name").agg(
         F.sum("total").alias("resettlement_efact")
     )
     return per_pair.select(
@@ -186,7 +225,9 @@ def contract_labels(tables: Tables, owner: str) -> DataFrame:
     )
 
 
-def group_summary(tables: Tables, scope: Scope = Scope(), terms: Terms = Terms()) -> DataFrame:
+def group_summary(
+    tables: Tables, scope: Scope = Scope(), terms: Terms = Terms(), extracts: Extracts | None = None
+) -> DataFrame:
     """Per group, a month-by-contract matrix of monthly totals with a total row (month null).
 
     The contract labels become column names, so they are read from the owner's contracts (a
@@ -196,7 +237,7 @@ def group_summary(tables: Tables, scope: Scope = Scope(), terms: Terms = Terms()
     labels_df = contract_labels(tables, scope.owner)
     rows = labels_df.orderBy(*CONTRACT_KEY).collect()
     labels = list(dict.fromkeys(r["sheet_name"] for r in rows if r["sheet_name"] is not None))
-    totals = _with_interest(tables, scope, terms).join(labels_df, CONTRACT_KEY, "inner")
+    totals = with_interest(tables, scope, terms, extracts).join(labels_df, CONTRACT_KEY, "inner")
     cells = [
         F.coalesce(F.sum(F.when(F.col("sheet_name") == F.lit(lbl), F.col("total"))), F.lit(0.0)).alias(lbl)
         for lbl in labels
@@ -215,15 +256,16 @@ def group_summary(tables: Tables, scope: Scope = Scope(), terms: Terms = Terms()
     )
 
 
-def withdrawals_monthly(tables: Tables, scope: Scope = Scope()) -> DataFrame:
+def withdrawals_monthly(tables: Tables, scope: Scope = Scope(), extracts: Extracts | None = None) -> DataFrame:
     """Energy withdrawn per pair and month as seen by each source; grid-operator metering is 0."""
-    issued = issued_billing(tables, scope).groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
+    ex = _ex(tables, scope, extracts)
+    issued = ex.issued.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
         F.sum(zero_if_null("energy")).alias("energy_issued_kwh")
     )
-    hv = efact_unified(tables, scope).groupBy(*PAIR_MONTH).agg(
+    hv = ex.unified.groupBy(*PAIR_MONTH).agg(
         F.sum(zero_if_null("energy")).alias("energy_efact_hv_kwh")
     )
-    lv = efact_low_voltage(tables, scope).groupBy(*PAIR_MONTH).agg(
+    lv = ex.low_voltage.groupBy(*PAIR_MONTH).agg(
         F.sum(zero_if_null("energy_kwh")).alias("energy_efact_lv_kwh")
     )
     w = _spine(tables, scope).join(issued, PAIR_MONTH, "left").join(hv, PAIR_MONTH, "left").join(lv, PAIR_MONTH, "left")
@@ -246,10 +288,12 @@ WITHDRAWAL_TOTALS_COLUMNS = [
 ]
 
 
-def withdrawal_totals(tables: Tables, scope: Scope = Scope(), terms: Terms = Terms()) -> DataFrame:
+def withdrawal_totals(
+    tables: Tables, scope: Scope = Scope(), terms: Terms = Terms(), extracts: Extracts | None = None
+) -> DataFrame:
     """One row per pair with the window's withdrawn energy from the five sources."""
     grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups")).select(*PAIR, "group_name")
-    sums = withdrawals_monthly(tables, scope).groupBy(*PAIR).agg(*[F.sum(c).alias(c) for c in WITHDRAWAL_ENERGY])
+    sums = withdrawals_monthly(tables, scope, extracts).groupBy(*PAIR).agg(*[F.sum(c).alias(c) for c in WITHDRAWAL_ENERGY])
     return grid.join(sums, PAIR, "left").select(
         "owner_code", "tender", "generator", F.col("group_name").alias("distributor"), "block", "group_id",
         *[zero_if_null(c).alias(c) for c in WITHDRAWAL_ENERGY],
@@ -272,15 +316,16 @@ def zero_month_alerts(tables: Tables, scope: Scope = Scope()) -> DataFrame:
 SECTIONS = ("issued", "issued_energy", "issued_power", "definitive", "low_voltage")
 
 
-def empty_pairs(tables: Tables, scope: Scope = Scope()) -> DataFrame:
+def empty_pairs(tables: Tables, scope: Scope = Scope(), extracts: Extracts | None = None) -> DataFrame:
     """Per pair, the report sections with no rows in the window (pairs with every section filled are absent)."""
-    issued = issued_billing(tables, scope).groupBy(*PAIR).agg(
+    ex = _ex(tables, scope, extracts)
+    issued = ex.issued.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("issued"),
         F.count_if(F.col("concept_class") == F.lit(ENERGY_CLASS)).alias("issued_energy"),
         F.count_if(F.col("concept_class") == F.lit(POWER_CLASS)).alias("issued_power"),
     )
-    definitive = efact_unified(tables, scope).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("definitive"))
-    low = efact_low_voltage(tables, scope).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("low_voltage"))
+    definitive = ex.unified.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("definitive"))
+    low = ex.low_voltage.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("low_voltage"))
     grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups")).select(*PAIR)
     counts = grid.join(issued, PAIR, "left").join(definitive, PAIR, "left").join(low, PAIR, "left")
     empty = F.array(*[F.when(F.coalesce(F.col(s), F.lit(0)) == 0, F.lit(s)) for s in SECTIONS])
