@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 # Distributor groups that exist in the group table but never take part in a re-settlement.
@@ -31,11 +32,12 @@ def window_check(window_from: dt.date | str, window_to: dt.date | str) -> tuple[
         text = str(value).strip() if value is not None else ""
         if not text:
             raise ValueError("window end is empty")
-        for fmt in ("%Y-%m-%d", "%Y%m%d"):
-            try:
-                return dt.datetime.strptime(text, fmt).date()
-            except ValueError:
-                continue
+        for pattern, fmt in ((r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{8}", "%Y%m%d")):
+            if re.fullmatch(pattern, text):
+                try:
+                    return dt.datetime.strptime(text, fmt).date()
+                except ValueError:
+                    break
         raise ValueError(f"window end {value!r} is not a date")
 
     start, end = parse(window_from), parse(window_to)

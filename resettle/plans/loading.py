@@ -9,11 +9,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest difference between a stored and a derived total that still counts as equal.
-TOTAL_TOLERANCE = F.lit(0.01).cast("decimal(3,2)")
+TOTAL_TOLERANCE = Decimal("0.01")
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def line_totals(lines: DataFrame) -> DataFrame:
     """
     total_energy = F.col("energy") * F.col("price_energy")
     total_power = F.col("power") * F.col("price_power")
-    mismatch = F.abs(F.col("total_energy") - total_energy) > TOTAL_TOLERANCE
+    mismatch = F.abs(F.col("total_energy") - total_energy) > F.lit(TOTAL_TOLERANCE)
     return lines.select(
         "line_id", "header_id", "busbar_name",
         F.col("energy").cast("double").alias("energy"),

@@ -31,9 +31,14 @@ from resettle.sources.tables import SCHEMAS, Tables
 COPY_DELAY = "7 days"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>*.parquet``) with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+def read_stream(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, pattern: str | None = None
+) -> DataFrame:
+    """Stream the Parquet files of ``table`` arriving in ``folder`` with its declared schema.
+
+    Files are picked by ``pattern`` (default ``<table>*.parquet``) and taken in arrival order.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
