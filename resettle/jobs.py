@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from resettle.operators import dims
-from resettle.params import Scope
+from resettle.params import Scope, Terms
 from resettle.plans import billing, diagnostics, extracts, loading, quality, run, settlement
 from resettle.sinks import store
 from resettle.sources import owner_scan
@@ -204,3 +204,9 @@ def definitive_stream_monthly(spark: SparkSession, root: str) -> DataFrame:
     sums = monthly.definitive_monthly_stream(t, monthly.read_stream(spark, root, "efact_headers", files_per_batch=1))
     monthly.run_to_table(sums, f"{work}/definitive_monthly", f"{work}/definitive_monthly_checkpoint")
     return monthly.read_result(spark, sums, f"{work}/definitive_monthly")
+
+
+def pair_report_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Write every pair's fourteen-section bundle under a new folder; return the manifest."""
+    _, manifest = run.write_reports(spark, _tables(spark, root), Scope(), Terms(), f"{store.work_dir(spark)}/reports")
+    return manifest

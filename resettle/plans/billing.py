@@ -35,13 +35,15 @@ ISSUED_COLUMNS = [
 ]
 
 
-def _owner_invoices(tables: Tables, scope: Scope, invoices: DataFrame | None = None) -> DataFrame:
-    """The owner's invoice lines of the window, with the invoice's own tender and block renamed."""
+def _owner_invoices(
+    tables: Tables, scope: Scope, invoices: DataFrame | None = None, windowed: bool = True
+) -> DataFrame:
+    """The owner's invoice lines (of the window), with the invoice's own tender and block renamed."""
+    inv = (tables["invoices"] if invoices is None else invoices).where(F.col("owner_code") == F.lit(scope.owner))
+    if windowed:
+        inv = inv.where(F.col("accrual_month").between(F.lit(scope.window_from), F.lit(scope.window_to)))
     return (
-        (tables["invoices"] if invoices is None else invoices)
-        .where(F.col("owner_code") == F.lit(scope.owner))
-        .where(F.col("accrual_month").between(F.lit(scope.window_from), F.lit(scope.window_to)))
-        .drop("owner_code")
+        inv.drop("owner_code")
         .withColumnRenamed("tender", "invoice_tender")
         .withColumnRenamed("block", "invoice_block")
     )
@@ -65,13 +67,17 @@ def issued_billing(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     return _issued_rows(tables, scope).dropDuplicates([*CONTRACT_KEY, "line_num"]).select(*ISSUED_COLUMNS)
 
 
-def _issued_rows(tables: Tables, scope: Scope, invoices: DataFrame | None = None) -> DataFrame:
+def _issued_rows(
+    tables: Tables, scope: Scope, invoices: DataFrame | None = None, require_folio: bool = True, windowed: bool = True
+) -> DataFrame:
     """Issued lines assigned to groups and contracts, split into energy and power, copies not removed.
 
     ``invoices`` replaces the stored table (a stream of invoice lines, for instance); every
     lookup here is a join against a static reference table, so it works on streams too.
     """
-    inv = _owner_invoices(tables, scope, invoices).where(F.col("folio").isNotNull())
+    inv = _owner_invoices(tables, scope, invoices, windowed)
+    if require_folio:
+        inv = inv.where(F.col("folio").isNotNull())
     inv = (
         inv.withColumn("_concept_key", norm("concept"))
         .join(_concept_classes(tables), "_concept_key", "inner")
@@ -162,3 +168,32 @@ def invoice_reload_duplicates(tables: Tables) -> DataFrame:
         F.col("_lo.owner_code").alias("owner_code"), F.col("_lo.folio").alias("folio"),
         num(F.col("_lo.amount")).alias("amount"),
     )
+
+
+def resolve_accrual(legacy_invoices: DataFrame, name_groups: DataFrame, memo_months: DataFrame) -> DataFrame:
+    """Older invoice lines with the group found from the contract name and the accrual month from the memo.
+
+    ``name_groups`` maps ``contract_name`` to ``group_id``; ``memo_months`` maps the memo text
+    to ``accrual_month``. Both are left joins, so an unmapped line keeps a null group or month
+    (and later drops as unassigned). The memo map grows with the data, so its join is left to
+    Spark's strategy (sort-merge on the memo, or broadcast when AQE measures it small).
+    """
+    groups = name_groups.select("contract_name", "group_id").distinct()
+    months = memo_months.select("memo", "accrual_month").distinct()
+    base = legacy_invoices.drop("group_id", "accrual_month")
+    resolved = base.join(groups, "contract_name", "left").join(months, "memo", "left")
+    return resolved.select(*base.columns, "group_id", "accrual_month")
+
+
+def issued_billing_legacy(
+    tables: Tables, legacy_invoices: DataFrame, name_groups: DataFrame, memo_months: DataFrame, scope: Scope = Scope()
+) -> DataFrame:
+    """Issued billing of the older layout: group and month from mapping tables, lines without folio kept.
+
+    As in the older job, every accrual month is read (no window), and lines whose group is
+    unmapped or unassigned drop. The rest is the current extract: concept class split,
+    contract matching by company and block, one row per contract and line.
+    """
+    resolved = resolve_accrual(legacy_invoices, name_groups, memo_months)
+    rows = _issued_rows(tables, scope, resolved, require_folio=False, windowed=False)
+    return rows.dropDuplicates([*CONTRACT_KEY, "line_num"]).select(*ISSUED_COLUMNS)

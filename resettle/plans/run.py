@@ -50,6 +50,59 @@ def _placeholder(grid: DataFrame) -> DataFrame:
     return grid.select(*PAIR, F.lit(None).cast("date").alias("month")).where(F.lit(False))
 
 
+SECTIONS = (
+    "issued", "definitive", "definitive_low_voltage", "issued_energy", "issued_power", "readme", "statement",
+    "interest", "withdrawals", "grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate", "no_data",
+)
+
+
+def write_reports(
+    spark: SparkSession, tables: Tables, scope: Scope, terms: Terms, path: str
+) -> tuple[settlement.Extracts, DataFrame]:
+    """Write one bundle of fourteen sections per pair under ``path/pairs`` and one summary per group.
+
+    Returns the extracts read back from the written sections (for the settlement to reuse) and
+    the manifest of every pair and section with its row count, empty pairs included.
+    """
+    grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups"))
+    pairs = f"{path}/pairs"
+    counts: dict[str, DataFrame] = {}
+
+    def section(name: str, df: DataFrame) -> DataFrame:
+        counts[name] = write_section(df, f"{pairs}/{name}")
+        return _read_back(spark, df, f"{pairs}/{name}")
+
+    # Each extract is computed once; everything after reads the written sections.
+    issued = section("issued", issued_billing(tables, scope))
+    ex = settlement.Extracts(
+        tables, scope, issued=issued,
+        unified=section("definitive", efact_unified(tables, scope)),
+        low_voltage=section("definitive_low_voltage", efact_low_voltage(tables, scope)),
+    )
+    section("issued_energy", issued.where(F.col("concept_class") == F.lit(ENERGY_CLASS)))
+    section("issued_power", issued.where(F.col("concept_class") == F.lit(POWER_CLASS)))
+    section("readme", grid.select(
+        *PAIR, "group_name", "gen_regulator_alias", "gen_invoice_alias", "gen_grid_alias",
+        F.lit(scope.window_from).alias("window_from"), F.lit(scope.window_to).alias("window_to"),
+    ))
+    statement = section("statement", settlement.with_interest(tables, scope, terms, ex).select(
+        *PAIR, "month", "billed_source", "billed_energy_kwh", "billed", "definitive_source",
+        "definitive_energy_kwh", "definitive", "difference", "due_date", "pay_date", "days", "rate",
+        "interest", "total",
+    ))
+    section("interest", statement.select(
+        *PAIR, "month", "difference", "due_date", "pay_date", "days", "rate", "interest", "total"
+    ))
+    section("withdrawals", settlement.withdrawals_monthly(tables, scope, ex))
+    # Grid-operator metering is not among the inputs: these sections exist with no rows.
+    for name in ("grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate", "no_data"):
+        section(name, _placeholder(grid))
+    manifest = write_manifest(counts, grid, pairs)
+    summary = settlement.group_summary(tables, scope, terms, ex)
+    summary.write.mode("overwrite").partitionBy("group_id").parquet(f"{path}/groups")
+    return ex, manifest
+
+
 def resettle(
     spark: SparkSession,
     root: str,
@@ -61,7 +114,6 @@ def resettle(
     """Run the re-settlement for ``scope`` over the tables under ``root``, storing under ``store``."""
     window_check(scope.window_from, scope.window_to)
     tables = Tables(spark, root).load_all()
-    grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups"))
     ex = settlement.Extracts(tables, scope)
     manifest = None
     reports_path = None
@@ -69,40 +121,7 @@ def resettle(
         reports_path = (
             f"{store}/reports/owner={scope.owner}/window={scope.window_from:%Y%m%d}-{scope.window_to:%Y%m%d}"
         )
-        pairs = f"{reports_path}/pairs"
-        counts: dict[str, DataFrame] = {}
-
-        def section(name: str, df: DataFrame) -> DataFrame:
-            counts[name] = write_section(df, f"{pairs}/{name}")
-            return _read_back(spark, df, f"{pairs}/{name}")
-
-        # Each extract is computed once; everything after reads the written sections.
-        issued = section("issued", issued_billing(tables, scope))
-        ex = settlement.Extracts(
-            tables, scope, issued=issued,
-            unified=section("definitive", efact_unified(tables, scope)),
-            low_voltage=section("definitive_low_voltage", efact_low_voltage(tables, scope)),
-        )
-        section("issued_energy", issued.where(F.col("concept_class") == F.lit(ENERGY_CLASS)))
-        section("issued_power", issued.where(F.col("concept_class") == F.lit(POWER_CLASS)))
-        section("readme", grid.select(
-            *PAIR, "group_name", "gen_regulator_alias", "gen_invoice_alias", "gen_grid_alias",
-            F.lit(scope.window_from).alias("window_from"), F.lit(scope.window_to).alias("window_to"),
-        ))
-        statement = section("statement", settlement.with_interest(tables, scope, terms, ex).select(
-            *PAIR, "month", "billed_source", "billed_energy_kwh", "billed", "definitive_source",
-            "definitive_energy_kwh", "definitive", "difference", "due_date", "pay_date", "days", "rate",
-            "interest", "total",
-        ))
-        section("interest", statement.select(
-            *PAIR, "month", "difference", "due_date", "pay_date", "days", "rate", "interest", "total"
-        ))
-        section("withdrawals", settlement.withdrawals_monthly(tables, scope, ex))
-        for name in ("grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate", "no_data"):
-            section(name, _placeholder(grid))
-        manifest = write_manifest(counts, grid, pairs)
-        summary = settlement.group_summary(tables, scope, terms, ex)
-        summary.write.mode("overwrite").partitionBy("group_id").parquet(f"{reports_path}/groups")
+        ex, manifest = write_reports(spark, tables, scope, terms, reports_path)
     totals = settlement.resettlement_totals(tables, scope, terms, ex)
     withdrawals = settlement.withdrawal_totals(tables, scope, terms, ex)
     stored_totals = replace_by_key(spark, f"{store}/{TOTALS_TABLE}", totals, PAIR)
