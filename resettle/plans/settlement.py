@@ -30,9 +30,12 @@ class Extracts:
     """
 
     def __init__(self, tables: Tables, scope: Scope, issued: DataFrame | None = None,
-                 unified: DataFrame | None = None, low_voltage: DataFrame | None = None):
+                 unified: DataFrame | None = None, low_voltage: DataFrame | None = None,
+                 definitive_monthly: DataFrame | None = None):
         self.tables, self.scope = tables, scope
         self._issued, self._unified, self._low = issued, unified, low_voltage
+        # Monthly definitive sums from another source (metering) in place of the regulator's.
+        self.definitive_monthly = definitive_monthly
 
     @property
     def issued(self) -> DataFrame:
@@ -75,6 +78,8 @@ def _issued_monthly(ex: Extracts) -> DataFrame:
 
 
 def _definitive_monthly(ex: Extracts) -> DataFrame:
+    if ex.definitive_monthly is not None:
+        return ex.definitive_monthly
     return ex.unified.groupBy(*PAIR_MONTH).agg(
         F.sum(zero_if_null("energy")).alias("definitive_energy_kwh"),
         F.sum(zero_if_null("total_energy_adj")).alias("definitive_energy_amount"),
