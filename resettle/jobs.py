@@ -8,6 +8,7 @@ are available through the functions in ``resettle.plans``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from resettle.operators import dims
 from resettle.params import Scope, Terms
@@ -210,3 +211,13 @@ def pair_report_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Write every pair's fourteen-section bundle under a new folder; return the manifest."""
     _, manifest = run.write_reports(spark, _tables(spark, root), Scope(), Terms(), f"{store.work_dir(spark)}/reports")
     return manifest
+
+
+def group_workbook_export(spark: SparkSession, root: str) -> DataFrame:
+    """Build every pair and group workbook, store them as a table of files, return their index."""
+    from resettle.plans import exports
+
+    target = f"{store.work_dir(spark)}/workbooks"
+    exports.settlement_workbooks(_tables(spark, root)).write.parquet(target)
+    stored = spark.read.parquet(target)
+    return stored.select("file_name", "kind", "sheets", "rows", F.length("content").alias("bytes"))

@@ -124,7 +124,8 @@ def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
 
 
 def append_with_ids(
-    spark: SparkSession, path: str, batch: DataFrame, id_col: str, order_by: list[str], columns: list[str]
+    spark: SparkSession, path: str, batch: DataFrame, id_col: str, order_by: list[str], columns: list[str],
+    stored_columns: list[str] | None = None,
 ) -> DataFrame:
     """Append ``batch`` to the stored table with new ids; return the batch rows with their ids.
 
@@ -133,6 +134,7 @@ def append_with_ids(
     range-partitioned on the order and checkpointed so that partition membership is fixed;
     per-partition counts (one number per partition) give each partition its id offset, and
     row numbers within a partition finish the job, so no single task sees the whole batch.
+    ``columns`` are returned; ``stored_columns`` (default: the same) are appended to the table.
     """
     stored = read_stored(spark, path)
     start = 0
@@ -153,5 +155,5 @@ def append_with_ids(
         .select(*columns)
     )
     with_ids = with_ids.checkpoint()
-    with_ids.write.mode("append").parquet(path)
+    with_ids.select(*(stored_columns or columns)).write.mode("append").parquet(path)
     return with_ids
