@@ -48,3 +48,12 @@ def interest_rate(due: Column, pay: Column, rates: Iterable[RatePeriod]) -> Colu
         shared = F.greatest(F.datediff(end, start), F.lit(0))
         total = total + F.lit(float(period.annual_rate)) * shared
     return total / F.lit(360.0)
+
+
+# Display styles of month dates: day-month-year with dashes, and compact year-month-day.
+DATE_STYLES = {105: "dd-MM-yyyy", 112: "yyyyMMdd"}
+
+
+def date_text(c: Column, style: int = 105) -> Column:
+    """A date as display text in one of the ``DATE_STYLES`` (for report names and sheets only)."""
+    return F.date_format(c, DATE_STYLES[style])

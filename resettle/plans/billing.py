@@ -197,3 +197,24 @@ def issued_billing_legacy(
     resolved = resolve_accrual(legacy_invoices, name_groups, memo_months)
     rows = _issued_rows(tables, scope, resolved, require_folio=False, windowed=False)
     return rows.dropDuplicates([*CONTRACT_KEY, "line_num"]).select(*ISSUED_COLUMNS)
+
+
+LEDGER_COLUMNS = [
+    "company", "accrual_month", "group_id", "block", "client_name", "posting_date", "folio_prefix",
+    "ledger_account", "article_code", "folio", "total_doc",
+]
+
+
+def actual_billing_legacy(tables: Tables, ledger: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """Accounting totals per pair, document and real ledger account (older extract).
+
+    ``ledger`` holds accounting lines (``LEDGER_COLUMNS``). Lines match contracts through the
+    regulator alias and block equality, need an active group and a document number, and are
+    summed per document and account with no article filter and no window, as the older job did.
+    """
+    led = ledger.where(F.col("folio").isNotNull()).withColumnRenamed("block", "ledger_block")
+    led = assign_groups_by_id(led, tables["dist_groups"], tables.small("dist_groups"))
+    ct = owner_contracts(tables["supply_contracts"], scope.owner)
+    led = assign_contracts(led, ct, "company", "ledger_block", "gen_regulator_alias", EQUALS, small=tables.small("supply_contracts"))
+    keys = [*PAIR_OUT, "company", "accrual_month", "client_name", "posting_date", "folio_prefix", "ledger_account", "article_code", "folio"]
+    return led.groupBy(*keys).agg(num(F.sum("total_doc")).alias("amount_clp"))

@@ -31,8 +31,11 @@ class Extracts:
 
     def __init__(self, tables: Tables, scope: Scope, issued: DataFrame | None = None,
                  unified: DataFrame | None = None, low_voltage: DataFrame | None = None,
-                 definitive_monthly: DataFrame | None = None):
+                 definitive_monthly: DataFrame | None = None, estimated: DataFrame | None = None):
         self.tables, self.scope = tables, scope
+        # The billed estimate (regulator quantities at the price in force), used where no
+        # invoice was issued; absent unless a price table is available.
+        self.estimated = estimated
         self._issued, self._unified, self._low = issued, unified, low_voltage
         # Monthly definitive sums from another source (metering) in place of the regulator's.
         self.definitive_monthly = definitive_monthly
@@ -59,6 +62,7 @@ class Extracts:
 def _ex(tables: Tables, scope: Scope, extracts: Extracts | None) -> Extracts:
     return extracts if extracts is not None else Extracts(tables, scope)
 ISSUED_SOURCE = "FACT_EMITIDA"
+ESTIMATED_SOURCE = "FACT_EST_EFACT"
 DEFINITIVE_SOURCE = "EFACT_CNE"
 NO_DATA = "SIN_DATA"
 
@@ -95,6 +99,14 @@ MEASURE_COLUMNS = [
 ]
 
 
+def _estimated_monthly(ex: Extracts) -> DataFrame:
+    return ex.estimated.groupBy(*PAIR_MONTH).agg(
+        F.sum(zero_if_null("total_energy_adj")).alias("estimated_energy_amount"),
+        F.sum(zero_if_null("total_power_adj")).alias("estimated_power_amount"),
+        F.count(F.lit(1)).alias("estimated_rows"),
+    )
+
+
 def _measures_wide(tables: Tables, scope: Scope, extracts: Extracts | None = None) -> DataFrame:
     """Spine with every monthly measure and row count, zeros where a month has no rows."""
     ex = _ex(tables, scope, extracts)
@@ -103,11 +115,20 @@ def _measures_wide(tables: Tables, scope: Scope, extracts: Extracts | None = Non
         .join(_issued_monthly(ex), PAIR_MONTH, "left")
         .join(_definitive_monthly(ex), PAIR_MONTH, "left")
     )
+    estimate_cols = []
+    if ex.estimated is not None:
+        m = m.join(_estimated_monthly(ex), PAIR_MONTH, "left")
+        estimate_cols = [
+            zero_if_null("estimated_energy_amount").alias("estimated_energy_amount"),
+            zero_if_null("estimated_power_amount").alias("estimated_power_amount"),
+            F.coalesce("estimated_rows", F.lit(0)).cast("bigint").alias("estimated_rows"),
+        ]
     return m.select(
         *PAIR_MONTH, "group_name", "gen_grid_alias",
         *[zero_if_null(c).alias(c) for c in MEASURE_COLUMNS],
         F.coalesce("issued_rows", F.lit(0)).cast("bigint").alias("issued_rows"),
         F.coalesce("definitive_rows", F.lit(0)).cast("bigint").alias("definitive_rows"),
+        *estimate_cols,
     )
 
 
@@ -116,18 +137,27 @@ def monthly_measures(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     return _measures_wide(tables, scope).select(*PAIR_MONTH, *MEASURE_COLUMNS, "issued_rows", "definitive_rows")
 
 
-def coverage_map(tables: Tables, scope: Scope = Scope()) -> DataFrame:
-    """Per pair and month, 1 when issued invoices (or definitive data) exist, else 0."""
-    m = _measures_wide(tables, scope)
-    return m.select(
-        *PAIR_MONTH,
+def coverage_map(tables: Tables, scope: Scope = Scope(), extracts: Extracts | None = None) -> DataFrame:
+    """Per pair and month, 1 when issued invoices (or definitive data, or an estimate) exist, else 0.
+
+    The estimate flag is present only when the extracts carry an estimate.
+    """
+    m = _measures_wide(tables, scope, extracts)
+    flags = [
         (F.col("issued_rows") > 0).cast("int").alias("issued"),
         (F.col("definitive_rows") > 0).cast("int").alias("definitive"),
-    )
+    ]
+    if "estimated_rows" in m.columns:
+        flags.append((F.col("estimated_rows") > 0).cast("int").alias("estimated"))
+    return m.select(*PAIR_MONTH, *flags)
 
 
 def _with_sources(m: DataFrame) -> DataFrame:
-    billed_src = F.when(F.col("issued_rows") > 0, F.lit(ISSUED_SOURCE)).otherwise(F.lit(NO_DATA))
+    """Billed side: issued invoices, else the estimate (when carried), else no data."""
+    billed_src = F.when(F.col("issued_rows") > 0, F.lit(ISSUED_SOURCE))
+    if "estimated_rows" in m.columns:
+        billed_src = billed_src.when(F.col("estimated_rows") > 0, F.lit(ESTIMATED_SOURCE))
+    billed_src = billed_src.otherwise(F.lit(NO_DATA))
     definitive_src = F.when(F.col("definitive_rows") > 0, F.lit(DEFINITIVE_SOURCE)).otherwise(F.lit(NO_DATA))
     return m.withColumn("billed_source", billed_src).withColumn("definitive_source", definitive_src)
 
@@ -142,7 +172,13 @@ def _resettled(tables: Tables, scope: Scope, extracts: Extracts | None = None) -
     billed = F.when(
         F.col("billed_source") == F.lit(ISSUED_SOURCE),
         F.col("billed_energy_amount") + F.col("billed_power_amount"),
-    ).otherwise(F.lit(0.0))
+    )
+    if "estimated_rows" in m.columns:
+        billed = billed.when(
+            F.col("billed_source") == F.lit(ESTIMATED_SOURCE),
+            F.col("estimated_energy_amount") + F.col("estimated_power_amount"),
+        )
+    billed = billed.otherwise(F.lit(0.0))
     definitive = F.when(
         F.col("definitive_source") == F.lit(DEFINITIVE_SOURCE),
         F.col("definitive_energy_amount") + F.col("definitive_power_amount"),

@@ -79,3 +79,20 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_billed_side_falls_back_to_the_estimate(spark):
+    t = base_tables(spark)
+    cols = "owner_code string, tender string, generator string, block string, group_id long, month date, total_energy_adj double, total_power_adj double"
+    # A made-up estimate for a month with no invoice (February) and one with invoices (January).
+    est = spark.createDataFrame(
+        [("NRT", "LIC 1", "Gen Uno", "B1A", 1, dt.date(2021, 2, 1), 50.0, 5.0), ("NRT", "LIC 1", "Gen Uno", "B1A", 1, dt.date(2021, 1, 1), 9.0, 9.0)],
+        cols,
+    )
+    ex = settlement.Extracts(t, SCOPE, estimated=est)
+    rows = {r["month"]: r for r in settlement.with_interest(t, SCOPE, Terms(), ex).where("block = 'B1A' AND group_id = 1").collect()}
+    assert rows[dt.date(2021, 1, 1)]["billed_source"] == "FACT_EMITIDA" and rows[dt.date(2021, 1, 1)]["billed"] == 3.0
+    assert rows[dt.date(2021, 2, 1)]["billed_source"] == "FACT_EST_EFACT" and rows[dt.date(2021, 2, 1)]["billed"] == 55.0
+    assert rows[dt.date(2021, 3, 1)]["billed_source"] == "SIN_DATA"
+    cov = {r["month"]: r["estimated"] for r in settlement.coverage_map(t, SCOPE, ex).where("block = 'B1A' AND group_id = 1").collect()}
+    assert cov == {dt.date(2021, 1, 1): 1, dt.date(2021, 2, 1): 1, dt.date(2021, 3, 1): 0}
