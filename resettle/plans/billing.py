@@ -63,8 +63,9 @@ def issued_billing(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     every contract whose generator name or invoice alias its company contains and whose block
     equals its block.
     """
-    # Lines loaded twice are identical copies: keep one per contract and line.
-    return _issued_rows(tables, scope).dropDuplicates([*CONTRACT_KEY, "line_num"]).select(*ISSUED_COLUMNS)
+    # Lines loaded twice are identical copies, so one row per contract and line is a distinct
+    # over the row: a hash aggregate (partial map-side) with no sort, unlike first() per column.
+    return _issued_rows(tables, scope).select(*ISSUED_COLUMNS).distinct()
 
 
 def _issued_rows(
@@ -196,7 +197,7 @@ def issued_billing_legacy(
     """
     resolved = resolve_accrual(legacy_invoices, name_groups, memo_months)
     rows = _issued_rows(tables, scope, resolved, require_folio=False, windowed=False)
-    return rows.dropDuplicates([*CONTRACT_KEY, "line_num"]).select(*ISSUED_COLUMNS)
+    return rows.select(*ISSUED_COLUMNS).distinct()
 
 
 LEDGER_COLUMNS = [

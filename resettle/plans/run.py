@@ -68,8 +68,8 @@ def write_reports(
     pairs = f"{path}/pairs"
     counts: dict[str, DataFrame] = {}
 
-    def section(name: str, df: DataFrame) -> DataFrame:
-        counts[name] = write_section(df, f"{pairs}/{name}")
+    def section(name: str, df: DataFrame, bounded: bool = False) -> DataFrame:
+        counts[name] = write_section(df, f"{pairs}/{name}", bounded=bounded)
         return _read_back(spark, df, f"{pairs}/{name}")
 
     # Each extract is computed once; everything after reads the written sections.
@@ -84,19 +84,20 @@ def write_reports(
     section("readme", grid.select(
         *PAIR, "group_name", "gen_regulator_alias", "gen_invoice_alias", "gen_grid_alias",
         F.lit(scope.window_from).alias("window_from"), F.lit(scope.window_to).alias("window_to"),
-    ))
+    ), bounded=True)
+    # The statement sections have one row per pair and month.
     statement = section("statement", settlement.with_interest(tables, scope, terms, ex).select(
         *PAIR, "month", "billed_source", "billed_energy_kwh", "billed", "definitive_source",
         "definitive_energy_kwh", "definitive", "difference", "due_date", "pay_date", "days", "rate",
         "interest", "total",
-    ))
+    ), bounded=True)
     section("interest", statement.select(
         *PAIR, "month", "difference", "due_date", "pay_date", "days", "rate", "interest", "total"
-    ))
-    section("withdrawals", settlement.withdrawals_monthly(tables, scope, ex))
+    ), bounded=True)
+    section("withdrawals", settlement.withdrawals_monthly(tables, scope, ex), bounded=True)
     # Grid-operator metering is not among the inputs: these sections exist with no rows.
     for name in ("grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate", "no_data"):
-        section(name, _placeholder(grid))
+        section(name, _placeholder(grid), bounded=True)
     manifest = write_manifest(counts, grid, pairs)
     summary = settlement.group_summary(tables, scope, terms, ex)
     summary.write.mode("overwrite").partitionBy("group_id").parquet(f"{path}/groups")

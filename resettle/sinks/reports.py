@@ -20,8 +20,16 @@ from resettle.operators.dims import PAIR
 ROWS_PER_TASK = 2_000_000
 
 
-def write_section(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Write ``df`` partitioned by pair; return its per-pair row counts."""
+def write_section(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK, bounded: bool = False) -> DataFrame:
+    """Write ``df`` partitioned by pair; return its per-pair row counts.
+
+    ``bounded`` says each pair has few rows (one per month, say), so the pair's rows go to one
+    task without counting first; the counts are then read from the written section.
+    """
+    if bounded:
+        df.repartition(*[F.col(c) for c in PAIR]).write.mode("overwrite").partitionBy(*PAIR).parquet(path)
+        written = df.sparkSession.read.schema(df.schema).parquet(path)
+        return written.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows"))
     counts = df.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     buckets = counts.select(*PAIR, F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_task)), F.lit(1)).alias("_buckets"))
     salted = df.join(F.broadcast(buckets), PAIR, "inner").withColumn(
