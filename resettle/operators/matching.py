@@ -71,8 +71,10 @@ def assign_contracts(
     ct = _contract_side(contracts, alias_col, keep)
     out_cols = facts.columns + CONTRACT_KEY + [c for c in keep if c not in CONTRACT_KEY]
     if small:
-        cond = match_condition(norm(F.col(name_col)), norm(F.col(block_col)), block_mode)
-        return facts.join(F.broadcast(ct), cond, "inner").select(*out_cols)
+        # Normalise each fact's texts once, not once per contract inside the loop condition.
+        normed = facts.withColumn("_f_name", norm(F.col(name_col))).withColumn("_f_block", norm(F.col(block_col)))
+        cond = match_condition(F.col("_f_name"), F.col("_f_block"), block_mode)
+        return normed.join(F.broadcast(ct), cond, "inner").select(*out_cols)
     # Many contracts: match the distinct texts first, then join the map back on equality.
     texts = facts.select(F.col(name_col).alias("_f_name"), F.col(block_col).alias("_f_block")).distinct()
     cond = match_condition(norm(F.col("_f_name")), norm(F.col("_f_block")), block_mode)
