@@ -116,6 +116,11 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(df, schema)
 
 
+# Size checks of reference tables, per Spark application and input folder. The check only
+# chooses a join strategy (broadcast or not), never a result, so it is done once per folder.
+_SMALL_CHECKS: dict[tuple[str, str], dict[str, bool]] = {}
+
+
 class Tables:
     """The input tables under one folder, each loaded on first use."""
 
@@ -123,6 +128,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self._overridden = set(overrides or {})
         self._small: dict[str, bool] | None = None
 
     def small(self, name: str) -> bool:
@@ -132,6 +138,9 @@ class Tables:
         just past the bound. Filters, projections and de-duplication of a checked table, and its
         joins to unique keys, inherit the bound, so lookups built from it may be broadcast.
         """
+        key = (self.spark.sparkContext.applicationId, self.root)
+        if self._small is None and not self._cache_overridden():
+            self._small = _SMALL_CHECKS.get(key)
         if self._small is None:
             parts = [
                 self[n].limit(BROADCAST_ROW_LIMIT + 1).groupBy().count().select(F.lit(n).alias("name"), "count")
@@ -142,8 +151,13 @@ class Tables:
                 union = union.unionByName(p)
             counts = {r["name"]: r["count"] for r in union.collect()}
             self._small = {n: counts.get(n, 0) <= BROADCAST_ROW_LIMIT for n in REFERENCE_TABLES}
+            if not self._cache_overridden():
+                _SMALL_CHECKS[key] = self._small
         return self._small.get(name, False)
 
+    def _cache_overridden(self) -> bool:
+        return bool(self._overridden)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = load_table(self.spark, self.root, name)
