@@ -1,6 +1,6 @@
 """Re-settlement of electricity supply contracts on Spark.
 
-The package brings regulator billing statements, issued invoices and the small reference
+The package brings regulator billing statements, issued invoices and the small dimension
 tables that tie them to supply contracts and distributor groups into common layouts, assigns
 every fact to its contract and group, and settles what was billed against what should have
 been billed, month by month and with interest. Every contract and every distributor group is

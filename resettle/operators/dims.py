@@ -1,6 +1,6 @@
-"""Scope operators over the small reference tables: owner contracts, active groups, pair grid.
+"""Scope operators over the small dimension tables: owner contracts, active groups, pair grid.
 
-The reference tables (contracts, groups, tags, factors, busbars, concepts) keep their size when
+The dimension tables (contracts, groups, tags, factors, busbars, concepts) keep their size when
 the facts grow. They are still only broadcast after their row count is checked against a bound;
 above it, the join is left to Spark's own strategy (sort-merge or AQE's runtime choice).
 """
@@ -49,7 +49,7 @@ def client_scope(contracts: DataFrame, owner: str, window_from: dt.date | str, w
 def pair_grid(contracts: DataFrame, groups: DataFrame, owner: str, groups_small: bool = True) -> DataFrame:
     """Every active distributor group with every contract of the owner: the units of output.
 
-    Both sides are reference tables of fixed size, so the product is bounded by
+    Both sides are dimension tables of fixed size, so the product is bounded by
     contracts x groups and does not grow with the facts.
     """
     ct = owner_contracts(contracts, owner)

@@ -1,7 +1,7 @@
 """Issued-invoice extracts: the billed side of the re-settlement, and document-level views.
 
 Invoice lines are the largest input and the most skewed (one distributor holds about a tenth
-of them). Every lookup here is a broadcast join against a size-checked reference table, so the
+of them). Every lookup here is a broadcast join against a size-checked dimension table, so the
 hot distributor never concentrates in one task; the only shuffles are on ``line_num`` (uniform)
 for de-duplication and on pair keys after map-side partial aggregation.
 """
@@ -74,7 +74,7 @@ def _issued_rows(
     """Issued lines assigned to groups and contracts, split into energy and power, copies not removed.
 
     ``invoices`` replaces the stored table (a stream of invoice lines, for instance); every
-    lookup here is a join against a static reference table, so it works on streams too.
+    lookup here is a join against a static dimension table, so it works on streams too.
     """
     inv = _owner_invoices(tables, scope, invoices, windowed)
     if require_folio:
@@ -191,7 +191,7 @@ def issued_billing_legacy(
 ) -> DataFrame:
     """Issued billing of the older layout: group and month from mapping tables, lines without folio kept.
 
-    As in the older job, every accrual month is read (no window), and lines whose group is
+    As in the older layout's run, every accrual month is read (no window), and lines whose group is
     unmapped or unassigned drop. The rest is the current extract: concept class split,
     contract matching by company and block, one row per contract and line.
     """
@@ -211,7 +211,7 @@ def actual_billing_legacy(tables: Tables, ledger: DataFrame, scope: Scope = Scop
 
     ``ledger`` holds accounting lines (``LEDGER_COLUMNS``). Lines match contracts through the
     regulator alias and block equality, need an active group and a document number, and are
-    summed per document and account with no article filter and no window, as the older job did.
+    summed per document and account with no article filter and no window, as the older accounting extract is defined.
     """
     led = ledger.where(F.col("folio").isNotNull()).withColumnRenamed("block", "ledger_block")
     led = assign_groups_by_id(led, tables["dist_groups"], tables.small("dist_groups"))

@@ -1,4 +1,4 @@
-"""Reference SQL for the default parameters (owner NRT, window 2021-01-01 to 2021-06-01).
+"""SQL statements of the expected results for the default parameters (owner NRT, window 2021-01-01 to 2021-06-01).
 
 Each ``<query>.sql`` file beside this module states what a query returns as plain SQL over
 the input tables registered as views under their own names (it is written for DuckDB). Files
@@ -31,7 +31,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Complete SQL text for query ``name``."""
     body = _read(name)
     if name in _STANDALONE:

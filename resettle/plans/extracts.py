@@ -10,7 +10,7 @@ the month's adjustment factors, for every pair at once:
 
 ``efact_unified`` puts the three in one layout and ``efact_low_voltage`` reads the quantities at
 the withdrawal point. Window filters reach the Parquet scans; contract, group, factor and busbar
-lookups are broadcast joins against size-checked reference tables, so the only shuffles are the
+lookups are broadcast joins against size-checked dimension tables, so the only shuffles are the
 header-to-line join, the dictionary decode and the de-duplication the layouts require.
 """
 

@@ -272,7 +272,7 @@ def group_summary(
     """Per group, a month-by-contract matrix of monthly totals with a total row (month null).
 
     The contract labels become column names, so they are read from the owner's contracts (a
-    small reference table) when the plan is built; the matrix itself is a conditional
+    small dimension table) when the plan is built; the matrix itself is a conditional
     aggregation, one pass over the monthly totals with no pivot pre-scan.
     """
     labels_df = contract_labels(tables, scope.owner)

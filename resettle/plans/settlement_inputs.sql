@@ -1,6 +1,6 @@
 -- Shared inputs of the regulator and invoice extracts for owner NRT and the window
 -- 2021-01-01 to 2021-06-01: scoped contracts, active groups, tags, and each format's rows
--- assigned to groups and contracts. Each reference query appends its final SELECT.
+-- assigned to groups and contracts. Each query's expected-result SQL appends its final SELECT.
 WITH
 ct AS (
     SELECT DISTINCT owner_code, tender, generator, block, gen_regulator_alias, gen_invoice_alias, gen_grid_alias,

@@ -82,8 +82,8 @@ SCHEMAS: dict[str, T.StructType] = {
 TABLE_NAMES = tuple(SCHEMAS)
 # Tables that keep their size when the facts grow. They are broadcast to joins only after
 # their row counts are checked (see ``Tables.small``).
-REFERENCE_TABLES = ("supply_contracts", "dist_groups", "group_tags", "month_factors", "concepts", "busbars")
-# Largest reference table (in rows) that is broadcast to every task.
+DIMENSION_TABLES = ("supply_contracts", "dist_groups", "group_tags", "month_factors", "concepts", "busbars")
+# Largest dimension table (in rows) that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
 
@@ -116,7 +116,7 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(df, schema)
 
 
-# Size checks of reference tables, per Spark application and input folder. The check only
+# Size checks of dimension tables, per Spark application and input folder. The check only
 # chooses a join strategy (broadcast or not), never a result, so it is done once per folder.
 _SMALL_CHECKS: dict[tuple[str, str], dict[str, bool]] = {}
 
@@ -132,9 +132,9 @@ class Tables:
         self._small: dict[str, bool] | None = None
 
     def small(self, name: str) -> bool:
-        """True when reference table ``name`` has at most ``BROADCAST_ROW_LIMIT`` rows.
+        """True when dimension table ``name`` has at most ``BROADCAST_ROW_LIMIT`` rows.
 
-        All reference tables are checked together in one job on first use, each count stopping
+        All dimension tables are checked together in one job on first use, each count stopping
         just past the bound. Filters, projections and de-duplication of a checked table, and its
         joins to unique keys, inherit the bound, so lookups built from it may be broadcast.
         """
@@ -144,13 +144,13 @@ class Tables:
         if self._small is None:
             parts = [
                 self[n].limit(BROADCAST_ROW_LIMIT + 1).groupBy().count().select(F.lit(n).alias("name"), "count")
-                for n in REFERENCE_TABLES
+                for n in DIMENSION_TABLES
             ]
             union = parts[0]
             for p in parts[1:]:
                 union = union.unionByName(p)
             counts = {r["name"]: r["count"] for r in union.collect()}
-            self._small = {n: counts.get(n, 0) <= BROADCAST_ROW_LIMIT for n in REFERENCE_TABLES}
+            self._small = {n: counts.get(n, 0) <= BROADCAST_ROW_LIMIT for n in DIMENSION_TABLES}
             if not self._cache_overridden():
                 _SMALL_CHECKS[key] = self._small
         return self._small.get(name, False)

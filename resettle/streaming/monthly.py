@@ -2,7 +2,7 @@
 
 Invoice lines (in load order) and regulator statement headers (in creation order) are read
 with Structured Streaming from a folder of Parquet files with their declared schemas. Every
-lookup is a stream-static join against the reference tables (and, for statements, the stored
+lookup is a stream-static join against the dimension tables (and, for statements, the stored
 busbar lines), so each micro-batch is assigned to groups and contracts exactly as the batch
 extracts do. The running sums per pair and month are stateful aggregations whose state is
 bounded by pairs x months; late facts, even years late, update their month and are never

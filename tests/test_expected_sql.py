@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL, on the sf0.01 tables and on
+"""Every query with a SQL statement of its expected result returns the same rows as that SQL, on the sf0.01 tables and on
 the small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ import os
 import pytest
 
 from resettle import jobs
-from resettle.plans.reference import available, reference_sql
+from resettle.plans.expected import available, expected_sql
 from tests.conftest import assert_same_rows, duck
 
 NAMES = [n for n in available() if hasattr(jobs, n)]
@@ -24,9 +24,9 @@ def cons():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, cons, folder, name):
+def test_query_matches_expected_sql(spark, cons, folder, name):
     if folder != "sf0.01" and name in FIXED_COLUMNS:
         pytest.skip("columns are named after the sf0.01 contracts")
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = getattr(jobs, name)(spark, root)
-    assert_same_rows(df, cons[folder], reference_sql(name))
+    assert_same_rows(df, cons[folder], expected_sql(name))
