@@ -56,6 +56,17 @@ SECTIONS = (
 )
 
 
+# Order of the rows of each section within a pair's bundle (ascending, nulls first).
+SECTION_ORDER = {
+    "issued": ["accrual_month", "folio", "line_num"],
+    "issued_energy": ["accrual_month", "folio", "line_num"],
+    "issued_power": ["accrual_month", "folio", "line_num"],
+    "definitive": ["month", "contract_code", "point", "busbar_name", "format", "line_id"],
+    "definitive_low_voltage": ["month", "contract_code", "point", "header_id"],
+    "readme": [],
+}
+
+
 def write_reports(
     spark: SparkSession, tables: Tables, scope: Scope, terms: Terms, path: str
 ) -> tuple[settlement.Extracts, DataFrame]:
@@ -69,7 +80,8 @@ def write_reports(
     counts: dict[str, DataFrame] = {}
 
     def section(name: str, df: DataFrame, bounded: bool = False) -> DataFrame:
-        counts[name] = write_section(df, f"{pairs}/{name}", bounded=bounded)
+        order = [c for c in SECTION_ORDER.get(name, ["month"]) if c in df.columns]
+        counts[name] = write_section(df, f"{pairs}/{name}", bounded=bounded, order_by=order)
         return _read_back(spark, df, f"{pairs}/{name}")
 
     # Each extract is computed once; everything after reads the written sections.

@@ -20,14 +20,23 @@ from resettle.operators.dims import PAIR
 ROWS_PER_TASK = 2_000_000
 
 
-def write_section(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK, bounded: bool = False) -> DataFrame:
-    """Write ``df`` partitioned by pair; return its per-pair row counts.
+def _ordered(df: DataFrame, order_by: list[str] | None) -> DataFrame:
+    """Rows of each written file in ascending order of ``order_by`` (nulls first), as reports list them."""
+    if not order_by:
+        return df
+    return df.sortWithinPartitions(*PAIR, *[F.col(c).asc_nulls_first() for c in order_by])
+
+
+def write_section(
+    df: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK, bounded: bool = False, order_by: list[str] | None = None
+) -> DataFrame:
+    """Write ``df`` partitioned by pair, each file sorted by ``order_by``; return per-pair row counts.
 
     ``bounded`` says each pair has few rows (one per month, say), so the pair's rows go to one
     task without counting first; the counts are then read from the written section.
     """
     if bounded:
-        df.repartition(*[F.col(c) for c in PAIR]).write.mode("overwrite").partitionBy(*PAIR).parquet(path)
+        _ordered(df.repartition(*[F.col(c) for c in PAIR]), order_by).write.mode("overwrite").partitionBy(*PAIR).parquet(path)
         written = df.sparkSession.read.schema(df.schema).parquet(path)
         return written.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows"))
     counts = df.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
@@ -36,9 +45,7 @@ def write_section(df: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK,
         "_salt", F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))
     )
     (
-        salted.repartition(*[F.col(c) for c in PAIR], F.col("_salt"))
-        .drop("_salt", "_buckets")
-        .select(*df.columns)
+        _ordered(salted.repartition(*[F.col(c) for c in PAIR], F.col("_salt")).select(*df.columns), order_by)
         .write.mode("overwrite")
         .partitionBy(*PAIR)
         .parquet(path)

@@ -46,3 +46,21 @@ def test_energy_and_power_slices_add_up(spark):
     energy = ib.where(F.col("concept_class") == "Energía").count()
     power = ib.where(F.col("concept_class") == "Potencia").count()
     assert whole == energy + power and energy > 0 and power > 0
+
+
+def test_bundle_files_are_sorted_within_pairs(spark):
+    import os
+
+    work = store.work_dir(spark)
+    result = run.resettle(spark, data_dir("sf0.001"), work)
+    issued = f"{result.reports_path}/pairs/issued"
+    local = issued[len("file:"):] if issued.startswith("file:") else issued
+    checked = 0
+    for folder, _, files in os.walk(local):
+        for f in files:
+            if f.endswith(".parquet"):
+                rows = spark.read.parquet(os.path.join(folder, f)).select("accrual_month", "folio", "line_num").collect()
+                keys = [tuple(r) for r in rows]
+                assert keys == sorted(keys)
+                checked += 1
+    assert checked > 0

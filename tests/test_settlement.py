@@ -96,3 +96,11 @@ def test_billed_side_falls_back_to_the_estimate(spark):
     assert rows[dt.date(2021, 3, 1)]["billed_source"] == "SIN_DATA"
     cov = {r["month"]: r["estimated"] for r in settlement.coverage_map(t, SCOPE, ex).where("block = 'B1A' AND group_id = 1").collect()}
     assert cov == {dt.date(2021, 1, 1): 1, dt.date(2021, 2, 1): 1, dt.date(2021, 3, 1): 0}
+
+
+def test_display_dates(spark):
+    from resettle.functions.dates import date_text
+
+    df = spark.createDataFrame([(dt.date(2021, 2, 1),)], "m date")
+    r = df.select(date_text(F.col("m"), 105).alias("a"), date_text(F.col("m"), 112).alias("b")).first()
+    assert (r["a"], r["b"]) == ("01-02-2021", "20210201")
