@@ -40,3 +40,15 @@ def unit_price(amount_usd: Column, usd_rate: Column, quantity: Column) -> Column
 def zero_if_null(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(c.cast("double"), F.lit(0.0))
+
+
+# Type in which quantities and amounts are added: each value is carried to 1e-10 and the sum is
+# exact, so a total does not depend on the order in which partial sums meet across tasks and a
+# re-run reproduces it bit for bit.
+SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Order-independent sum of a double column, returned as a double (null when all are null)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(SUM_TYPE)).cast("double")

@@ -25,14 +25,22 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
+def distinct_small(df: DataFrame, small: bool) -> DataFrame:
+    """Distinct rows of a dimension table; when its size was checked, in one partition with no shuffle."""
+    return df.coalesce(1).distinct() if small else df.distinct()
+
+
 def active_groups(groups: DataFrame, excluded=EXCLUDED_GROUPS) -> DataFrame:
     """Distributor groups that take part in re-settlement (all but the excluded ids)."""
     return groups.where(~F.col("group_id").isin(list(excluded))).select("group_id", "group_name")
 
 
-def owner_contracts(contracts: DataFrame, owner: str) -> DataFrame:
-    """Distinct supply contracts of one owner, chosen by the owner code only."""
-    return contracts.where(F.col("owner_code") == F.lit(owner)).select(*CONTRACT_KEY, *ALIASES).distinct()
+def owner_contracts(contracts: DataFrame, owner: str, small: bool = True) -> DataFrame:
+    """Distinct supply contracts of one owner, chosen by the owner code only.
+
+    ``small`` says the contract table's size was checked (the usual case: contracts are few).
+    """
+    return distinct_small(contracts.where(F.col("owner_code") == F.lit(owner)).select(*CONTRACT_KEY, *ALIASES), small)
 
 
 def client_scope(contracts: DataFrame, owner: str, window_from: dt.date | str, window_to: dt.date | str) -> DataFrame:
@@ -46,22 +54,26 @@ def client_scope(contracts: DataFrame, owner: str, window_from: dt.date | str, w
     )
 
 
-def pair_grid(contracts: DataFrame, groups: DataFrame, owner: str, groups_small: bool = True) -> DataFrame:
+def pair_grid(
+    contracts: DataFrame, groups: DataFrame, owner: str, groups_small: bool = True, contracts_small: bool = True
+) -> DataFrame:
     """Every active distributor group with every contract of the owner: the units of output.
 
     Both sides are dimension tables of fixed size, so the product is bounded by
     contracts x groups and does not grow with the facts.
     """
-    ct = owner_contracts(contracts, owner)
+    ct = owner_contracts(contracts, owner, contracts_small)
     gr = broadcast_if(active_groups(groups), groups_small)
     return ct.crossJoin(gr).select(*CONTRACT_KEY, "group_id", "group_name", *ALIASES)
 
 
-def pair_months(contracts: DataFrame, groups: DataFrame, scope: Scope, groups_small: bool = True) -> DataFrame:
+def pair_months(
+    contracts: DataFrame, groups: DataFrame, scope: Scope, groups_small: bool = True, contracts_small: bool = True
+) -> DataFrame:
     """pair_grid x every month of the window (first days, both ends included)."""
     from resettle.functions.dates import month_sequence
 
-    grid = pair_grid(contracts, groups, scope.owner, groups_small)
+    grid = pair_grid(contracts, groups, scope.owner, groups_small, contracts_small)
     return grid.select(
         *PAIR, "group_name", "gen_grid_alias",
         F.explode(month_sequence(scope.window_from, scope.window_to)).alias("month"),

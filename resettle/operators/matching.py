@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resettle.functions.text import norm, norm_alias
-from resettle.operators.dims import CONTRACT_KEY, active_groups, broadcast_if
+from resettle.operators.dims import CONTRACT_KEY, active_groups, broadcast_if, distinct_small
 
 CONTAINS = "contains"
 EQUALS = "equals"
@@ -87,12 +87,11 @@ def assign_contracts(
     return joined.select(*[facts[c] for c in facts.columns], *[text_map[c] for c in out_cols[len(facts.columns):]])
 
 
-def tag_groups(tags: DataFrame, groups: DataFrame, owner: str, kind: str) -> DataFrame:
+def tag_groups(tags: DataFrame, groups: DataFrame, owner: str, kind: str, small: bool = True) -> DataFrame:
     """The owner's tags of one kind with their active group: (tag, group_id, group_name), distinct."""
-    t = (
-        tags.where((F.col("owner_code") == F.lit(owner)) & (F.col("tag_kind") == F.lit(kind)))
-        .select("tag", "group_id")
-        .distinct()
+    t = distinct_small(
+        tags.where((F.col("owner_code") == F.lit(owner)) & (F.col("tag_kind") == F.lit(kind))).select("tag", "group_id"),
+        small,
     )
     return t.join(active_groups(groups), "group_id", "inner").select("tag", "group_id", "group_name")
 
@@ -101,7 +100,7 @@ def assign_groups_by_tag(
     facts: DataFrame, tag: Column, tags: DataFrame, groups: DataFrame, owner: str, kind: str, small: bool = True
 ) -> DataFrame:
     """Facts with group_id and group_name found through the pipe-joined ``tag``; unmatched rows drop."""
-    tg = broadcast_if(tag_groups(tags, groups, owner, kind).withColumnRenamed("tag", "_tag"), small)
+    tg = broadcast_if(tag_groups(tags, groups, owner, kind, small).withColumnRenamed("tag", "_tag"), small)
     return facts.withColumn("_tag", tag).join(tg, "_tag", "inner").drop("_tag")
 
 

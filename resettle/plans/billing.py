@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resettle.functions.money import num, zero_if_null
+from resettle.functions.money import exact_sum, num, zero_if_null
 from resettle.functions.text import norm
-from resettle.operators.dims import CONTRACT_KEY, PAIR, broadcast_if, owner_contracts
+from resettle.operators.dims import CONTRACT_KEY, PAIR, broadcast_if, distinct_small, owner_contracts
 from resettle.operators.matching import EQUALS, assign_contracts, assign_groups_by_id
 from resettle.params import Scope
 from resettle.sources.tables import Tables
@@ -50,7 +50,7 @@ def _owner_invoices(
 
 
 def _concept_classes(tables: Tables) -> DataFrame:
-    c = tables["concepts"].select(norm("concept").alias("_concept_key"), "concept_class").distinct()
+    c = distinct_small(tables["concepts"].select(norm("concept").alias("_concept_key"), "concept_class"), tables.small("concepts"))
     return broadcast_if(c, tables.small("concepts"))
 
 
@@ -85,7 +85,7 @@ def _issued_rows(
         .where(F.col("concept_class").isin(ENERGY_CLASS, POWER_CLASS))
     )
     inv = assign_groups_by_id(inv, tables["dist_groups"], tables.small("dist_groups"))
-    ct = owner_contracts(tables["supply_contracts"], scope.owner)
+    ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
     inv = assign_contracts(inv, ct, "company", "invoice_block", "gen_invoice_alias", EQUALS, small=tables.small("supply_contracts"))
     is_energy = F.col("concept_class") == F.lit(ENERGY_CLASS)
     is_power = F.col("concept_class") == F.lit(POWER_CLASS)
@@ -110,7 +110,7 @@ def actual_billing(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     """
     inv = _owner_invoices(tables, scope).where(F.col("article_code").isin(ENERGY_ARTICLE, POWER_ARTICLE))
     inv = assign_groups_by_id(inv, tables["dist_groups"], tables.small("dist_groups"))
-    ct = owner_contracts(tables["supply_contracts"], scope.owner)
+    ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
     inv = assign_contracts(inv, ct, "company", "invoice_block", "gen_grid_alias", EQUALS, small=tables.small("supply_contracts"))
     keys = [*PAIR_OUT, "company", "accrual_month", "contract_name", "loaded_at", "doc_type", "article_code", "folio"]
     agg = inv.groupBy(*keys).agg(F.sum("amount").alias("_amount"))
@@ -127,8 +127,8 @@ def issued_document_totals(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     agg = ib.groupBy(*PAIR, "folio").agg(
         F.min("accrual_month").alias("accrual_month"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(zero_if_null("energy_amount")).alias("energy_amount"),
-        F.sum(zero_if_null("power_amount")).alias("power_amount"),
+        exact_sum(zero_if_null("energy_amount")).alias("energy_amount"),
+        exact_sum(zero_if_null("power_amount")).alias("power_amount"),
     )
     return agg.select(
         *PAIR, "folio", "accrual_month", "lines", "energy_amount", "power_amount",
@@ -144,8 +144,8 @@ def late_invoice_restatement(
     amount = zero_if_null("energy_amount") + zero_if_null("power_amount")
     early = F.col("loaded_at") < F.lit(cutoff)
     agg = ib.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
-        F.sum(F.when(early, amount).otherwise(F.lit(0.0))).alias("billed_at_cutoff"),
-        F.sum(amount).alias("billed_now"),
+        exact_sum(F.when(early, amount).otherwise(F.lit(0.0))).alias("billed_at_cutoff"),
+        exact_sum(amount).alias("billed_now"),
         F.count_if(~early).alias("late_lines"),
     )
     return agg.where(F.col("late_lines") > 0).select(
@@ -215,7 +215,7 @@ def actual_billing_legacy(tables: Tables, ledger: DataFrame, scope: Scope = Scop
     """
     led = ledger.where(F.col("folio").isNotNull()).withColumnRenamed("block", "ledger_block")
     led = assign_groups_by_id(led, tables["dist_groups"], tables.small("dist_groups"))
-    ct = owner_contracts(tables["supply_contracts"], scope.owner)
+    ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
     led = assign_contracts(led, ct, "company", "ledger_block", "gen_regulator_alias", EQUALS, small=tables.small("supply_contracts"))
     keys = [*PAIR_OUT, "company", "accrual_month", "client_name", "posting_date", "folio_prefix", "ledger_account", "article_code", "folio"]
     return led.groupBy(*keys).agg(num(F.sum("total_doc")).alias("amount_clp"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from resettle.functions.text import pipe_tag
-from resettle.operators.dims import CONTRACT_KEY, broadcast_if
+from resettle.operators.dims import CONTRACT_KEY, broadcast_if, distinct_small
 from resettle.operators.matching import CONTAINS, EQUALS, _contract_side, match_condition
 from resettle.functions.text import norm
 from resettle.plans.extracts import HEADER_TAG_PARTS, PNP_TAG_PARTS
@@ -33,9 +33,10 @@ def unresolved_statement_tags(tables: Tables, owner: str = "NRT") -> DataFrame:
     resolved = (
         tables["group_tags"].where(F.col("owner_code") == F.lit(owner))
         .join(tables["dist_groups"].select("group_id"), "group_id", "left_semi")
-        .select("tag_kind", "tag").distinct()
+        .select("tag_kind", "tag")
     )
     small = tables.small("group_tags") and tables.small("dist_groups")
+    resolved = distinct_small(resolved, small)
     unresolved = facts.join(broadcast_if(resolved, small), ["tag_kind", "tag"], "left_anti")
     return unresolved.groupBy("tag_kind", "tag").agg(
         F.count(F.lit(1)).alias("rows"), F.min("month").alias("first_month"), F.max("month").alias("last_month")
@@ -56,7 +57,7 @@ def contract_fact_matches(tables: Tables) -> DataFrame:
         ("coded", tables["efact_dictionary"], "generator", "contract_code"),
     ]
     small = tables.small("supply_contracts")
-    contracts = tables["supply_contracts"].distinct()
+    contracts = distinct_small(tables["supply_contracts"], small)
     parts = []
     for source, df, name, block in sources:
         texts = df.groupBy(F.col(name).alias("name_text"), F.col(block).alias("block_text")).agg(

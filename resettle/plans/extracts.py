@@ -58,7 +58,7 @@ def scoped_headers(tables: Tables, scope: Scope, headers: DataFrame | None = Non
     """
     h = (tables["efact_headers"] if headers is None else headers).where(_in_window("month", scope))
     h = assign_groups_by_tag(h, pipe_tag(*HEADER_TAG_PARTS), tables["group_tags"], tables["dist_groups"], scope.owner, "efact", _tags_small(tables))
-    ct = owner_contracts(tables["supply_contracts"], scope.owner)
+    ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
     return assign_contracts(h, ct, "gx", "contract", "gen_regulator_alias", CONTAINS, small=tables.small("supply_contracts"))
 
 
@@ -82,7 +82,7 @@ def scoped_pnp(tables: Tables, scope: Scope) -> DataFrame:
     """Definitive format-2 rows of the window with their group and contracts (not de-duplicated)."""
     p = tables["efact_pnp"].where(_in_window("efact_date", scope)).where(norm("pnp_type") == F.lit(DEFINITIVE))
     p = assign_groups_by_tag(p, pipe_tag(*PNP_TAG_PARTS), tables["group_tags"], tables["dist_groups"], scope.owner, "pnp", _tags_small(tables))
-    ct = owner_contracts(tables["supply_contracts"], scope.owner)
+    ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
     return assign_contracts(p, ct, "gx", "contract_code", "gen_regulator_alias", CONTAINS, small=tables.small("supply_contracts"))
 
 
@@ -131,7 +131,7 @@ def scoped_coded(tables: Tables, scope: Scope) -> DataFrame:
         F.col("generator").alias("gen_text"), "contract_code", "point",
         num("energy").alias("energy_kwh"), num("power").alias("power_kw"),
     )
-    ct = owner_contracts(tables["supply_contracts"], scope.owner)
+    ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
     d = assign_contracts(d, ct, "gen_text", "contract_code", "gen_regulator_alias", CONTAINS, small=tables.small("supply_contracts"))
     keys = ["efact_id", "efact_date", "distributor_id", "generator_id", "contract_code_id", "point_id"]
     j = c.join(d, keys, "inner")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resettle.functions.dates import due_date, interest_days, interest_rate, months_between_inclusive
-from resettle.functions.money import zero_if_null
+from resettle.functions.money import exact_sum, zero_if_null
 from resettle.operators.dims import CONTRACT_KEY, PAIR, owner_contracts, pair_grid, pair_months
 from resettle.params import Scope, Terms
 from resettle.plans.billing import ENERGY_CLASS, POWER_CLASS, issued_billing
@@ -68,15 +68,15 @@ NO_DATA = "SIN_DATA"
 
 
 def _spine(tables: Tables, scope: Scope) -> DataFrame:
-    return pair_months(tables["supply_contracts"], tables["dist_groups"], scope, tables.small("dist_groups"))
+    return pair_months(tables["supply_contracts"], tables["dist_groups"], scope, tables.small("dist_groups"), tables.small("supply_contracts"))
 
 
 def _issued_monthly(ex: Extracts) -> DataFrame:
     return ex.issued.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
-        F.sum(zero_if_null("energy")).alias("billed_energy_kwh"),
-        F.sum(zero_if_null("energy_amount")).alias("billed_energy_amount"),
-        F.sum(zero_if_null("power")).alias("billed_power_kw"),
-        F.sum(zero_if_null("power_amount")).alias("billed_power_amount"),
+        exact_sum(zero_if_null("energy")).alias("billed_energy_kwh"),
+        exact_sum(zero_if_null("energy_amount")).alias("billed_energy_amount"),
+        exact_sum(zero_if_null("power")).alias("billed_power_kw"),
+        exact_sum(zero_if_null("power_amount")).alias("billed_power_amount"),
         F.count(F.lit(1)).alias("issued_rows"),
     )
 
@@ -85,10 +85,10 @@ def _definitive_monthly(ex: Extracts) -> DataFrame:
     if ex.definitive_monthly is not None:
         return ex.definitive_monthly
     return ex.unified.groupBy(*PAIR_MONTH).agg(
-        F.sum(zero_if_null("energy")).alias("definitive_energy_kwh"),
-        F.sum(zero_if_null("total_energy_adj")).alias("definitive_energy_amount"),
-        F.sum(zero_if_null("power")).alias("definitive_power_kw"),
-        F.sum(zero_if_null("total_power_adj")).alias("definitive_power_amount"),
+        exact_sum(zero_if_null("energy")).alias("definitive_energy_kwh"),
+        exact_sum(zero_if_null("total_energy_adj")).alias("definitive_energy_amount"),
+        exact_sum(zero_if_null("power")).alias("definitive_power_kw"),
+        exact_sum(zero_if_null("total_power_adj")).alias("definitive_power_amount"),
         F.count(F.lit(1)).alias("definitive_rows"),
     )
 
@@ -101,8 +101,8 @@ MEASURE_COLUMNS = [
 
 def _estimated_monthly(ex: Extracts) -> DataFrame:
     return ex.estimated.groupBy(*PAIR_MONTH).agg(
-        F.sum(zero_if_null("total_energy_adj")).alias("estimated_energy_amount"),
-        F.sum(zero_if_null("total_power_adj")).alias("estimated_power_amount"),
+        exact_sum(zero_if_null("total_energy_adj")).alias("estimated_energy_amount"),
+        exact_sum(zero_if_null("total_power_adj")).alias("estimated_power_amount"),
         F.count(F.lit(1)).alias("estimated_rows"),
     )
 
@@ -241,7 +241,7 @@ def resettlement_totals(
     the regulator figure.
     """
     per_pair = with_interest(tables, scope, terms, extracts).groupBy(*PAIR, "group_name").agg(
-        F.sum("total").alias("resettlement_efact")
+        exact_sum("total").alias("resettlement_efact")
     )
     return per_pair.select(
         *CONTRACT_KEY[:3], F.col("group_name").alias("distributor"), "block", "group_id",
@@ -256,7 +256,7 @@ def resettlement_totals(
 
 def contract_labels(tables: Tables, owner: str) -> DataFrame:
     """Sheet name of each of the owner's contracts: grid alias + '_' + block, plus '_' + tender on a clash."""
-    ct = owner_contracts(tables["supply_contracts"], owner).select(
+    ct = owner_contracts(tables["supply_contracts"], owner, tables.small("supply_contracts")).select(
         *CONTRACT_KEY, F.concat("gen_grid_alias", F.lit("_"), "block").alias("_base")
     )
     clashes = ct.groupBy("_base").agg(F.count(F.lit(1)).alias("_n"))
@@ -280,12 +280,12 @@ def group_summary(
     labels = list(dict.fromkeys(r["sheet_name"] for r in rows if r["sheet_name"] is not None))
     totals = with_interest(tables, scope, terms, extracts).join(labels_df, CONTRACT_KEY, "inner")
     cells = [
-        F.coalesce(F.sum(F.when(F.col("sheet_name") == F.lit(lbl), F.col("total"))), F.lit(0.0)).alias(lbl)
+        F.coalesce(exact_sum(F.when(F.col("sheet_name") == F.lit(lbl), F.col("total"))), F.lit(0.0)).alias(lbl)
         for lbl in labels
     ]
     monthly = totals.groupBy("group_id", "group_name", "month").agg(*cells)
     total_row = monthly.groupBy("group_id", "group_name").agg(
-        *[F.sum(lbl).alias(lbl) for lbl in labels]
+        *[exact_sum(lbl).alias(lbl) for lbl in labels]
     )
     return monthly.select(
         "group_id", "group_name", "month", F.lit(False).alias("is_total"), *labels
@@ -301,13 +301,13 @@ def withdrawals_monthly(tables: Tables, scope: Scope = Scope(), extracts: Extrac
     """Energy withdrawn per pair and month as seen by each source; grid-operator metering is 0."""
     ex = _ex(tables, scope, extracts)
     issued = ex.issued.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
-        F.sum(zero_if_null("energy")).alias("energy_issued_kwh")
+        exact_sum(zero_if_null("energy")).alias("energy_issued_kwh")
     )
     hv = ex.unified.groupBy(*PAIR_MONTH).agg(
-        F.sum(zero_if_null("energy")).alias("energy_efact_hv_kwh")
+        exact_sum(zero_if_null("energy")).alias("energy_efact_hv_kwh")
     )
     lv = ex.low_voltage.groupBy(*PAIR_MONTH).agg(
-        F.sum(zero_if_null("energy_kwh")).alias("energy_efact_lv_kwh")
+        exact_sum(zero_if_null("energy_kwh")).alias("energy_efact_lv_kwh")
     )
     w = _spine(tables, scope).join(issued, PAIR_MONTH, "left").join(hv, PAIR_MONTH, "left").join(lv, PAIR_MONTH, "left")
     return w.select(
@@ -333,8 +333,8 @@ def withdrawal_totals(
     tables: Tables, scope: Scope = Scope(), terms: Terms = Terms(), extracts: Extracts | None = None
 ) -> DataFrame:
     """One row per pair with the window's withdrawn energy from the five sources."""
-    grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups")).select(*PAIR, "group_name")
-    sums = withdrawals_monthly(tables, scope, extracts).groupBy(*PAIR).agg(*[F.sum(c).alias(c) for c in WITHDRAWAL_ENERGY])
+    grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups"), tables.small("supply_contracts")).select(*PAIR, "group_name")
+    sums = withdrawals_monthly(tables, scope, extracts).groupBy(*PAIR).agg(*[exact_sum(c).alias(c) for c in WITHDRAWAL_ENERGY])
     return grid.join(sums, PAIR, "left").select(
         "owner_code", "tender", "generator", F.col("group_name").alias("distributor"), "block", "group_id",
         *[zero_if_null(c).alias(c) for c in WITHDRAWAL_ENERGY],
@@ -367,7 +367,7 @@ def empty_pairs(tables: Tables, scope: Scope = Scope(), extracts: Extracts | Non
     )
     definitive = ex.unified.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("definitive"))
     low = ex.low_voltage.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("low_voltage"))
-    grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups")).select(*PAIR)
+    grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups"), tables.small("supply_contracts")).select(*PAIR)
     counts = grid.join(issued, PAIR, "left").join(definitive, PAIR, "left").join(low, PAIR, "left")
     empty = F.array(*[F.when(F.coalesce(F.col(s), F.lit(0)) == 0, F.lit(s)) for s in SECTIONS])
     return counts.select(*PAIR, F.explode(F.array_compact(empty)).alias("section"))
@@ -375,7 +375,7 @@ def empty_pairs(tables: Tables, scope: Scope = Scope(), extracts: Extracts | Non
 
 def report_names(tables: Tables, owner: str = "NRT") -> DataFrame:
     """File names of each pair's report and its group's report, and the contract's sheet name."""
-    grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], owner, tables.small("dist_groups"))
+    grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], owner, tables.small("dist_groups"), tables.small("supply_contracts"))
     gid = F.col("group_id").cast("string")
     return grid.join(contract_labels(tables, owner), CONTRACT_KEY, "left").select(
         *PAIR,

@@ -106,14 +106,35 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Result of checking a table's stored schema against its declared one, per Spark application
+# and path: whether it can be read with the declared schema as is (True) or needs casts (False).
+_SCHEMA_CHECKS: dict[tuple[str, str], bool] = {}
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema; fail if a declared column is missing."""
+    """Read one input table with its declared schema; fail if a declared column is missing.
+
+    The stored schema is checked once per application and path. When every declared column is
+    stored with its declared type, the table is read with the declared schema directly (no
+    footer inference, no cast projection); otherwise the declared columns are cast.
+    """
     schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
-    missing = missing_columns(df, schema)
-    if missing:
-        raise MissingColumnsError(f"{name} lacks columns {missing}")
-    return conform(df, schema)
+    path = table_path(root, name)
+    key = (spark.sparkContext.applicationId, path)
+    same_types = _SCHEMA_CHECKS.get(key)
+    if same_types is None:
+        df = spark.read.parquet(path)
+        missing = missing_columns(df, schema)
+        if missing:
+            raise MissingColumnsError(f"{name} lacks columns {missing}")
+        stored = {f.name: f.dataType for f in df.schema.fields}
+        same_types = all(stored[f.name] == f.dataType for f in schema.fields)
+        _SCHEMA_CHECKS[key] = same_types
+        if not same_types:
+            return conform(df, schema)
+    if same_types:
+        return spark.read.schema(schema).parquet(path)
+    return conform(spark.read.parquet(path), schema)
 
 
 # Size checks of dimension tables, per Spark application and input folder. The check only

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resettle.functions.money import zero_if_null
+from resettle.functions.money import exact_sum, zero_if_null
 from resettle.operators.dims import CONTRACT_KEY, PAIR
 from resettle.params import Scope
 from resettle.plans.billing import _issued_rows
@@ -55,10 +55,10 @@ def billed_monthly_stream(tables: Tables, invoices: DataFrame, scope: Scope = Sc
     )
     rows = _issued_rows(tables, scope, deduped)
     return rows.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
-        F.sum(zero_if_null("energy")).alias("energy_kwh"),
-        F.sum(zero_if_null("energy_amount")).alias("energy_amount"),
-        F.sum(zero_if_null("power")).alias("power_kw"),
-        F.sum(zero_if_null("power_amount")).alias("power_amount"),
+        exact_sum(zero_if_null("energy")).alias("energy_kwh"),
+        exact_sum(zero_if_null("energy_amount")).alias("energy_amount"),
+        exact_sum(zero_if_null("power")).alias("power_kw"),
+        exact_sum(zero_if_null("power_amount")).alias("power_amount"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -67,10 +67,10 @@ def definitive_monthly_stream(tables: Tables, headers: DataFrame, scope: Scope =
     """Streaming sums of format-1 definitive energy, power and adjusted amounts per pair and month."""
     rows = _v1_rows(tables, scope, headers)
     return rows.groupBy(*PAIR, "month").agg(
-        F.sum(zero_if_null("energy")).alias("energy"),
-        F.sum(zero_if_null("total_energy_adj")).alias("energy_amount"),
-        F.sum(zero_if_null("power")).alias("power"),
-        F.sum(zero_if_null("total_power_adj")).alias("power_amount"),
+        exact_sum(zero_if_null("energy")).alias("energy"),
+        exact_sum(zero_if_null("total_energy_adj")).alias("energy_amount"),
+        exact_sum(zero_if_null("power")).alias("power"),
+        exact_sum(zero_if_null("total_power_adj")).alias("power_amount"),
         F.count(F.lit(1)).alias("lines"),
     )
 
