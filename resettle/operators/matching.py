@@ -24,7 +24,8 @@ CONTAINS = "contains"
 EQUALS = "equals"
 
 
-def _contract_side(contracts: DataFrame, alias_col: str, keep: list[str]) -> DataFrame:
+def contract_side(contracts: DataFrame, alias_col: str, keep: list[str]) -> DataFrame:
+    """Contracts with the normalised generator, alias (null when empty) and block used to match."""
     return contracts.select(
         *CONTRACT_KEY,
         *[c for c in keep if c not in CONTRACT_KEY],
@@ -68,7 +69,7 @@ def assign_contracts(
     clash = [c for c in CONTRACT_KEY + keep if c in facts.columns]
     if clash:
         raise ValueError(f"facts already have contract columns {clash}; rename them first")
-    ct = _contract_side(contracts, alias_col, keep)
+    ct = contract_side(contracts, alias_col, keep)
     out_cols = facts.columns + CONTRACT_KEY + [c for c in keep if c not in CONTRACT_KEY]
     if small:
         # Normalise each fact's texts once, not once per contract inside the loop condition.

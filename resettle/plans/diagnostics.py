@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from resettle.functions.text import pipe_tag
 from resettle.operators.dims import CONTRACT_KEY, broadcast_if, distinct_small
-from resettle.operators.matching import CONTAINS, EQUALS, _contract_side, match_condition
+from resettle.operators.matching import CONTAINS, EQUALS, contract_side, match_condition
 from resettle.functions.text import norm
 from resettle.plans.extracts import HEADER_TAG_PARTS, PNP_TAG_PARTS
 from resettle.sources.tables import Tables
@@ -63,13 +63,13 @@ def contract_fact_matches(tables: Tables) -> DataFrame:
         texts = df.groupBy(F.col(name).alias("name_text"), F.col(block).alias("block_text")).agg(
             F.count(F.lit(1)).alias("rows")
         )
-        ct = broadcast_if(_contract_side(contracts, "gen_regulator_alias", []), small)
+        ct = broadcast_if(contract_side(contracts, "gen_regulator_alias", []), small)
         cond = match_condition(norm(F.col("name_text")), norm(F.col("block_text")), CONTAINS)
         parts.append(texts.join(ct, cond, "inner").select(F.lit(source).alias("source"), "name_text", "block_text", *CONTRACT_KEY, "rows"))
     inv = tables["invoices"].groupBy(
         F.col("owner_code").alias("_text_owner"), F.col("company").alias("name_text"), F.col("block").alias("block_text")
     ).agg(F.count(F.lit(1)).alias("rows"))
-    ct = broadcast_if(_contract_side(contracts, "gen_invoice_alias", []), small)
+    ct = broadcast_if(contract_side(contracts, "gen_invoice_alias", []), small)
     cond = match_condition(norm(F.col("name_text")), norm(F.col("block_text")), EQUALS) & (
         F.col("_text_owner") == F.col("owner_code")
     )

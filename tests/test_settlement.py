@@ -104,3 +104,22 @@ def test_display_dates(spark):
     df = spark.createDataFrame([(dt.date(2021, 2, 1),)], "m date")
     r = df.select(date_text(F.col("m"), 105).alias("a"), date_text(F.col("m"), 112).alias("b")).first()
     assert (r["a"], r["b"]) == ("01-02-2021", "20210201")
+
+
+def test_all_pairs_filtered_equals_one_contract_alone(spark):
+    from tests.conftest import data_dir
+    from resettle.sources.tables import Tables
+
+    tables = Tables(spark, data_dir("sf0.01"))
+    everything = {
+        (r["group_id"], r["month"]): (r["billed"], r["definitive"])
+        for r in settlement.resettlement_monthly(tables, Scope()).where("generator = 'Hidro Quelmén' AND block = 'S2A'").collect()
+    }
+    one = tables["supply_contracts"].where("generator = 'Hidro Quelmén' AND block = 'S2A'")
+    alone = {
+        (r["group_id"], r["month"]): (r["billed"], r["definitive"])
+        for r in settlement.resettlement_monthly(tables.with_table("supply_contracts", one), Scope()).collect()
+    }
+    assert everything.keys() == alone.keys() and len(alone) == 27 * 6
+    for k, v in everything.items():
+        assert v == alone[k]
