@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from resettle.plans.quality import NumericCheck, blank_text_checks, numeric_checks, required_columns_check
 from resettle.sources.tables import Tables, load_table, MissingColumnsError
 
@@ -70,4 +68,3 @@ def test_bound_parameters_are_values(spark):
     df = spark.createDataFrame([("NRT", 1), ("SUR", 2), ("x' OR '1'='1", 3)], "owner_code string, n int")
     out = bound_parameter_query(spark, "SELECT sum(n) AS s FROM t WHERE owner_code = ?", ["x' OR '1'='1"], {"t": df})
     assert out.first()["s"] == 3
-    assert F is not None

@@ -1,5 +1,3 @@
-import datetime as dt
-
 from resettle.sinks.xlsx import read_sheet, sheet_title, write_workbook
 
 
@@ -16,4 +14,3 @@ def test_values_round_trip_with_odd_text():
 def test_sheet_titles_are_valid():
     assert sheet_title("a" * 40) == "a" * 31
     assert sheet_title("x[1]?") == "x_1__"
-    assert dt.date(2021, 1, 1)
