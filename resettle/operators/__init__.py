@@ -1,0 +1 @@
+"""Reusable DataFrame operators: scope, pair grid, contract and group assignment."""

@@ -1,0 +1 @@
+"""Stored tables, per-pair report bundles and values-only workbooks."""

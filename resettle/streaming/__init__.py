@@ -1,0 +1 @@
+"""Structured Streaming versions of the monthly billed and definitive sums."""
