@@ -43,3 +43,32 @@ def test_billed_stream_resumes_without_double_counting(spark):
     got = {tuple(r[:6]): (round(r["energy_amount"], 4), r["lines"]) for r in monthly.read_result(spark, sums, f"{work}/out").collect()}
     want = {tuple(r[:6]): (round(r["energy_amount"], 4), r["lines"]) for r in _batch_sums(tables, scope).collect()}
     assert got == want
+
+
+def test_definitive_stream_resumes_without_double_counting(spark):
+    from resettle.plans.extracts import efact_v1_extract
+
+    root = data_dir("sf0.001")
+    tables = Tables(spark, root)
+    scope = Scope()
+    work = store.work_dir(spark)
+    source = f"{work}/headers"
+    headers = tables["efact_headers"]
+    cut = headers.agg(F.expr("percentile_approx(created_at, 0.5)")).first()[0]
+    headers.where(F.col("created_at") < F.lit(cut)).write.mode("append").parquet(source)
+
+    def stream():
+        return monthly.read_stream(spark, source, "efact_headers", files_per_batch=1, pattern="*.parquet")
+
+    sums = monthly.definitive_monthly_stream(tables, stream(), scope)
+    monthly.run_to_table(sums, f"{work}/out", f"{work}/ckpt")
+    headers.where(F.col("created_at") >= F.lit(cut)).write.mode("append").parquet(source)
+    sums = monthly.definitive_monthly_stream(tables, stream(), scope)
+    monthly.run_to_table(sums, f"{work}/out", f"{work}/ckpt")
+    got = {tuple(r[:6]): (round(r["energy_amount"], 4), r["lines"]) for r in monthly.read_result(spark, sums, f"{work}/out").collect()}
+    v1 = efact_v1_extract(tables, scope)
+    want_rows = v1.groupBy("owner_code", "tender", "generator", "block", "group_id", "month").agg(
+        F.sum(F.coalesce("total_energy_adj", F.lit(0.0))).alias("energy_amount"), F.count(F.lit(1)).alias("lines")
+    )
+    want = {tuple(r[:6]): (round(r["energy_amount"], 4), r["lines"]) for r in want_rows.collect()}
+    assert got == want and len(got) > 0
