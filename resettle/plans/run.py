@@ -15,6 +15,8 @@ The number of Spark jobs is fixed; it does not grow with the number of pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +69,17 @@ SECTION_ORDER = {
 }
 
 
+# Independent section writes submitted at once; each is a separate Spark job.
+CONCURRENT_WRITES = 4
+
+
+def _concurrently(calls: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent write jobs from a few driver threads, so their tasks and commits overlap."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(call) for name, call in calls.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_reports(
     spark: SparkSession, tables: Tables, scope: Scope, terms: Terms, path: str
 ) -> tuple[settlement.Extracts, DataFrame]:
@@ -79,40 +92,53 @@ def write_reports(
     pairs = f"{path}/pairs"
     counts: dict[str, DataFrame] = {}
 
-    def section(name: str, df: DataFrame, bounded: bool = False) -> DataFrame:
-        order = [c for c in SECTION_ORDER.get(name, ["month"]) if c in df.columns]
-        counts[name] = write_section(df, f"{pairs}/{name}", bounded=bounded, order_by=order)
-        return _read_back(spark, df, f"{pairs}/{name}")
+    def section(name: str, df: DataFrame, bounded: bool = False) -> Callable[[], DataFrame]:
+        def write() -> DataFrame:
+            order = [c for c in SECTION_ORDER.get(name, ["month"]) if c in df.columns]
+            counts[name] = write_section(df, f"{pairs}/{name}", bounded=bounded, order_by=order)
+            return _read_back(spark, df, f"{pairs}/{name}")
+
+        return write
 
     # Each extract is computed once; everything after reads the written sections.
-    issued = section("issued", issued_billing(tables, scope))
+    extracts = _concurrently({
+        "issued": section("issued", issued_billing(tables, scope)),
+        "definitive": section("definitive", efact_unified(tables, scope)),
+        "definitive_low_voltage": section("definitive_low_voltage", efact_low_voltage(tables, scope)),
+    })
+    issued = extracts["issued"]
     ex = settlement.Extracts(
-        tables, scope, issued=issued,
-        unified=section("definitive", efact_unified(tables, scope)),
-        low_voltage=section("definitive_low_voltage", efact_low_voltage(tables, scope)),
+        tables, scope, issued=issued, unified=extracts["definitive"], low_voltage=extracts["definitive_low_voltage"]
     )
-    section("issued_energy", issued.where(F.col("concept_class") == F.lit(ENERGY_CLASS)))
-    section("issued_power", issued.where(F.col("concept_class") == F.lit(POWER_CLASS)))
-    section("readme", grid.select(
-        *PAIR, "group_name", "gen_regulator_alias", "gen_invoice_alias", "gen_grid_alias",
-        F.lit(scope.window_from).alias("window_from"), F.lit(scope.window_to).alias("window_to"),
-    ), bounded=True)
     # The statement sections have one row per pair and month.
-    statement = section("statement", settlement.with_interest(tables, scope, terms, ex).select(
+    statement = settlement.with_interest(tables, scope, terms, ex).select(
         *PAIR, "month", "billed_source", "billed_energy_kwh", "billed", "definitive_source",
         "definitive_energy_kwh", "definitive", "difference", "due_date", "pay_date", "days", "rate",
         "interest", "total",
-    ), bounded=True)
-    section("interest", statement.select(
-        *PAIR, "month", "difference", "due_date", "pay_date", "days", "rate", "interest", "total"
-    ), bounded=True)
-    section("withdrawals", settlement.withdrawals_monthly(tables, scope, ex), bounded=True)
+    )
+    written = _concurrently({
+        "statement": section("statement", statement, bounded=True),
+        "issued_energy": section("issued_energy", issued.where(F.col("concept_class") == F.lit(ENERGY_CLASS))),
+        "issued_power": section("issued_power", issued.where(F.col("concept_class") == F.lit(POWER_CLASS))),
+        "readme": section("readme", grid.select(
+            *PAIR, "group_name", "gen_regulator_alias", "gen_invoice_alias", "gen_grid_alias",
+            F.lit(scope.window_from).alias("window_from"), F.lit(scope.window_to).alias("window_to"),
+        ), bounded=True),
+        "withdrawals": section("withdrawals", settlement.withdrawals_monthly(tables, scope, ex), bounded=True),
+    })
+    later = {
+        "interest": section("interest", written["statement"].select(
+            *PAIR, "month", "difference", "due_date", "pay_date", "days", "rate", "interest", "total"
+        ), bounded=True),
+    }
     # Grid-operator metering is not among the inputs: these sections exist with no rows.
     for name in ("grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate", "no_data"):
-        section(name, _placeholder(grid), bounded=True)
-    manifest = write_manifest(counts, grid, pairs)
-    summary = settlement.group_summary(tables, scope, terms, ex)
-    summary.write.mode("overwrite").partitionBy("group_id").parquet(f"{path}/groups")
+        later[name] = section(name, _placeholder(grid), bounded=True)
+    later["_groups"] = lambda: settlement.group_summary(tables, scope, terms, ex).write.mode("overwrite").partitionBy(
+        "group_id"
+    ).parquet(f"{path}/groups")
+    _concurrently(later)
+    manifest = write_manifest({n: counts[n] for n in SECTIONS}, grid, pairs)
     return ex, manifest
 
 
