@@ -163,9 +163,12 @@ def resettle(
         ex, manifest = write_reports(spark, tables, scope, terms, reports_path)
     totals = settlement.resettlement_totals(tables, scope, terms, ex)
     withdrawals = settlement.withdrawal_totals(tables, scope, terms, ex)
-    stored_totals = replace_by_key(spark, f"{store}/{TOTALS_TABLE}", totals, PAIR)
-    stored_withdrawals = replace_by_key(spark, f"{store}/{WITHDRAWALS_TABLE}", withdrawals, PAIR)
-    return RunResult(stored_totals, stored_withdrawals, manifest, reports_path)
+    # The two stored tables are independent; they are replaced at the same time.
+    stored = _concurrently({
+        TOTALS_TABLE: lambda: replace_by_key(spark, f"{store}/{TOTALS_TABLE}", totals, PAIR),
+        WITHDRAWALS_TABLE: lambda: replace_by_key(spark, f"{store}/{WITHDRAWALS_TABLE}", withdrawals, PAIR),
+    })
+    return RunResult(stored[TOTALS_TABLE], stored[WITHDRAWALS_TABLE], manifest, reports_path)
 
 
 def efact_resettlement_run(
