@@ -204,15 +204,24 @@ def efact_unified(tables: Tables, scope: Scope = Scope()) -> DataFrame:
 
 
 def _v1_rows(tables: Tables, scope: Scope, headers: DataFrame | None = None) -> DataFrame:
-    """Format-1 header-line rows with prices adjusted, plus the header's ``dx``."""
-    h = scoped_headers(tables, scope, headers).select(
-        *PAIR_OUT, "header_id", "month", "dx", "gx", "contract_code", "point", "contract"
+    """Format-1 header-line rows with prices adjusted, plus the header's ``dx``.
+
+    The window-filtered header scan meets the lines first: with that shape Spark can prune the
+    large line scan by a runtime bloom filter built from the headers of the window before the
+    shuffle. Group and contract assignment then run map-side on the joined rows.
+    """
+    h = (tables["efact_headers"] if headers is None else headers).where(_in_window("month", scope)).select(
+        "header_id", "month", *HEADER_TAG_PARTS, "point"
     )
     lines = tables["efact_lines"].select(
         "header_id", "line_id", "busbar_name", "energy", "power", "price_energy", "price_power",
         "total_energy", "total_power",
     )
-    j = h.join(lines, "header_id", "inner").join(_factors(tables, "month"), "month", "left")
+    j = h.join(lines, "header_id", "inner")
+    j = assign_groups_by_tag(j, pipe_tag(*HEADER_TAG_PARTS), tables["group_tags"], tables["dist_groups"], scope.owner, "efact", _tags_small(tables))
+    ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
+    j = assign_contracts(j, ct, "gx", "contract", "gen_regulator_alias", CONTAINS, small=tables.small("supply_contracts"))
+    j = j.join(_factors(tables, "month"), "month", "left")
     fe, fp = F.col("factor_energy"), F.col("factor_power")
     return j.select(
         *PAIR_OUT, "header_id", "month", "dx", "gx", "contract_code", "point", "contract", "line_id",
