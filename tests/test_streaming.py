@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from resettle.params import Scope
@@ -19,8 +20,9 @@ def _batch_sums(tables, scope):
     )
 
 
-def test_billed_stream_resumes_without_double_counting(spark):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_billed_stream_resumes_without_double_counting(spark, folder):
+    root = data_dir(folder)
     tables = Tables(spark, root)
     scope = Scope()
     work = store.work_dir(spark)
@@ -45,10 +47,11 @@ def test_billed_stream_resumes_without_double_counting(spark):
     assert got == want
 
 
-def test_definitive_stream_resumes_without_double_counting(spark):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_definitive_stream_resumes_without_double_counting(spark, folder):
     from resettle.plans.extracts import efact_v1_extract
 
-    root = data_dir("sf0.001")
+    root = data_dir(folder)
     tables = Tables(spark, root)
     scope = Scope()
     work = store.work_dir(spark)
