@@ -24,10 +24,16 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_SIZE = 5
 REGISTERS = BANDS * BAND_SIZE
+#: Bands in which candidates must agree; at the least similarity 999 of 1,000 pairs do.
+COMMON_BANDS = 2
 #: Share of equal registers under which a pair isn't checked: over five standard deviations below the bound.
 LIKELY = 0.6
-#: Pairs across classes, for each text in a band, from which on single pivots are tried before all pairs.
-PAIRS_PER_TEXT = 4
+#: Pairs across classes, for each text with candidates, up to which all are checked at once.
+PAIRS_PER_TEXT = 8
+#: Share of those pairs that a step must remove for another set of pivots to be tried.
+STALLED = 0.7
+#: Factor by which the pivots of a band grow from step to step.
+MORE_PIVOTS = 8
 
 
 def registers(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
@@ -117,47 +123,81 @@ def linked(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
+def linkable(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Ids of the texts that can have a similar one among ``texts``.
+
+    Two texts of given sizes need a number of common shingles for the threshold. Shingles that no other
+    text has can't be among them, so heavily edited members of a group of copies drop out here, exactly.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [np.frombuffer(s, dtype=np.uint32) for s in batch.column("shingles").to_pylist()]
+            owners = np.repeat(batch.column("text_id").to_numpy(), [len(v) for v in values])
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(values).astype(np.int64))], ["text_id", "shingle"])
+
+    size = (F.octet_length("shingles") / 4).alias("size")
+    found = sets.join(texts.select("text_id").distinct(), "text_id", "left_semi")
+    owned = found.mapInArrow(explode, "text_id long, shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("text_id").alias("text_id"))
+    own = owned.where("n = 1").groupBy("text_id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = texts.join(found.select("text_id", size), "text_id")
+    partner = sizes.groupBy("band").agg(F.min("size").alias("least"))
+    bounds = sizes.join(partner, "band").groupBy("text_id", "size").agg(F.min("least").alias("least")).join(own, "text_id", "left")
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.greatest("least", SIMILARITY * F.col("size")))
+    return bounds.where(F.col("size") - F.coalesce("own", F.lit(0)) >= needed - 1e-6).select("text_id")
+
+
 def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of similar texts as ``(node, component)``; texts without a similar one don't appear.
 
-    Within a band, all texts are first compared with one pivot, the smallest hash, and linked ones
-    form a class. This repeats with other pivots while many pairs across classes remain; then every
-    remaining pair is checked. Pairs within a class need no check, so no link between classes is lost.
+    Within a band, texts are compared with a few pivots first, and linked ones form a class. Pairs
+    within a class need no check, so in a group of copies little is left for the next, larger set of
+    pivots. Once few pairs across classes remain, all of them are checked: no link between classes is lost.
     """
-    banded = texts.select("text_id", F.explode("bands").alias("band"))
+    banded = texts.select("text_id", "bands", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = saved(banded.join(shared, "band"))
     near = members.select("text_id").distinct()
     texts = saved(texts.join(near, "text_id").select("text_id", "digest", "registers", "doc_id"))
     rows = docs.select("doc_id", "text").join(texts.select("text_id", "digest", "doc_id"), "doc_id")
     sets = saved(shingle_sets(rows.where(F.md5(F.coalesce("text", F.lit(""))) == F.col("digest")).dropDuplicates(["text_id"])))
-    size = members.count()
+    few = PAIRS_PER_TEXT * near.count()
+    now = members.withColumn("class", F.col("text_id"))
     links = classes = None
-    step, left = 0, None
+    pivots, before = 1, None
     while True:
-        now = members if classes is None else members.join(classes, members["text_id"] == classes["node"], "left").drop("node")
-        now = now.withColumn("class", F.col("text_id") if classes is None else F.coalesce("component", "text_id")).select("band", "text_id", "class")
         by_class = now.groupBy("band", "class").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        across = by_class.groupBy("band").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
-        was, left = left, across.agg(F.sum("pairs")).first()[0] or 0
+        across = by_class.groupBy("band").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
+        across = saved(across.where("pairs > 0"))
+        left = across.agg(F.sum("pairs")).first()[0]
         if not left:
-            break
-        last = left <= PAIRS_PER_TEXT * size or (was is not None and left > 0.7 * was)
-        now = now.join(across.select("band"), "band")
-        others = now.toDF("band", "b", "class_b")
+            return classes
+        now = saved(now.join(across.select("band"), "band"))
+        others = now.select(F.col("band").alias("band_b"), F.col("text_id").alias("b"), F.col("bands").alias("bands_b"), F.col("class").alias("class_b"))
+        last = left <= few or (before is not None and left > STALLED * before)
+        before = left
         if last:
-            ones = now.toDF("band", "a", "class_a")
+            ones = now.select("band", F.col("text_id").alias("a"), F.col("bands").alias("bands_a"), F.col("class").alias("class_a"))
         else:
-            first = F.min(F.struct(F.xxhash64("text_id", F.lit(step)), "text_id", "class")).alias("first")
-            ones = now.groupBy("band").agg(first).select("band", F.col("first.text_id").alias("a"), F.col("first.class").alias("class_a"))
-        pairs = ones.join(others, "band").where((F.col("class_a") != F.col("class_b")) & ((F.col("a") < F.col("b")) if last else F.lit(True)))
-        new = saved(linked(pairs.select("a", "b").distinct(), texts, sets))
+            order = F.xxhash64("text_id", F.lit(pivots))
+            first = F.min(F.struct(order.alias("order"), "text_id", "bands", "class")).alias("first")
+            ones = now.groupBy("band", F.pmod(order, F.lit(pivots))).agg(first).select(
+                "band", F.col("first.text_id").alias("a"), F.col("first.bands").alias("bands_a"), F.col("first.class").alias("class_a")
+            )
+        common = F.array_intersect("bands_a", "bands_b")
+        # Among all pairs, two texts meet in the first of their common bands only.
+        once = F.get(common, F.lit(0)) == F.col("band")
+        apart = (F.col("class_a") != F.col("class_b")) & ((F.col("a") < F.col("b")) if last else F.lit(True))
+        pairs = ones.join(others, (F.col("band") == F.col("band_b")) & apart & (F.size(common) >= COMMON_BANDS) & (once if last else F.lit(True)))
+        new = saved(linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, sets))
         links = new if links is None else links.union(new)
         classes = components(links)
-        step += 1
         if last:
-            break
-    return classes
+            return classes
+        if pivots == 1:
+            now = now.join(linkable(now, sets), "text_id")
+        now = now.drop("class").join(classes, now["text_id"] == classes["node"], "left").select("band", "text_id", "bands", F.coalesce("component", "text_id").alias("class"))
+        pivots *= MORE_PIVOTS
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
