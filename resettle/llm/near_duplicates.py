@@ -56,7 +56,7 @@ def registers(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Low halves of the registers and hashes of the bands for every row, with a digest of its text."""
+    """Low bytes of the registers and hashes of the bands for every row, with a digest of its text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
@@ -73,7 +73,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 [
                     batch.column("doc_id"), batch.column("digest"),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(filled)]).astype(np.int32), pa.array(kept)),
-                    pa.array([row.tobytes() for row in signed.astype(np.uint32)], pa.binary()),
+                    pa.array([row.tobytes() for row in signed.astype(np.uint8)], pa.binary()),
                 ],
                 ["doc_id", "digest", "bands", "registers"],
             )
@@ -98,7 +98,7 @@ def equal_registers(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of registers in which two signatures agree."""
     if not len(a):
         return a.astype("float64")
-    one, two = (np.frombuffer(b"".join(x), dtype=np.uint32).reshape(len(x), -1) for x in (a, b))
+    one, two = (np.frombuffer(b"".join(x), dtype=np.uint8).reshape(len(x), -1) for x in (a, b))
     return a.map(len) * 0.0 + (one == two).mean(axis=1)
 
 
@@ -147,6 +147,15 @@ def linkable(texts: DataFrame, sets: DataFrame) -> DataFrame:
     return bounds.where(F.col("size") - F.coalesce("own", F.lit(0)) >= needed - 1e-6).select("text_id")
 
 
+def all_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of different classes that agree in enough bands; two texts meet in their first common band only."""
+    ones, others = (rows.select(*[F.col(c).alias(f"{c}_{side}") for c in ("band", "text_id", "bands", "class")]) for side in "ab")
+    common = F.array_intersect("bands_a", "bands_b")
+    meet = (F.col("band_a") == F.col("band_b")) & (F.col("class_a") != F.col("class_b")) & (F.col("text_id_a") < F.col("text_id_b"))
+    pairs = ones.join(others, meet & (F.size(common) >= COMMON_BANDS) & (F.get(common, F.lit(0)) == F.col("band_a")))
+    return pairs.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b"))
+
+
 def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of similar texts as ``(node, component)``; texts without a similar one don't appear.
 
@@ -154,11 +163,11 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     within a class need no check, so in a group of copies little is left for the next, larger set of
     pivots. Once few pairs across classes remain, all of them are checked: no link between classes is lost.
     """
-    banded = texts.select("text_id", "bands", F.explode("bands").alias("band"))
+    banded = texts.select("text_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = saved(banded.join(shared, "band"))
     near = members.select("text_id").distinct()
-    texts = saved(texts.join(near, "text_id").select("text_id", "digest", "registers", "doc_id"))
+    texts = saved(texts.join(near, "text_id").select("text_id", "digest", "bands", "registers", "doc_id"))
     rows = docs.select("doc_id", "text").join(texts.select("text_id", "digest", "doc_id"), "doc_id")
     sets = saved(shingle_sets(rows.where(F.md5(F.coalesce("text", F.lit(""))) == F.col("digest")).dropDuplicates(["text_id"])))
     few = PAIRS_PER_TEXT * near.count()
@@ -172,23 +181,16 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
         left = across.agg(F.sum("pairs")).first()[0]
         if not left:
             return classes
-        now = saved(now.join(across.select("band"), "band"))
-        others = now.select(F.col("band").alias("band_b"), F.col("text_id").alias("b"), F.col("bands").alias("bands_b"), F.col("class").alias("class_b"))
+        now = saved(now.join(across.select("band"), "band").select("band", "text_id", "class"))
         last = left <= few or (before is not None and left > STALLED * before)
         before = left
         if last:
-            ones = now.select("band", F.col("text_id").alias("a"), F.col("bands").alias("bands_a"), F.col("class").alias("class_a"))
+            pairs = all_pairs(now.join(texts.select("text_id", "bands"), "text_id"))
         else:
             order = F.xxhash64("text_id", F.lit(pivots))
-            first = F.min(F.struct(order.alias("order"), "text_id", "bands", "class")).alias("first")
-            ones = now.groupBy("band", F.pmod(order, F.lit(pivots))).agg(first).select(
-                "band", F.col("first.text_id").alias("a"), F.col("first.bands").alias("bands_a"), F.col("first.class").alias("class_a")
-            )
-        common = F.array_intersect("bands_a", "bands_b")
-        # Among all pairs, two texts meet in the first of their common bands only.
-        once = F.get(common, F.lit(0)) == F.col("band")
-        apart = (F.col("class_a") != F.col("class_b")) & ((F.col("a") < F.col("b")) if last else F.lit(True))
-        pairs = ones.join(others, (F.col("band") == F.col("band_b")) & apart & (F.size(common) >= COMMON_BANDS) & (once if last else F.lit(True)))
+            first = F.min(F.struct(order.alias("order"), "text_id", "class")).alias("first")
+            ones = now.groupBy("band", F.pmod(order, F.lit(pivots))).agg(first).select("band", F.col("first.text_id").alias("a"), F.col("first.class").alias("class_a"))
+            pairs = ones.join(now.toDF("band", "b", "class_b"), "band").where("class_a <> class_b")
         new = saved(linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, sets))
         links = new if links is None else links.union(new)
         classes = components(links)
@@ -196,7 +198,7 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
             return classes
         if pivots == 1:
             now = now.join(linkable(now, sets), "text_id")
-        now = now.drop("class").join(classes, now["text_id"] == classes["node"], "left").select("band", "text_id", "bands", F.coalesce("component", "text_id").alias("class"))
+        now = now.drop("class").join(classes, now["text_id"] == classes["node"], "left").select("band", "text_id", F.coalesce("component", "text_id").alias("class"))
         pivots *= MORE_PIVOTS
 
 
