@@ -46,11 +46,11 @@ def pairs_of(words: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """One row for each licence notice in a document: where it stands, which licence, and how alike.
+    """One row for each licence that a document names: the first passage that does, and the best likeness.
 
     Passages are the lines of a text, and its paragraphs of several lines for notices that are
-    wrapped. Only the likeliest notice of a passage is reported. Null and empty texts have none;
-    repeated rows each report theirs; an empty table gives no rows.
+    wrapped. Only the likeliest notice of a passage counts. Null and empty texts have none; rows
+    repeated under one id count once; an empty table gives no rows.
     """
     known = [(name, word_pairs(notice)) for name, notice in NOTICES]
     least = min(len(p) for _, p in known) * MIN_DICE / (2 - MIN_DICE)
@@ -73,4 +73,5 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         return F.struct(dice.alias("dice"), template["license"].alias("license"))
 
     best = passages.withColumn("_best", F.array_max(F.transform(templates, alike)))
-    return best.where(F.col("_best.dice") >= MIN_DICE).select("doc_id", "passage", "_best.license", "_best.dice")
+    found = best.where(F.col("_best.dice") >= MIN_DICE).select("doc_id", "passage", "_best.license", "_best.dice")
+    return found.groupBy("doc_id", "license").agg(F.min("passage").alias("passage"), F.max("dice").alias("dice"))

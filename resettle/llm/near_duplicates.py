@@ -26,8 +26,8 @@ BAND_SIZE = 5
 REGISTERS = BANDS * BAND_SIZE
 #: Bands in which candidates must agree; at the least similarity 999 of 1,000 pairs do.
 COMMON_BANDS = 2
-#: Share of equal registers under which a pair isn't checked: over five standard deviations below the bound.
-LIKELY = 0.6
+#: Share of equal registers under which a pair isn't checked: three and a half standard deviations below the bound.
+LIKELY = 0.67
 #: Pairs across classes, for each text with candidates, up to which all are checked at once.
 PAIRS_PER_TEXT = 8
 #: Share of those pairs that a step must remove for another set of pivots to be tried.

@@ -40,7 +40,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     combined = np.zeros(len(hashes), dtype=np.uint64)
     for i in range(SIZE):
         ahead = np.zeros_like(hashes)
-        ahead[: len(hashes) - i] = hashes[i:] if i else hashes
+        ahead[: max(0, len(hashes) - i)] = hashes[i:]
         combined = mix(combined + np.where(place + i < counts[text], ahead, np.uint64(0)) + np.uint64(i + 1))
     whole = place < np.maximum(counts[text] - SIZE + 1, 1)
     text, combined = text[whole], combined[whole]
