@@ -191,7 +191,7 @@ def billed_stream_monthly(spark: SparkSession, root: str) -> DataFrame:
 
     t = _tables(spark, root)
     work = store.work_dir(spark)
-    sums = monthly.billed_monthly_stream(t, monthly.read_stream(spark, root, "invoices", files_per_batch=1))
+    sums = monthly.billed_monthly_stream(t, monthly.read_stream(spark, root, "invoices"))
     monthly.run_to_table(sums, f"{work}/billed_monthly", f"{work}/billed_monthly_checkpoint")
     return monthly.read_result(spark, sums, f"{work}/billed_monthly")
 
@@ -202,7 +202,7 @@ def definitive_stream_monthly(spark: SparkSession, root: str) -> DataFrame:
 
     t = _tables(spark, root)
     work = store.work_dir(spark)
-    sums = monthly.definitive_monthly_stream(t, monthly.read_stream(spark, root, "efact_headers", files_per_batch=1))
+    sums = monthly.definitive_monthly_stream(t, monthly.read_stream(spark, root, "efact_headers"))
     monthly.run_to_table(sums, f"{work}/definitive_monthly", f"{work}/definitive_monthly_checkpoint")
     return monthly.read_result(spark, sums, f"{work}/definitive_monthly")
 

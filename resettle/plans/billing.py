@@ -201,7 +201,7 @@ def issued_billing_legacy(
 
 
 LEDGER_COLUMNS = [
-    "company", "accrual_month", "group_id", "block", "client_name", "posting_date", "folio_prefix",
+    "owner_code", "company", "accrual_month", "group_id", "block", "client_name", "posting_date", "folio_prefix",
     "ledger_account", "article_code", "folio", "total_doc",
 ]
 
@@ -210,10 +210,10 @@ def actual_billing_legacy(tables: Tables, ledger: DataFrame, scope: Scope = Scop
     """Accounting totals per pair, document and real ledger account (older extract).
 
     ``ledger`` holds accounting lines (``LEDGER_COLUMNS``). Lines match contracts through the
-    regulator alias and block equality, need an active group and a document number, and are
+    regulator alias and block equality, need an active group and the scope's owner, and are
     summed per document and account with no article filter and no window, as the older accounting extract is defined.
     """
-    led = ledger.where(F.col("folio").isNotNull()).withColumnRenamed("block", "ledger_block")
+    led = ledger.where(F.col("owner_code") == F.lit(scope.owner)).drop("owner_code").withColumnRenamed("block", "ledger_block")
     led = assign_groups_by_id(led, tables["dist_groups"], tables.small("dist_groups"))
     ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
     led = assign_contracts(led, ct, "company", "ledger_block", "gen_regulator_alias", EQUALS, small=tables.small("supply_contracts"))

@@ -57,16 +57,10 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
 def _overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, columns: list[str]) -> None:
     staging = _staging(path)
     rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    try:
-        staged = spark.read.parquet(staging).select(*columns)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    finally:
-        _remove_own(spark, staging)
+    # If this write fails, the staged rows stay: they are then the only whole copy.
+    staged = spark.read.schema(rows.schema).parquet(staging).select(*columns)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    _remove_own(spark, staging)
 
 
 def replace_by_key(
@@ -79,7 +73,7 @@ def replace_by_key(
     Returns the stored table read back.
     """
     columns = new_rows.columns
-    old = read_stored(spark, path)
+    old = read_stored(spark, path, new_rows.schema)
     if old is None:
         merged = new_rows
     else:
@@ -91,7 +85,7 @@ def replace_by_key(
         )
         merged = kept.unionByName(new_rows)
     _overwrite_partitions(spark, merged, path, partition_col, columns)
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(new_rows.schema).parquet(path).select(*columns)
 
 
 def merge_latest(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
@@ -107,20 +101,14 @@ def merge_latest(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
     return picked.select(key, "_row.*").select(*cols)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the stored table at ``path``, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Replace the stored table at ``path`` with ``rows``, which may be computed from that table."""
     staging = _staging(path)
     rows.write.mode("overwrite").parquet(staging)
-    try:
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    finally:
-        _remove_own(spark, staging)
-    return spark.read.parquet(path)
+    # If this write fails, the staged rows stay: they are then the only whole copy.
+    spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite").parquet(path)
+    _remove_own(spark, staging)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def append_with_ids(

@@ -8,9 +8,9 @@ extracts do. The running sums per pair and month are stateful aggregations whose
 bounded by pairs x months; late facts, even years late, update their month and are never
 dropped, because the aggregation key is the accrual month, not the arrival time.
 
-Invoice copies (a line loaded twice) are dropped by ``dropDuplicatesWithinWatermark`` on the
-line number with a watermark on the load time, so the de-duplication state only spans the
-watermark delay instead of every line ever seen. Each micro-batch rewrites the complete result
+Invoice copies (a line loaded twice) are dropped on the line number, whenever and in whatever order
+they arrive. That state holds every line number seen; for long streams keep it in the RocksDB state
+store, on the executors' disks. Each micro-batch rewrites the complete result
 table, so a restart from the checkpoint (which holds offsets and state) never counts a fact
 twice and the result table always equals the sums over everything processed.
 """
@@ -27,33 +27,23 @@ from resettle.plans.billing import _issued_rows
 from resettle.plans.extracts import _v1_rows
 from resettle.sources.tables import SCHEMAS, Tables
 
-# How far behind the newest load time a copy of a line may still arrive and be recognised.
-COPY_DELAY = "7 days"
-
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, pattern: str | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``folder`` with its declared schema.
+    """Stream ``table`` from ``folder`` with its declared schema, in arrival order.
 
-    Files are picked by ``pattern`` (default ``<table>*.parquet``) and taken in arrival order.
+    ``pattern`` (default ``<table>*.parquet``) matches single files and folders of part files alike.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern or f'{table}*.parquet'}")
 
 
-def billed_monthly_stream(tables: Tables, invoices: DataFrame, scope: Scope = Scope(), copy_delay: str = COPY_DELAY) -> DataFrame:
+def billed_monthly_stream(tables: Tables, invoices: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Streaming sums of issued energy and power per pair and accrual month."""
-    # Watermarks need a time-zone-aware timestamp; the cast keeps the order of load times.
-    deduped = (
-        invoices.withColumn("_load_ts", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_load_ts", copy_delay)
-        .dropDuplicatesWithinWatermark(["line_num"])
-        .drop("_load_ts")
-    )
-    rows = _issued_rows(tables, scope, deduped)
+    rows = _issued_rows(tables, scope, invoices.dropDuplicates(["line_num"]))
     return rows.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
         exact_sum(zero_if_null("energy")).alias("energy_kwh"),
         exact_sum(zero_if_null("energy_amount")).alias("energy_amount"),

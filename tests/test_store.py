@@ -45,3 +45,11 @@ def test_append_with_ids_orders_and_exceeds_stored(spark):
     assert [v for _, v in by_value] == ["a", "b", "b", "c"]
     stored = spark.read.parquet(path)
     assert stored.count() == 6 and stored.where(F.col("id") > 9).count() == 4
+
+
+def test_owner_codes_stay_text(spark):
+    path = f"{store.work_dir(spark)}/codes"
+    day = dt.date(2020, 1, 1)
+    store.replace_by_key(spark, path, _rows(spark, [("007", 1, 1.0, day)]), ["owner_code", "k"])
+    after = store.replace_by_key(spark, path, _rows(spark, [("007", 2, 2.0, day)]), ["owner_code", "k"])
+    assert sorted(r["owner_code"] for r in after.collect()) == ["007", "007"]

@@ -75,3 +75,18 @@ def test_definitive_stream_resumes_without_double_counting(spark, folder):
     )
     want = {tuple(r[:6]): (round(r["energy_amount"], 4), r["lines"]) for r in want_rows.collect()}
     assert got == want and len(got) > 0
+
+
+def test_lines_that_arrive_late_count_and_folders_are_read(spark):
+    """The newest lines come first, one file each time, from a table stored as a folder."""
+    root = data_dir("sf0.001")
+    tables = Tables(spark, root)
+    work = store.work_dir(spark)
+    invoices = tables["invoices"]
+    cut = invoices.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
+    for part in (F.col("loaded_at") >= F.lit(cut), F.col("loaded_at") < F.lit(cut)):
+        invoices.where(part).coalesce(1).write.mode("append").parquet(f"{work}/invoices.parquet")
+    sums = monthly.billed_monthly_stream(tables, monthly.read_stream(spark, work, "invoices", files_per_batch=1))
+    monthly.run_to_table(sums, f"{work}/out", f"{work}/ckpt")
+    got = sum(r["lines"] for r in monthly.read_result(spark, sums, f"{work}/out").collect())
+    assert got == sum(r["lines"] for r in _batch_sums(tables, Scope()).collect()) > 0
