@@ -149,4 +149,6 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns as they were."""
     given = docs.select(F.struct(*docs.columns).alias("_row"), F.col("text"))
-    return measured(given).where(verdicts()[1]).select("_row.*")
+    # The row number keeps the optimizer from moving the filter below the measures, which would copy them into it.
+    judged = measured(given).select("_row", verdicts()[1].alias("_kept"), F.monotonically_increasing_id().alias("_n"))
+    return judged.where("_kept AND _n >= 0").select("_row.*")
