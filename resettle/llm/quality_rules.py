@@ -133,7 +133,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts that are short or mostly repeat themselves. The others are kept if
     their distances stay within the bounds. Null and empty texts have no words and fail; repeated
-    rows stay; an empty table gives no rows.
+    rows stay; an empty table gives no rows. Write the result before filtering it, or use
+    ``keep_good``: the optimizer would copy all measures into a filter, which takes very long to plan.
     """
     failed, kept = verdicts()
     return measured(docs.select("doc_id", "text")).select(
