@@ -114,12 +114,13 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def linked(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough; shingles move only for pairs whose registers agree."""
+    """The rows of ``pairs`` whose texts ``a`` and ``b`` are similar enough; shingles move only where registers agree."""
     side = lambda t, name, column: t.select(F.col("text_id").alias(name), F.col(column).alias(f"{column}_{name}"))
+    columns = pairs.columns
     for column, measure, bound in (("registers", equal_registers, LIKELY), ("shingles", jaccard, SIMILARITY)):
         table = texts if column == "registers" else sets
         pairs = pairs.join(side(table, "a", column), "a").join(side(table, "b", column), "b")
-        pairs = pairs.where(pandas_udf(measure, "double")(f"{column}_a", f"{column}_b") >= bound).select("a", "b")
+        pairs = pairs.where(pandas_udf(measure, "double")(f"{column}_a", f"{column}_b") >= bound).select(*columns)
     return pairs
 
 
@@ -153,15 +154,16 @@ def all_pairs(rows: DataFrame) -> DataFrame:
     common = F.array_intersect("bands_a", "bands_b")
     meet = (F.col("band_a") == F.col("band_b")) & (F.col("class_a") != F.col("class_b")) & (F.col("text_id_a") < F.col("text_id_b"))
     pairs = ones.join(others, meet & (F.size(common) >= COMMON_BANDS) & (F.get(common, F.lit(0)) == F.col("band_a")))
-    return pairs.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b"))
+    return pairs.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b"), "class_a", "class_b")
 
 
 def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of similar texts as ``(node, component)``; texts without a similar one don't appear.
 
-    Within a band, texts are compared with a few pivots first, and linked ones form a class. Pairs
-    within a class need no check, so in a group of copies little is left for the next, larger set of
-    pivots. Once few pairs across classes remain, all of them are checked: no link between classes is lost.
+    Within a band, texts are compared with a few pivots first, and a class joins the first one that it
+    is linked to. Pairs within a class need no check, so in a group of copies little is left for the
+    next, larger set of pivots. Once few pairs across classes remain, all of them are checked: no link
+    between classes is lost. The components of all links are the result.
     """
     banded = texts.select("text_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
@@ -172,7 +174,7 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     sets = saved(shingle_sets(rows.where(F.md5(F.coalesce("text", F.lit(""))) == F.col("digest")).dropDuplicates(["text_id"])))
     few = PAIRS_PER_TEXT * near.count()
     now = members.withColumn("class", F.col("text_id"))
-    links = classes = None
+    links = None
     pivots, before = 1, None
     while True:
         by_class = now.groupBy("band", "class").agg(F.count(F.lit(1)).cast("double").alias("n"))
@@ -180,7 +182,7 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
         across = saved(across.where("pairs > 0"))
         left = across.agg(F.sum("pairs")).first()[0]
         if not left:
-            return classes
+            return components(links) if links is not None else None
         now = saved(now.join(across.select("band"), "band").select("band", "text_id", "class"))
         last = left <= few or (before is not None and left > STALLED * before)
         before = left
@@ -191,14 +193,14 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
             first = F.min(F.struct(order.alias("order"), "text_id", "class")).alias("first")
             ones = now.groupBy("band", F.pmod(order, F.lit(pivots))).agg(first).select("band", F.col("first.text_id").alias("a"), F.col("first.class").alias("class_a"))
             pairs = ones.join(now.toDF("band", "b", "class_b"), "band").where("class_a <> class_b")
-        new = saved(linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, sets))
-        links = new if links is None else links.union(new)
-        classes = components(links)
+        new = saved(linked(pairs.select("a", "b", "class_a", "class_b").distinct(), texts, sets))
+        links = new.select("a", "b") if links is None else links.union(new.select("a", "b"))
         if last:
-            return classes
+            return components(links)
         if pivots == 1:
             now = now.join(linkable(now, sets), "text_id")
-        now = now.drop("class").join(classes, now["text_id"] == classes["node"], "left").select("band", "text_id", F.coalesce("component", "text_id").alias("class"))
+        joined = new.groupBy(F.greatest("class_a", "class_b").alias("class")).agg(F.min(F.least("class_a", "class_b")).alias("into"))
+        now = now.join(joined, "class", "left").select("band", "text_id", F.coalesce("into", "class").alias("class"))
         pivots *= MORE_PIVOTS
 
 
