@@ -178,16 +178,14 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     pivots, before = 1, None
     while True:
         by_class = now.groupBy("band", "class").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        across = by_class.groupBy("band").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
-        across = saved(across.where("pairs > 0"))
+        across = by_class.groupBy("band").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
         left = across.agg(F.sum("pairs")).first()[0]
         if not left:
             return components(links) if links is not None else None
-        now = saved(now.join(across.select("band"), "band").select("band", "text_id", "class"))
         last = left <= few or (before is not None and left > STALLED * before)
         before = left
         if last:
-            pairs = all_pairs(now.join(texts.select("text_id", "bands"), "text_id"))
+            pairs = all_pairs(now.join(across.select("band"), "band").join(texts.select("text_id", "bands"), "text_id"))
         else:
             order = F.xxhash64("text_id", F.lit(pivots))
             first = F.min(F.struct(order.alias("order"), "text_id", "class")).alias("first")
@@ -200,7 +198,7 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
         if pivots == 1:
             now = now.join(linkable(now, sets), "text_id")
         joined = new.groupBy(F.greatest("class_a", "class_b").alias("class")).agg(F.min(F.least("class_a", "class_b")).alias("into"))
-        now = now.join(joined, "class", "left").select("band", "text_id", F.coalesce("into", "class").alias("class"))
+        now = saved(now.join(joined, "class", "left").select("band", "text_id", F.coalesce("into", "class").alias("class")))
         pivots *= MORE_PIVOTS
 
 
