@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from resettle.llm.batches import id_and_text, small_slices
+from resettle.llm.batches import SLICE_BYTES, id_and_text, small_slices
 
 Span = tuple[str, int, int]
 
@@ -305,8 +305,10 @@ def redact_documents(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def cleaned(texts):
-        given = [t or "" for t in texts]
-        return texts.where(texts.isna(), [redact(t, spans) for t, (_, spans) in zip(given, all_spans(given, field))])
+        given = texts.fillna("")
+        slices = given.groupby(given.str.len().cumsum() // SLICE_BYTES)
+        done = [redact(t, spans) for _, some in slices for t, (_, spans) in zip(some, all_spans(some.tolist(), field))]
+        return texts.where(texts.isna(), done)
 
     out = docs.withColumn("text", cleaned("text"))
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
