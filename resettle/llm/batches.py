@@ -20,9 +20,9 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def small_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in slices whose texts stay under ``SLICE_BYTES``."""
     for batch in batches:
-        texts = batch.column("text")
+        lengths = pc.binary_length(batch.column("text")).fill_null(0)
         start = size = 0
-        for row, length in enumerate(pc.binary_length(texts).to_pylist()):
+        for row, length in enumerate(lengths.to_pylist()):
             if size + length > SLICE_BYTES and row > start:
                 yield batch.slice(start, row - start)
                 start, size = row, 0

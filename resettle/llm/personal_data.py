@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from resettle.llm.batches import SLICE_BYTES, id_and_text, small_slices
+from resettle.llm.batches import id_and_text, small_slices
 
 Span = tuple[str, int, int]
 
@@ -303,12 +303,14 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     """
     field = train_field(docs)
 
-    @F.pandas_udf("string")
-    def cleaned(texts):
-        given = texts.fillna("")
-        slices = given.groupby(given.str.len().cumsum() // SLICE_BYTES)
-        done = [redact(t, spans) for _, some in slices for t, (_, spans) in zip(some, all_spans(some.tolist(), field))]
-        return texts.where(texts.isna(), done)
+    at = docs.columns.index("text")
 
-    out = docs.withColumn("text", cleaned("text"))
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            given = batch.column(at).to_pylist()
+            found = all_spans([t or "" for t in given], field)
+            texts = [None if t is None else redact(t, spans) for t, (_, spans) in zip(given, found)]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    out = docs.mapInArrow(clean, docs.schema)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
