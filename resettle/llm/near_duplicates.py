@@ -163,7 +163,8 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     Within a band, texts are compared with a few pivots first, and a class joins the first one that it
     is linked to. Pairs within a class need no check, so in a group of copies little is left for the
     next, larger set of pivots. Once few pairs across classes remain, all of them are checked: no link
-    between classes is lost. The components of all links are the result.
+    between classes is lost. A class is named after one of its texts, so the components of all links
+    between classes are those of the texts.
     """
     banded = texts.select("text_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
@@ -191,13 +192,14 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
             first = F.min(F.struct(order.alias("order"), "text_id", "class")).alias("first")
             ones = now.groupBy("band", F.pmod(order, F.lit(pivots))).agg(first).select("band", F.col("first.text_id").alias("a"), F.col("first.class").alias("class_a"))
             pairs = ones.join(now.toDF("band", "b", "class_b"), "band").where("class_a <> class_b")
-        new = saved(linked(pairs.select("a", "b", "class_a", "class_b").distinct(), texts, sets))
-        links = new.select("a", "b") if links is None else links.union(new.select("a", "b"))
+        found = linked(pairs.select("a", "b", "class_a", "class_b").distinct(), texts, sets)
+        new = saved(found.select(F.greatest("class_a", "class_b").alias("a"), F.least("class_a", "class_b").alias("b")).distinct())
+        links = new if links is None else links.union(new)
         if last:
             return components(links)
         if pivots == 1:
             now = now.join(linkable(now, sets), "text_id")
-        joined = new.groupBy(F.greatest("class_a", "class_b").alias("class")).agg(F.min(F.least("class_a", "class_b")).alias("into"))
+        joined = new.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("into"))
         now = saved(now.join(joined, "class", "left").select("band", "text_id", F.coalesce("into", "class").alias("class")))
         pivots *= MORE_PIVOTS
 
