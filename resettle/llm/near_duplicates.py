@@ -198,8 +198,11 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
         if last:
             return components(links)
         if pivots == 1:
+            # The first pivots link most copies; merged in full, they leave few pairs to check.
             now = now.join(linkable(now, sets), "text_id")
-        joined = new.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("into"))
+            joined = components(new).toDF("class", "into")
+        else:
+            joined = new.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("into"))
         now = saved(now.join(joined, "class", "left").select("band", "text_id", F.coalesce("into", "class").alias("class")))
         pivots *= MORE_PIVOTS
 
