@@ -40,6 +40,20 @@ def test_required_columns_reports_missing_and_unreadable_tables(spark):
     assert got["invoices"]["row_count"] == 0 and len(got["invoices"]["missing_columns"]) == 22
 
 
+def test_corrupt_table_is_a_failed_row(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(root, "busbars.parquet"), "wb") as file:
+        file.write(b"not a table, deliberately corrupted for this test")
+    row = required_columns_check(spark, root, ["busbars"]).first()
+    assert (row["row_count"], row["missing_columns"], row["passed"]) == (0, ["busbar_id", "busbar_name"], False)
+
+
+def test_text_in_a_number_column_is_not_a_number(spark):
+    df = spark.createDataFrame([("10",), ("abc",), (None,)], "quantity string")
+    row = numeric_checks(Tables(spark, "unused").with_table("invoices", df), [NumericCheck("invoices", "quantity", False, 0)]).first()
+    assert (row["null_failures"], row["nan_failures"], row["range_failures"]) == (1, 1, 0)
+
+
 def test_loader_fails_on_missing_columns(spark):
     root = tempfile.mkdtemp(prefix="run-")
     spark.createDataFrame([(1,)], "group_id long").write.parquet(os.path.join(root, "dist_groups.parquet"))
