@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from resettle.params import RatePeriod
 
 
-def month_start(c: Column) -> Column:
-    return F.trunc(c, "month")
-
-
 def month_sequence(window_from: dt.date, window_to: dt.date) -> Column:
     """Array of the first days of every month from ``window_from`` to ``window_to``, ends included."""
     return F.sequence(

@@ -53,16 +53,6 @@ def write_section(
     return counts
 
 
-def write_sections(sections: dict[str, DataFrame], grid: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Write each section under ``path/<section>/`` partitioned by pair; return the manifest.
-
-    ``grid`` lists every pair (the units of output); the manifest holds one row per pair and
-    section with ``rows`` = the section's rows for that pair, and is written to ``path/_manifest``.
-    """
-    counts = {name: write_section(df, f"{path}/{name}", rows_per_task) for name, df in sections.items()}
-    return write_manifest(counts, grid, path)
-
-
 def write_manifest(counts: dict[str, DataFrame], grid: DataFrame, path: str) -> DataFrame:
     """Manifest of every pair of ``grid`` and every section, from per-pair section row counts."""
     parts = [c.withColumn("section", F.lit(name)) for name, c in counts.items()]
