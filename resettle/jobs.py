@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from resettle.operators import dims
 from resettle.params import Scope, Terms
-from resettle.plans import billing, diagnostics, extracts, loading, quality, run, settlement
+from resettle.plans import billing, diagnostics, extracts, loading, metered, quality, run, settlement
 from resettle.sinks import store
-from resettle.sources import owner_scan
+from resettle.sources import metering, owner_scan
 from resettle.sources.tables import Tables
 
 
@@ -221,3 +221,75 @@ def group_workbook_export(spark: SparkSession, root: str) -> DataFrame:
     exports.settlement_workbooks(_tables(spark, root)).write.parquet(target)
     stored = spark.read.parquet(target)
     return stored.select("file_name", "kind", "sheets", "rows", F.length("content").alias("bytes"))
+
+
+def _prices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The owner's prices in force and revised prices."""
+    stored = metering.load_stored(spark, root, "busbar_prices")
+    return metering.busbar_prices(stored, Scope().owner, "in_force"), metering.busbar_prices(stored, Scope().owner, "revised")
+
+
+def _meters(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The owner's energy and power readings."""
+    stored = metering.load_stored(spark, root, "metering")
+    return metering.meter_energy(stored, Scope().owner), metering.meter_power(stored, Scope().owner)
+
+
+def _text_maps(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Groups by contract name and accrual months by memo."""
+    stored = metering.load_stored(spark, root, "text_mappings")
+    return metering.name_groups(stored), metering.memo_months(stored)
+
+
+def dual_price_join(spark: SparkSession, root: str) -> DataFrame:
+    rows = metered.scoped_meters(_tables(spark, root), _meters(spark, root)[0], Scope())
+    return metered.dual_price_join(rows, *_prices(spark, root), "company", "meter_block")
+
+
+def metered_energy_priced(spark: SparkSession, root: str) -> DataFrame:
+    return metered.metered_energy_priced(_tables(spark, root), _meters(spark, root)[0], *_prices(spark, root))
+
+
+def metered_power_priced(spark: SparkSession, root: str) -> DataFrame:
+    return metered.metered_power_priced(_tables(spark, root), _meters(spark, root)[1], *_prices(spark, root))
+
+
+def metered_low_voltage(spark: SparkSession, root: str) -> DataFrame:
+    return metered.metered_low_voltage(_tables(spark, root), _meters(spark, root)[0])
+
+
+def resettlement_metered(spark: SparkSession, root: str) -> DataFrame:
+    return metered.resettlement_metered(_tables(spark, root), *_meters(spark, root), *_prices(spark, root))
+
+
+def contract_price_join(spark: SparkSession, root: str) -> DataFrame:
+    """First-format lines of the owner's pairs with the price in force."""
+    t = _tables(spark, root)
+    aliases = t["supply_contracts"].select(*dims.CONTRACT_KEY, "gen_grid_alias").distinct()
+    lines = extracts.efact_v1_extract(t, Scope()).join(dims.broadcast_if(aliases, t.small("supply_contracts")), dims.CONTRACT_KEY, "left")
+    return metered.contract_price_join(lines, _prices(spark, root)[0])
+
+
+def estimated_billing(spark: SparkSession, root: str) -> DataFrame:
+    return metered.estimated_billing(_tables(spark, root), _prices(spark, root)[0])
+
+
+def resolve_accrual(spark: SparkSession, root: str) -> DataFrame:
+    return billing.resolve_accrual(_tables(spark, root)["invoices"], *_text_maps(spark, root))
+
+
+def issued_billing_legacy(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return billing.issued_billing_legacy(t, t["invoices"], *_text_maps(spark, root))
+
+
+def actual_billing_legacy(spark: SparkSession, root: str) -> DataFrame:
+    return billing.actual_billing_legacy(_tables(spark, root), metering.ledger_entries(metering.load_stored(spark, root, "ledger")))
+
+
+def legacy_resettlement_run(spark: SparkSession, root: str) -> DataFrame:
+    """The older run's totals per pair, stored under the session's checkpoint folder and read back."""
+    totals = metered.legacy_resettlement(
+        _tables(spark, root), issued_billing_legacy(spark, root), *_meters(spark, root), *_prices(spark, root)
+    )
+    return store.replace_by_key(spark, f"{store.work_dir(spark)}/legacy_totals", totals, dims.PAIR)

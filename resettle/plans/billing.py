@@ -176,7 +176,7 @@ def resolve_accrual(legacy_invoices: DataFrame, name_groups: DataFrame, memo_mon
 
     ``name_groups`` maps ``contract_name`` to ``group_id``; ``memo_months`` maps the memo text
     to ``accrual_month``. Both are left joins, so an unmapped line keeps a null group or month
-    (and later drops as unassigned). The memo map grows with the data, so its join is left to
+    (and later drops as unassigned); a line whose name two groups claim counts for both. The memo map grows with the data, so its join is left to
     Spark's strategy (sort-merge on the memo, or broadcast when AQE measures it small).
     """
     groups = name_groups.select("contract_name", "group_id").distinct()

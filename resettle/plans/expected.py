@@ -16,7 +16,7 @@ _SHARED = "settlement_inputs"
 _STANDALONE = {
     "unresolved_statement_tags", "contract_fact_matches", "missing_factor_months", "coded_decode_gaps",
     "invoice_reload_duplicates", "numeric_checks", "blank_text_checks", "owner_table_scan", "efact_line_totals",
-    "required_columns_check",
+    "required_columns_check", "resolve_accrual",
 }
 
 

@@ -111,14 +111,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 _SCHEMA_CHECKS: dict[tuple[str, str], bool] = {}
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one input table with its declared schema; fail if a declared column is missing.
 
     The stored schema is checked once per application and path. When every declared column is
     stored with its declared type, the table is read with the declared schema directly (no
     footer inference, no cast projection); otherwise the declared columns are cast.
     """
-    schema = SCHEMAS[name]
+    schema = schema or SCHEMAS[name]
     path = table_path(root, name)
     key = (spark.sparkContext.applicationId, path)
     same_types = _SCHEMA_CHECKS.get(key)
