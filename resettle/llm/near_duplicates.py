@@ -157,6 +157,15 @@ def all_pairs(rows: DataFrame) -> DataFrame:
     return pairs.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b"), "class_a", "class_b")
 
 
+def one_copy(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each of ``texts`` with its ``text_id`` once: from its document with the least id, or from one without an id."""
+    rows = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    known = rows.join(texts.select("text_id", "digest", "doc_id"), ["doc_id", "digest"]).select("text_id", "text").dropDuplicates(["text_id"])
+    # Copies without an id are merged before the join, so a large group of them never meets in one task.
+    unknown = rows.where("doc_id IS NULL").select("digest", "text").dropDuplicates(["digest"])
+    return known.union(unknown.join(texts.where("doc_id IS NULL").select("text_id", "digest"), "digest").select("text_id", "text"))
+
+
 def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of similar texts as ``(node, component)``; texts without a similar one don't appear.
 
@@ -171,8 +180,7 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     members = saved(banded.join(shared, "band"))
     near = members.select("text_id").distinct()
     texts = saved(texts.join(near, "text_id").select("text_id", "digest", "bands", "registers", "doc_id"))
-    rows = docs.select("doc_id", "text").join(texts.select("text_id", "digest", "doc_id"), "doc_id")
-    sets = saved(shingle_sets(rows.where(F.md5(F.coalesce("text", F.lit(""))) == F.col("digest")).dropDuplicates(["text_id"])))
+    sets = saved(shingle_sets(one_copy(docs, texts)))
     few = PAIRS_PER_TEXT * near.count()
     now = members.withColumn("class", F.col("text_id"))
     links = None
@@ -208,10 +216,12 @@ def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Every document with the class of its text: ``doc_id``, ``digest`` of the text and ``class_id``.
+    """Every document with the class of its text: ``doc_id``, ``digest`` of the text, ``class_id`` and ``text_class``.
 
-    Similar texts, and those linked through others, share the smallest id of their documents. A
-    document without copies is its own class. Null and empty texts are equal texts; texts of one to
+    Similar texts, and those linked through others, share the smallest id of their documents as
+    ``class_id``. It is null where none of them has an id, and different texts stored under one id share
+    it; ``text_class`` tells classes apart in these cases too. A document without copies is its own
+    class. Null and empty texts are equal texts; texts of one to
     four words are similar only if their words are the same. Repeated rows stay; an empty table
     gives no rows.
     """
@@ -220,20 +230,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # Texts with one least document id are told apart by their digest.
     texts = saved(texts.withColumn("text_id", F.xxhash64("digest")))
     classes = text_classes(docs, texts)
-    ids = texts.select("digest", "text_id", "doc_id")
+    ids = texts.select("digest", "text_id", "doc_id", F.col("text_id").alias("text_class"))
     if classes is not None:
         ids = ids.join(classes, ids["text_id"] == classes["node"], "left")
         least = ids.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
-        ids = ids.join(least, "component", "left").withColumn("doc_id", F.coalesce("least", "doc_id"))
-    return rows.select("doc_id", "digest").join(ids.select("digest", F.col("doc_id").alias("class_id")), "digest").select("doc_id", "digest", "class_id")
+        ids = ids.join(least, "component", "left").withColumns({"doc_id": F.coalesce("least", "doc_id"), "text_class": F.coalesce("component", "text_class")})
+    found = ids.select("digest", F.col("doc_id").alias("class_id"), "text_class")
+    return rows.select("doc_id", "digest").join(found, "digest").select("doc_id", "digest", "class_id", "text_class")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each class, the one with the smallest id, with its own columns."""
+    """One document of each class, the one with the smallest id, with its own columns.
+
+    A document without an id is kept only where no document of its class has one.
+    """
     classes = near_duplicate_classes(docs)
-    first = F.min(F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), "digest")).alias("first")
-    kept = saved(classes.groupBy("class_id").agg(first, F.count(F.lit(1)).alias("n")).select(F.col("first.id").alias("_id"), F.col("first.digest").alias("_digest")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "digest")).alias("first")
+    kept = saved(classes.groupBy("text_class").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest")))
     digest = F.md5(F.coalesce("text", F.lit("")))
-    rows = docs.join(kept, (F.coalesce("doc_id", F.lit(-(2**63))) == F.col("_id")) & (digest == F.col("_digest")), "left_semi")
+    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & (digest == F.col("_digest")), "left_semi")
     repeated = classes.groupBy("doc_id", "digest").count().where("count > 1").limit(1).count()
     return rows.dropDuplicates(["doc_id", "text"]) if repeated else rows

@@ -37,7 +37,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
-    return near_duplicates.near_duplicate_classes(_table(spark, root, "documents")).drop("digest")
+    return near_duplicates.near_duplicate_classes(_table(spark, root, "documents")).select("doc_id", "class_id")
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -150,6 +150,17 @@ def test_near_duplicates_equal_brute_force(spark, sf001):
     assert clear and found == {i: root(i) for i in texts}
 
 
+def test_one_of_each_keeps_different_texts_without_or_with_shared_ids(spark):
+    near = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, "first text of its own"), (None, "second text of its own"), (None, "second text of its own"), (4, "one text here"), (4, "quite another there")]
+    rows += [(None, near), (None, near + " more"), (9, "kept with its id"), (None, "kept with its id")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = [r.text for r in kept]
+    assert sum(t.startswith(near) for t in texts) == 1
+    assert sorted(t for t in texts if not t.startswith(near)) == sorted({t for _, t in rows if not t.startswith(near)})
+    assert [r.doc_id for r in kept if r.text == "kept with its id"] == [9]
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
