@@ -1,6 +1,7 @@
 """Licence notices in texts, found by the Dice coefficient of their word pairs with known notices.
 
-A passage is compared with a notice only if their numbers of word pairs allow the threshold at all.
+Notices stand alone on a line or in a paragraph, or within a longer passage. For the latter, every word
+like "licensed" is laid on the same word of each notice, and as many words as the notice has are compared.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
@@ -33,45 +39,66 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
 
+#: Words of which every notice has one.
+ANCHORS = ("licensed", "license", "permission", "permitted")
+
+
+def anchor(text: str) -> tuple[str, int, int]:
+    """The first anchor of a notice, the number of words before it and the number of all words."""
+    words = re.findall(r"[a-z0-9]+", text.lower())
+    place = next(i for i, w in enumerate(words) if w in ANCHORS)
+    return words[place], place, len(words)
+
 
 def word_pairs(text: str) -> list[str]:
     words = re.findall(r"[a-z0-9]+", text.lower())
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def pairs_of(words: Column) -> Column:
-    """Distinct neighbouring word pairs of a word array."""
+def pairs_in_order(words: Column) -> Column:
+    """Neighbouring word pairs of a word array."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.transform(firsts, lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1))))
+    return F.transform(firsts, lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1)))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row for each licence that a document names: the first passage that does, and the best likeness.
 
     Passages are the lines of a text, and its paragraphs of several lines for notices that are
-    wrapped. Only the likeliest notice of a passage counts. Null and empty texts have none; rows
-    repeated under one id count once; an empty table gives no rows.
+    wrapped. Each is compared whole and around each of its anchors, where only the likeliest notice
+    counts. Null and empty texts have none; rows repeated under one id count once; an empty table
+    gives no rows.
     """
-    known = [(name, word_pairs(notice)) for name, notice in NOTICES]
-    least = min(len(p) for _, p in known) * MIN_DICE / (2 - MIN_DICE)
-    most = max(len(p) for _, p in known) * (2 - MIN_DICE) / MIN_DICE
-    templates = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs")) for name, pairs in known])
+    templates = F.array(*[
+        F.struct(
+            F.lit(name).alias("license"), F.array(*map(F.lit, word_pairs(notice))).alias("pairs"),
+            *[F.lit(v).alias(k) for k, v in zip(("anchor", "before", "length"), anchor(notice))],
+        )
+        for name, notice in NOTICES
+    ])
     text = F.coalesce(F.col("text"), F.lit(""))
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: p.contains("\n"))
     passages = docs.select(F.col("doc_id"), F.posexplode(F.concat(F.split(text, "\n"), paragraphs)).alias("passage", "_passage"))
-    # Any pair has at least three characters and any notice words of eleven at most on average.
-    passages = passages.where(F.char_length("_passage").between(int(least) * 3, int(most + 1) * 24))
-    words = F.array_remove(F.split(F.lower("_passage"), "[^a-z0-9]+"), "")
-    passages = passages.withColumn("_words", words).where(F.size("_words").between(int(least) + 1, int(most) + 8))
-    passages = passages.where(F.exists("_words", lambda w: w.isin("licensed", "license", "permission", "permitted")))
-    passages = passages.withColumn("_pairs", pairs_of(F.col("_words"))).withColumn("_size", F.size("_pairs"))
+    passages = passages.where(F.lower("_passage").rlike("|".join(ANCHORS)))
+    passages = passages.withColumn("_words", F.array_remove(F.split(F.lower("_passage"), "[^a-z0-9]+"), ""))
+    passages = passages.withColumn("_pairs", pairs_in_order(F.col("_words")))
+    anchors = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(*ANCHORS), i)), lambda i: i.isNotNull())
+    # Place -1 stands for the whole passage.
+    places = passages.where(F.size(anchors) > 0).withColumn("_at", F.explode(F.concat(F.array(F.lit(-1)), anchors)))
+    places = places.withColumn("_anchor", F.when(F.col("_at") >= 0, F.get("_words", F.col("_at"))))
+    places = places.withColumn("_whole", F.when(F.col("_at") < 0, F.array_distinct("_pairs"))).drop("_passage", "_words")
+
+    def dice(pairs: Column, template: Column) -> Column:
+        return 2.0 * F.size(F.array_intersect(pairs, template["pairs"])) / (F.size(pairs) + F.size(template["pairs"]))
 
     def alike(template: Column) -> Column:
-        both = F.col("_size") + F.size(template["pairs"])
-        possible = 2.0 * F.least(F.col("_size"), F.size(template["pairs"])) >= MIN_DICE * both
-        dice = F.when(possible, 2.0 * F.size(F.array_intersect("_pairs", template["pairs"])) / both).otherwise(0.0)
-        return F.struct(dice.alias("dice"), template["license"].alias("license"))
+        start = F.col("_at") - template["before"]
+        end = start + template["length"] - 1
+        around = F.array_distinct(F.slice("_pairs", F.greatest(start, F.lit(0)) + 1, F.greatest(end - F.greatest(start, F.lit(0)), F.lit(0))))
+        possible = 2.0 * F.least(F.size("_whole"), F.size(template["pairs"])) >= MIN_DICE * (F.size("_whole") + F.size(template["pairs"]))
+        likeness = F.when((F.col("_at") < 0) & possible, dice(F.col("_whole"), template)).when(F.col("_anchor") == template["anchor"], dice(around, template))
+        return F.struct(F.coalesce(likeness, F.lit(0.0)).alias("dice"), template["license"].alias("license"))
 
-    best = passages.withColumn("_best", F.array_max(F.transform(templates, alike)))
+    best = places.withColumn("_best", F.array_max(F.transform(templates, alike)))
     found = best.where(F.col("_best.dice") >= MIN_DICE).select("doc_id", "passage", "_best.license", "_best.dice")
     return found.groupBy("doc_id", "license").agg(F.min("passage").alias("passage"), F.max("dice").alias("dice"))

@@ -116,6 +116,18 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()] == [(1, "MIT")]
 
 
+def test_license_notices_within_longer_passages(spark):
+    permission = next(n for name, n in license_scan.NOTICES if name == "MIT" and "sublicense" in n)
+    texts = [
+        "Copyright (c) 2020 Nobody\n\n" + permission + "\n\nThe above copyright notice shall be included.",
+        "Copyright 2020 the authors. Licensed under CC BY 4.0. See the site for details.",
+        "Some words first, and this work is licensed under the GNU General Public License, version 3, as all others here are.",
+        "Nobody is licensed to drive here, and permission to park is not permitted under the rules.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()) == [(0, "MIT"), (1, "CC-BY-4.0"), (2, "GPL-3.0")]
+
+
 def test_shards_move_rows_only_into_a_new_shard(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text")).union(spark.createDataFrame([(5, "x")] * 200, "doc_id long, text string"))
     rows = sharding.shard_documents(docs, 24).toPandas()
