@@ -1,31 +1,49 @@
 """Benchmark questions inside documents, also with other numbers, names and units.
 
-Texts become templates: numbers, units after numbers and names within sentences turn into typed
-placeholders. Windows of five template words are joined by hash. Where the windows of a question line
-up in a document, each of the question's fillers must stand for one filler of the document and back.
+Texts become templates: numbers, units after numbers and capitalised words turn into typed placeholders,
+a name of several words within a sentence into one. Windows of five template words are joined by hash.
+Where the windows of a question line up in a document, up to a few words more or fewer in between, each of
+the question's fillers must stand for one filler of the document and back. Words that start a sentence are
+exempt, as they need not be names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 WINDOW = 5
 #: Share of a question's windows that a document must have in line.
 MIN_SHARE = 0.8
+#: Words by which parts of a question may be moved against each other in a document.
+REACH = 5
 #: Question windows that are broadcast at most; above it the windows meet by a shuffled join.
 BROADCAST_WINDOWS = 2_000_000
 
 UNITS = "kg|g|mg|lb|km|m|cm|mm|mi|ft|l|ml|s|h|min|hours?|minutes?|seconds?|days?|weeks?|months?|years?|meters?|metres?|miles?|feet|inches|dollars?|euros?|cents?|percent|degrees?"
 
 
+NAME = r"\p{Lu}\p{Ll}+(?![\p{L}\p{N}_])"
+#: What stands before a name that doesn't start a sentence.
+WITHIN = r"[\p{Ll},;]\s"
+
+
 def templated(texts: DataFrame) -> DataFrame:
-    """Add ``_template`` and ``_words``: arrays of equal length with typed and with given words."""
+    """Add ``_template``, ``_plain`` and ``_words``: arrays of equal length with typed and with given words.
+
+    ``_plain`` keeps the first words of sentences as they are.
+    """
     words = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"(?<=\p{N})[.,](?=\p{N})", "")
-    typed = F.regexp_replace(words, r"(?<=[\p{Ll},;]\s)\p{Lu}\p{Ll}+(?![\p{L}\p{N}_])", "_name")
-    typed = F.regexp_replace(typed, r"(?<![\p{L}\p{N}_])\p{N}+(?![\p{L}\p{N}_])", "_number")
-    typed = F.regexp_replace(typed, rf"(?<=_number\s)(?:{UNITS})(?![\p{{L}}\p{{N}}_])", "_unit")
-    split = lambda c: F.array_remove(F.split(c, r"[^\p{L}\p{N}_]+"), "")
-    return texts.withColumns({"_template": split(F.lower(typed)), "_words": split(F.lower(words))})
+    words = F.regexp_replace(words, rf"\s(?={NAME})(?<={WITHIN}\p{{Lu}}\p{{Ll}}{{1,30}}\s)", "_")
+
+    def typed(name: str) -> Column:
+        out = F.regexp_replace(words, name, "_name")
+        out = F.regexp_replace(out, r"(?<![\p{L}\p{N}_])\p{N}+(?![\p{L}\p{N}_])", "_number")
+        out = F.regexp_replace(out, rf"(?<=_number\s)(?:{UNITS})(?![\p{{L}}\p{{N}}_])", "_unit")
+        return F.array_remove(F.split(F.lower(out), r"[^\p{L}\p{N}_]+"), "")
+
+    run = r"\p{Lu}\p{Ll}+(?:_\p{Lu}\p{Ll}+)*(?![\p{L}\p{N}_])"
+    given = F.array_remove(F.split(F.lower(words), r"[^\p{L}\p{N}_]+"), "")
+    return texts.withColumns({"_template": typed(rf"(?<![\p{{L}}\p{{N}}_]){run}"), "_plain": typed(rf"(?<={WITHIN}){run}"), "_words": given})
 
 
 def windows(texts: DataFrame, at: str) -> DataFrame:
@@ -37,16 +55,17 @@ def windows(texts: DataFrame, at: str) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of every question, once as given and once with a name as first word.
+    """Windows of every question, with the first words of its sentences typed as names and as given.
 
-    Within a document the first word of a question may follow other words, where it looks like a name.
+    Within a document a sentence may follow other words without a capital letter.
     """
     items = templated(benchmark.select(F.col("item_id"), "text").dropDuplicates(["item_id", "text"])).drop("text")
     items = items.withColumn("_count", F.size("_template") - WINDOW + 1).where("_count > 0")
-    named = items.withColumn("_template", F.concat(F.array(F.lit("_name")), F.slice("_template", 2, F.size("_template"))))
-    rows = windows(items, "_item_at").unionByName(windows(named, "_item_at").where("_item_at = 0"))
-    fillers = F.slice("_words", F.col("_item_at") + 1, WINDOW)
-    return rows.select("item_id", "_count", "_item_at", "_window", fillers.alias("_item_words"), F.slice("_template", F.col("_item_at") + 1, WINDOW).alias("_types"))
+    part = lambda c: F.slice(c, F.col("_item_at") + 1, WINDOW)
+    rows = windows(items, "_item_at").withColumns({"_types": part("_template"), "_strict": part("_plain")})
+    given = windows(items.withColumn("_template", F.col("_plain")), "_item_at").withColumns({"_types": part("_plain"), "_strict": part("_plain")})
+    rows = rows.unionByName(given.join(rows.select("item_id", "_item_at", "_window"), ["item_id", "_item_at", "_window"], "left_anti"))
+    return rows.select("item_id", "_count", "_item_at", "_window", part("_words").alias("_item_words"), "_types", "_strict")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -60,18 +79,34 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     found = windows(templated(docs.select("doc_id", "text")).drop("text"), "_at").join(items, "_window")
-    slots = F.filter(
-        F.arrays_zip(F.col("_types").alias("type"), F.col("_item_words").alias("item"), F.slice("_words", F.col("_at") + 1, WINDOW).alias("doc")),
-        lambda s: s["type"].isin("_name", "_number", "_unit"),
+    zipped = F.arrays_zip(
+        F.col("_types").alias("type"), F.col("_strict").alias("strict"), F.col("_item_words").alias("item"), F.slice("_words", F.col("_at") + 1, WINDOW).alias("doc")
+    )
+    slots = F.transform(
+        F.filter(zipped, lambda s: s["type"].isin("_name", "_number", "_unit")),
+        lambda s: F.struct((s["type"] == s["strict"]).alias("strict"), s["item"].alias("item"), s["doc"].alias("doc")),
     )
     found = found.select("doc_id", "item_id", "_count", "_item_at", (F.col("_at") - F.col("_item_at")).alias("_shift"), slots.alias("_slots"))
     in_line = found.groupBy("doc_id", "item_id", "_count", "_shift").agg(
-        F.count_distinct("_item_at").alias("_found"), F.array_distinct(F.flatten(F.collect_set("_slots"))).alias("_slots")
+        F.collect_set("_item_at").alias("_places"), F.array_distinct(F.flatten(F.collect_set("_slots"))).alias("_slots")
+    )
+    lines = in_line.groupBy("doc_id", "item_id", "_count").agg(F.collect_list(F.struct("_shift", "_places", "_slots")).alias("_lines"))
+    lines = lines.where(F.size(F.array_distinct(F.flatten("_lines._places"))) >= MIN_SHARE * F.col("_count"))
+    # Each line of windows alone, and with those that are a few words further on.
+    lines = lines.withColumn("_line", F.explode("_lines")).withColumn("_reach", F.explode(F.array(F.lit(0), F.lit(REACH))))
+    near = F.filter("_lines", lambda x: (x["_shift"] - F.col("_line._shift")).between(0, F.col("_reach")))
+    joined = lines.select("doc_id", "item_id", "_count", near.alias("_near"))
+    joined = joined.select(
+        "doc_id", "item_id", "_count", F.size(F.array_distinct(F.flatten("_near._places"))).alias("_found"), F.array_distinct(F.flatten("_near._slots")).alias("_slots")
     )
-    one_to_one = (F.size(F.array_distinct("_slots.item")) == F.size("_slots")) & (F.size(F.array_distinct("_slots.doc")) == F.size("_slots"))
-    leaks = in_line.where((F.col("_found") >= MIN_SHARE * F.col("_count")) & one_to_one)
+    # A name of several words is known by its first.
+    first = lambda word: F.substring_index(word, "_", 1)
+    strict = F.filter("_slots", lambda s: s["strict"])
+    pairs = F.array_distinct(F.transform(strict, lambda s: F.struct(first(s["item"]).alias("item"), first(s["doc"]).alias("doc"))))
+    joined = joined.where(F.col("_found") >= MIN_SHARE * F.col("_count")).withColumn("_pairs", pairs)
+    one_to_one = (F.size(F.array_distinct("_pairs.item")) == F.size("_pairs")) & (F.size(F.array_distinct("_pairs.doc")) == F.size("_pairs"))
     changed = F.exists("_slots", lambda s: s["item"] != s["doc"])
-    return leaks.groupBy("doc_id", "item_id").agg(F.max(F.col("_found") / F.col("_count")).alias("share"), F.min(changed).alias("changed"))
+    return joined.where(one_to_one).groupBy("doc_id", "item_id").agg(F.max(F.col("_found") / F.col("_count")).alias("share"), F.min(changed).alias("changed"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

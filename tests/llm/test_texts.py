@@ -111,6 +111,21 @@ def test_reparameterised_question_is_a_leak_only_if_fillers_are_consistent(spark
     assert {(r.doc_id, r.changed) for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {(1, False), (2, True)}
 
 
+def test_changed_names_at_sentence_starts_and_added_words_are_leaks(spark):
+    short = "Anna has 3 apples. Ben gives Anna 4 more apples. How many apples does Anna have now?"
+    long = "On a warm day in spring Anna buys 12 red apples and 5 green pears at the market, then gives 4 of the apples to Ben, so how many pieces of fruit are left for Anna?"
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    texts = [
+        short.replace("Anna", "Clara").replace("Ben", "David"),
+        long.replace("Anna", "Clara Stone"),
+        long.replace("red apples", "very red apples"),
+        "so " + short[0].lower() + short[1:],
+        "On a warm day in spring nobody buys anything. Anna has 3 pears.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {(0, 1), (1, 2), (2, 2), (3, 1)}
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, "Text.\nReleased under the MIT License"), (2, "No licence is needed to read this.")], "doc_id long, text string")
     assert [(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()] == [(1, "MIT")]
