@@ -17,13 +17,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def small_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in slices whose texts stay under ``SLICE_BYTES``."""
+def small_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in slices whose texts stay under ``limit`` bytes."""
     for batch in batches:
         lengths = pc.binary_length(batch.column("text")).fill_null(0)
         start = size = 0
         for row, length in enumerate(lengths.to_pylist()):
-            if size + length > SLICE_BYTES and row > start:
+            if size + length > limit and row > start:
                 yield batch.slice(start, row - start)
                 start, size = row, 0
             size += length

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from resettle.llm import byte_bpe, decontamination, license_scan, near_duplicates, personal_data, quality_rules, secret_scan, sharding, token_counts, toxicity
+from resettle.llm import byte_bpe, collocations, decontamination, license_scan, line_dedup, near_duplicates, personal_data, quality_rules
+from resettle.llm import secret_scan, sharding, source_audit, token_counts, toxicity
 
 SHARDS = 24
 
@@ -58,3 +59,17 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return secret_scan.scan_secrets(_table(spark, root, "documents"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    return collocations.mine_phrases(_table(spark, root, "documents"))
+
+
+def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of all documents without the lines that many share."""
+    kept = line_dedup.drop_common_lines(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    return source_audit.audit_sources(_table(spark, root, "documents"))
