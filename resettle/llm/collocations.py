@@ -30,8 +30,6 @@ TOP_PHRASES = 2000
 WITHIN = 80
 #: Score of a phrase whose parts occur nowhere else.
 SCALE = 1_000_000
-#: Bytes of text that are counted together.
-SLICE_BYTES = 8_000_000
 #: Words of text for each part of the range of keys.
 WORDS_PER_PART = 4_000_000
 #: Counted phrases that wait to be merged.
@@ -53,15 +51,16 @@ def split_words(text: bytes) -> list[bytes]:
 def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slice of texts as numbers of its own words from 1 on, 0 between pieces, with these words and their counts."""
     first = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(small_slices(batches, SLICE_BYTES)):
+    for number, batch in enumerate(small_slices(batches)):
         langs = batch.column("lang").dictionary_encode()
         of_text = langs.indices.to_numpy()
         texts = np.array(batch.column("text").to_pylist(), dtype=object)
         numbers, words, counts, word_langs = [], [], [], []
         known = 1
         for i, lang in enumerate(langs.dictionary.to_pylist()):
-            split = split_words(SPACED_BREAK.join(texts[of_text == i]))
-            coded = pa.array([SPACED_BREAK[1:2], *split], pa.binary()).dictionary_encode()
+            # The first entry gives the break the number 0.
+            split = split_words(SPACED_BREAK[1:] + SPACED_BREAK.join(texts[of_text == i]))
+            coded = pa.array(split, pa.binary()).dictionary_encode()
             own = coded.indices.to_numpy()[1:].astype(np.int32)
             numbers.append(np.append(np.where(own > 0, own + np.int32(known - 1), 0), 0).astype(np.int32))
             words.append(coded.dictionary[1:])
