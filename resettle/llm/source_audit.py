@@ -27,7 +27,7 @@ SMOOTHING = 5
 #: Shares are whole numbers of this part.
 UNIT = 1_000_000_000
 #: Words of a language that one task compares between all its sources.
-TERMS_PER_TASK = 50_000
+TERMS_PER_TASK = 10_000
 #: Cells of the table of words by sources held at a time.
 CELLS = 2_000_000
 
