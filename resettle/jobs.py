@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from resettle.operators import dims
 from resettle.params import Scope, Terms
-from resettle.plans import billing, diagnostics, extracts, loading, metered, quality, run, settlement
+from resettle.plans import billing, diagnostics, extracts, loading, metered, quality, reconciliation, run, settlement
 from resettle.sinks import store
 from resettle.sources import metering, owner_scan
 from resettle.sources.tables import Tables
@@ -213,6 +213,10 @@ def pair_report_bundles(spark: SparkSession, root: str) -> DataFrame:
     return manifest
 
 
+def report_row_order(spark: SparkSession, root: str) -> DataFrame:
+    return run.report_row_order(_tables(spark, root), Scope(), f"{store.work_dir(spark)}/reports")
+
+
 def group_workbook_export(spark: SparkSession, root: str) -> DataFrame:
     """Build every pair and group workbook, store them as a table of files, return their index."""
     from resettle.plans import exports
@@ -293,3 +297,17 @@ def legacy_resettlement_run(spark: SparkSession, root: str) -> DataFrame:
         _tables(spark, root), issued_billing_legacy(spark, root), *_meters(spark, root), *_prices(spark, root)
     )
     return store.replace_by_key(spark, f"{store.work_dir(spark)}/legacy_totals", totals, dims.PAIR)
+
+
+def reissued_statement_overcount(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.reissued_statement_overcount(_tables(spark, root))
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.ledger_reconciliation(_tables(spark, root)["invoices"], metering.load_stored(spark, root, "ledger"))
+
+
+def invoice_gap_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the invoice table into a new folder under the session's checkpoint folder; list the lines that had gaps."""
+    mappings = metering.load_stored(spark, root, "text_mappings")
+    return reconciliation.invoice_gap_repair(reconciliation.repair_invoices(_tables(spark, root), mappings, store.work_dir(spark))[1])

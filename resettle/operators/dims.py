@@ -35,12 +35,13 @@ def active_groups(groups: DataFrame, excluded=EXCLUDED_GROUPS) -> DataFrame:
     return groups.where(~F.col("group_id").isin(list(excluded))).select("group_id", "group_name")
 
 
-def owner_contracts(contracts: DataFrame, owner: str, small: bool = True) -> DataFrame:
-    """Distinct supply contracts of one owner, chosen by the owner code only.
+def owner_contracts(contracts: DataFrame, owner: str | None, small: bool = True) -> DataFrame:
+    """Distinct supply contracts of one owner (of every owner for None), chosen by the owner code only.
 
     ``small`` says the contract table's size was checked (the usual case: contracts are few).
     """
-    return distinct_small(contracts.where(F.col("owner_code") == F.lit(owner)).select(*CONTRACT_KEY, *ALIASES), small)
+    mine = contracts if owner is None else contracts.where(F.col("owner_code") == F.lit(owner))
+    return distinct_small(mine.select(*CONTRACT_KEY, *ALIASES), small)
 
 
 def client_scope(contracts: DataFrame, owner: str, window_from: dt.date | str, window_to: dt.date | str) -> DataFrame:

@@ -58,10 +58,11 @@ def assign_contracts(
     block_mode: str = CONTAINS,
     keep: list[str] | None = None,
     small: bool = True,
+    owner_col: str | None = None,
 ) -> DataFrame:
     """Facts joined to every contract they count for, with the contract key columns added.
 
-    ``contracts`` holds the candidate contracts (already scoped to an owner). ``keep`` names
+    ``contracts`` holds the candidate contracts, of one owner unless ``owner_col`` names the facts' own owner. ``keep`` names
     extra contract columns to carry (for example ``gen_grid_alias``). The facts must not already
     have columns named like the contract key. ``small`` says the contracts' size was checked.
     """
@@ -71,34 +72,40 @@ def assign_contracts(
         raise ValueError(f"facts already have contract columns {clash}; rename them first")
     ct = contract_side(contracts, alias_col, keep)
     out_cols = facts.columns + CONTRACT_KEY + [c for c in keep if c not in CONTRACT_KEY]
-    if small:
-        # Normalise each fact's texts once, not once per contract inside the loop condition.
+    same_owner = F.lit(True) if owner_col is None else F.col(owner_col) == F.col("owner_code")
+    if small or facts.isStreaming:
+        # Normalise each fact's texts once, not once per contract inside the loop condition. A stream
+        # meets the contracts directly whatever their number: its distinct texts would be a second stream.
         normed = facts.withColumn("_f_name", norm(F.col(name_col))).withColumn("_f_block", norm(F.col(block_col)))
         cond = match_condition(F.col("_f_name"), F.col("_f_block"), block_mode)
-        return normed.join(F.broadcast(ct), cond, "inner").select(*out_cols)
+        return normed.join(broadcast_if(ct, small), cond & same_owner, "inner").select(*out_cols)
     # Many contracts: match the distinct texts first, then join the map back on equality.
-    texts = facts.select(F.col(name_col).alias("_f_name"), F.col(block_col).alias("_f_block")).distinct()
+    texts = {"_f_name": F.col(name_col), "_f_block": F.col(block_col)} | ({} if owner_col is None else {owner_col: F.col(owner_col)})
     cond = match_condition(norm(F.col("_f_name")), norm(F.col("_f_block")), block_mode)
-    text_map = texts.join(ct, cond, "inner").drop("_ct_gen", "_ct_alias", "_ct_block")
-    joined = facts.join(
-        text_map,
-        (facts[name_col].eqNullSafe(text_map["_f_name"])) & (facts[block_col].eqNullSafe(text_map["_f_block"])),
-        "inner",
-    )
+    text_map = facts.select(*[c.alias(n) for n, c in texts.items()]).distinct().join(ct, cond & same_owner, "inner")
+    text_map = text_map.drop("_ct_gen", "_ct_alias", "_ct_block")
+    same = facts[name_col].eqNullSafe(text_map["_f_name"]) & facts[block_col].eqNullSafe(text_map["_f_block"])
+    if owner_col is not None:
+        same &= facts[owner_col] == text_map[owner_col]
+    joined = facts.join(text_map, same, "inner")
     return joined.select(*[facts[c] for c in facts.columns], *[text_map[c] for c in out_cols[len(facts.columns):]])
 
 
-def tag_groups(tags: DataFrame, groups: DataFrame, owner: str, kind: str, small: bool = True) -> DataFrame:
-    """The owner's tags of one kind with their active group: (tag, group_id, group_name), distinct."""
-    t = distinct_small(
-        tags.where((F.col("owner_code") == F.lit(owner)) & (F.col("tag_kind") == F.lit(kind))).select("tag", "group_id"),
-        small,
-    )
-    return t.join(active_groups(groups), "group_id", "inner").select("tag", "group_id", "group_name")
+def tag_groups(tags: DataFrame, groups: DataFrame, owner: str | None, kind: str, small: bool = True) -> DataFrame:
+    """The owner's tags of one kind with their active group: (tag, group_id, group_name), distinct.
+
+    For every owner (None), ``tag_owner`` names the owner of each tag.
+    """
+    t = tags.where(F.col("tag_kind") == F.lit(kind))
+    mine = [] if owner is not None else [F.col("owner_code").alias("tag_owner")]
+    if owner is not None:
+        t = t.where(F.col("owner_code") == F.lit(owner))
+    t = distinct_small(t.select("tag", "group_id", *mine), small)
+    return t.join(active_groups(groups), "group_id", "inner").select("tag", "group_id", "group_name", *(["tag_owner"] if mine else []))
 
 
 def assign_groups_by_tag(
-    facts: DataFrame, tag: Column, tags: DataFrame, groups: DataFrame, owner: str, kind: str, small: bool = True
+    facts: DataFrame, tag: Column, tags: DataFrame, groups: DataFrame, owner: str | None, kind: str, small: bool = True
 ) -> DataFrame:
     """Facts with group_id and group_name found through the pipe-joined ``tag``; unmatched rows drop."""
     tg = broadcast_if(tag_groups(tags, groups, owner, kind, small).withColumnRenamed("tag", "_tag"), small)

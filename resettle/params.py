@@ -48,9 +48,12 @@ def window_check(window_from: dt.date | str, window_to: dt.date | str) -> tuple[
 
 @dataclass(frozen=True)
 class Scope:
-    """Owner of the contracts and the window of accrual months (first days, both ends included)."""
+    """Owner of the contracts and the window of accrual months (first days, both ends included).
 
-    owner: str = "NRT"
+    The regulator statements can also be read for every owner at once: ``owner`` is then None.
+    """
+
+    owner: str | None = "NRT"
     window_from: dt.date = dt.date(2021, 1, 1)
     window_to: dt.date = dt.date(2021, 6, 1)
 
@@ -60,6 +63,10 @@ class Scope:
         object.__setattr__(self, "window_to", end)
 
 
+# Every owner and month: for reports on the data as a whole.
+EVERYTHING = Scope(None, dt.date(1000, 1, 1), dt.date(9999, 12, 1))
+
+
 @dataclass(frozen=True)
 class RatePeriod:
     """An annual interest rate that applies on the half-open interval [valid_from, valid_to)."""

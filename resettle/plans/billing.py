@@ -68,6 +68,15 @@ def issued_billing(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     return _issued_rows(tables, scope).select(*ISSUED_COLUMNS).distinct()
 
 
+def issued_measures(tables: Tables, scope: Scope = Scope()) -> DataFrame:
+    """The quantities and amounts of ``issued_billing`` alone, each line once.
+
+    Sums need no names or memos, so the shuffle that removes copies moves the line number and four measures.
+    """
+    columns = [*PAIR, "line_num", "accrual_month", "concept_class", "energy", "energy_amount", "power", "power_amount"]
+    return _issued_rows(tables, scope).select(*columns).distinct()
+
+
 def _issued_rows(
     tables: Tables, scope: Scope, invoices: DataFrame | None = None, require_folio: bool = True, windowed: bool = True
 ) -> DataFrame:

@@ -16,7 +16,8 @@ _SHARED = "settlement_inputs"
 _STANDALONE = {
     "unresolved_statement_tags", "contract_fact_matches", "missing_factor_months", "coded_decode_gaps",
     "invoice_reload_duplicates", "numeric_checks", "blank_text_checks", "owner_table_scan", "efact_line_totals",
-    "required_columns_check", "resolve_accrual",
+    "required_columns_check", "resolve_accrual", "ledger_reconciliation", "invoice_gap_repair",
+    "reissued_statement_overcount",
 }
 
 
@@ -25,6 +26,11 @@ def _read(name: str) -> str:
         return fh.read()
 
 
+def shared_inputs() -> str:
+    """The common ``WITH`` list, for a statement that continues it."""
+    return _read(_SHARED)
+
+
 def available() -> list[str]:
     return sorted(
         f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql") and f[:-4] != _SHARED

@@ -19,11 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resettle.functions.money import adjust, num, unit_price, usd_mwh_to_clp_kwh, usd_to_clp
+from resettle.functions.money import SUM_TYPE, adjust, num, unit_price, usd_mwh_to_clp_kwh, usd_to_clp, zero_if_null
 from resettle.functions.text import norm, pipe_tag
-from resettle.operators.dims import CONTRACT_KEY, broadcast_if, owner_contracts
+from resettle.operators.dims import CONTRACT_KEY, PAIR, broadcast_if, owner_contracts
 from resettle.operators.matching import CONTAINS, assign_contracts, assign_groups_by_id, assign_groups_by_tag
-from resettle.params import Scope
+from resettle.params import EVERYTHING, Scope
 from resettle.sources.tables import Tables
 
 PAIR_OUT = [*CONTRACT_KEY, "group_id", "group_name"]
@@ -78,6 +78,33 @@ def efact_v1_extract(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     return _v1_rows(tables, scope).select(*V1_COLUMNS)
 
 
+# Fields in which two issues of one statement agree.
+STATEMENT_KEY = ["month", "dx", "dist_name", "gx", "supplier_name", "contract_code", "point", "contract"]
+
+
+def reissued_statement_overcount(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
+    """Definitive amount per pair and month with every format-1 statement counted once, and what re-issues add.
+
+    Headers that agree in ``STATEMENT_KEY`` as stored are issues of one statement. The latest of those with
+    rows for the pair is current, on equal times the one with the largest id. ``current_amount`` and
+    ``overcount`` together are what the extract sums to; a null total counts 0.
+    """
+    rows = _v1_rows(tables, scope, keep=("dist_name", "supplier_name", "created_at"))
+    amount = (zero_if_null("total_energy_adj") + zero_if_null("total_power_adj")).cast(SUM_TYPE)
+    issues = rows.groupBy(*PAIR, *STATEMENT_KEY, "created_at", "header_id").agg(F.sum(amount).alias("amount"))
+    # A null name or code is a value like any other here: groupBy puts nulls together.
+    statements = issues.groupBy(*PAIR, *STATEMENT_KEY).agg(
+        F.max_by("amount", F.struct("created_at", "header_id")).alias("current"),
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("issues"),
+    )
+    return statements.groupBy(*PAIR, "month").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.sum(F.col("issues") - 1).alias("superseded"),
+        F.sum("current").cast("double").alias("current_amount"),
+        F.sum(F.col("amount") - F.col("current")).cast("double").alias("overcount"),
+    )
+
+
 def scoped_pnp(tables: Tables, scope: Scope) -> DataFrame:
     """Definitive format-2 rows of the window with their group and contracts (not de-duplicated)."""
     p = tables["efact_pnp"].where(_in_window("efact_date", scope)).where(norm("pnp_type") == F.lit(DEFINITIVE))
@@ -203,15 +230,15 @@ def efact_unified(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     return f1.unionByName(f2.unionByName(f3).distinct())
 
 
-def _v1_rows(tables: Tables, scope: Scope, headers: DataFrame | None = None) -> DataFrame:
-    """Format-1 header-line rows with prices adjusted, plus the header's ``dx``.
+def _v1_rows(tables: Tables, scope: Scope, headers: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Format-1 header-line rows with prices adjusted, plus the header's ``dx`` and its columns in ``keep``.
 
     The window-filtered header scan meets the lines first: with that shape Spark can prune the
     large line scan by a runtime bloom filter built from the headers of the window before the
     shuffle. Group and contract assignment then run map-side on the joined rows.
     """
     h = (tables["efact_headers"] if headers is None else headers).where(_in_window("month", scope)).select(
-        "header_id", "month", *HEADER_TAG_PARTS, "point"
+        "header_id", "month", *HEADER_TAG_PARTS, "point", *[c for c in keep if c not in HEADER_TAG_PARTS]
     )
     lines = tables["efact_lines"].select(
         "header_id", "line_id", "busbar_name", "energy", "power", "price_energy", "price_power",
@@ -220,7 +247,10 @@ def _v1_rows(tables: Tables, scope: Scope, headers: DataFrame | None = None) ->
     j = h.join(lines, "header_id", "inner")
     j = assign_groups_by_tag(j, pipe_tag(*HEADER_TAG_PARTS), tables["group_tags"], tables["dist_groups"], scope.owner, "efact", _tags_small(tables))
     ct = owner_contracts(tables["supply_contracts"], scope.owner, tables.small("supply_contracts"))
-    j = assign_contracts(j, ct, "gx", "contract", "gen_regulator_alias", CONTAINS, small=tables.small("supply_contracts"))
+    j = assign_contracts(
+        j, ct, "gx", "contract", "gen_regulator_alias", CONTAINS, small=tables.small("supply_contracts"),
+        owner_col="tag_owner" if scope.owner is None else None,
+    )
     j = j.join(_factors(tables, "month"), "month", "left")
     fe, fp = F.col("factor_energy"), F.col("factor_power")
     return j.select(
@@ -236,6 +266,7 @@ def _v1_rows(tables: Tables, scope: Scope, headers: DataFrame | None = None) ->
         adjust(F.col("price_power"), fp).alias("price_power_adj"),
         num("total_power").alias("total_power"),
         adjust(F.col("total_power"), fp).alias("total_power_adj"),
+        *keep,
     )
 
 

@@ -27,7 +27,7 @@ from resettle.params import Scope, Terms, window_check
 from resettle.plans import settlement
 from resettle.plans.billing import ENERGY_CLASS, POWER_CLASS, issued_billing
 from resettle.plans.extracts import efact_low_voltage, efact_unified
-from resettle.sinks.reports import write_manifest, write_section
+from resettle.sinks.reports import numbered_rows, write_manifest, write_section
 from resettle.sinks.store import replace_by_key
 from resettle.sources.tables import Tables
 
@@ -60,9 +60,9 @@ SECTIONS = (
 
 # Order of the rows of each section within a pair's bundle (ascending, nulls first).
 SECTION_ORDER = {
-    "issued": ["accrual_month", "folio", "line_num"],
-    "issued_energy": ["accrual_month", "folio", "line_num"],
-    "issued_power": ["accrual_month", "folio", "line_num"],
+    "issued": ["period", "contract_name", "busbar", "folio", "line_num"],
+    "issued_energy": ["period", "contract_name", "busbar", "folio", "line_num"],
+    "issued_power": ["period", "contract_name", "busbar", "folio", "line_num"],
     "definitive": ["month", "contract_code", "point", "busbar_name", "format", "line_id"],
     "definitive_low_voltage": ["month", "contract_code", "point", "header_id"],
     "readme": [],
@@ -95,7 +95,7 @@ def write_reports(
     def section(name: str, df: DataFrame, bounded: bool = False) -> Callable[[], DataFrame]:
         def write() -> DataFrame:
             order = [c for c in SECTION_ORDER.get(name, ["month"]) if c in df.columns]
-            counts[name] = write_section(df, f"{pairs}/{name}", bounded=bounded, order_by=order)
+            counts[name] = write_section(df, f"{pairs}/{name}", order, bounded)
             return _read_back(spark, df, f"{pairs}/{name}")
 
         return write
@@ -142,6 +142,27 @@ def write_reports(
     return ex, manifest
 
 
+def report_row_order(tables: Tables, scope: Scope, path: str) -> DataFrame:
+    """Write the regulator and invoice sections of every pair under ``path``; list their rows by position.
+
+    The positions hold across all files of a pair, as their readers see them.
+    """
+    sections = {
+        "EFACT_CNE": (efact_unified(tables, scope), ["month", "contract_code", "point", "busbar_name"]),
+        "FACT_EMITIDA": (issued_billing(tables, scope), ["period", "contract_name", None, "busbar"]),
+    }
+    listed = []
+    for name, (rows, order) in sections.items():
+        write_section(rows, f"{path}/{name}", [c for c in order if c])
+        keys = [(F.col(c) if c else F.lit(None).cast("string")) for c in order]
+        numbered = numbered_rows(tables.spark, f"{path}/{name}", rows.schema)
+        listed.append(numbered.select(
+            *PAIR, F.lit(name).alias("section"), "position",
+            *[k.alias(f"sort_{c}") for k, c in zip(keys, ("date", "name", "point", "busbar"))],
+        ))
+    return listed[0].union(listed[1])
+
+
 def resettle(
     spark: SparkSession,
     root: str,

@@ -15,7 +15,7 @@ from resettle.functions.dates import due_date, interest_days, interest_rate, mon
 from resettle.functions.money import exact_sum, zero_if_null
 from resettle.operators.dims import CONTRACT_KEY, PAIR, owner_contracts, pair_grid, pair_months
 from resettle.params import Scope, Terms
-from resettle.plans.billing import ENERGY_CLASS, POWER_CLASS, issued_billing
+from resettle.plans.billing import ENERGY_CLASS, POWER_CLASS, issued_measures
 from resettle.plans.extracts import efact_low_voltage, efact_unified
 from resettle.sources.tables import Tables
 
@@ -42,8 +42,9 @@ class Extracts:
 
     @property
     def issued(self) -> DataFrame:
+        """Measures of the issued lines; a passed-in extract may have further columns."""
         if self._issued is None:
-            self._issued = issued_billing(self.tables, self.scope)
+            self._issued = issued_measures(self.tables, self.scope)
         return self._issued
 
     @property
@@ -61,6 +62,8 @@ class Extracts:
 
 def _ex(tables: Tables, scope: Scope, extracts: Extracts | None) -> Extracts:
     return extracts if extracts is not None else Extracts(tables, scope)
+
+
 ISSUED_SOURCE = "FACT_EMITIDA"
 ESTIMATED_SOURCE = "FACT_EST_EFACT"
 DEFINITIVE_SOURCE = "EFACT_CNE"
@@ -71,8 +74,9 @@ def _spine(tables: Tables, scope: Scope) -> DataFrame:
     return pair_months(tables["supply_contracts"], tables["dist_groups"], scope, tables.small("dist_groups"), tables.small("supply_contracts"))
 
 
-def _issued_monthly(ex: Extracts) -> DataFrame:
-    return ex.issued.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
+def issued_monthly(issued: DataFrame) -> DataFrame:
+    """Billed quantities, amounts and rows per pair and month of issued lines."""
+    return issued.groupBy(*PAIR, F.col("accrual_month").alias("month")).agg(
         exact_sum(zero_if_null("energy")).alias("billed_energy_kwh"),
         exact_sum(zero_if_null("energy_amount")).alias("billed_energy_amount"),
         exact_sum(zero_if_null("power")).alias("billed_power_kw"),
@@ -112,7 +116,7 @@ def _measures_wide(tables: Tables, scope: Scope, extracts: Extracts | None = Non
     ex = _ex(tables, scope, extracts)
     m = (
         _spine(tables, scope)
-        .join(_issued_monthly(ex), PAIR_MONTH, "left")
+        .join(issued_monthly(ex.issued), PAIR_MONTH, "left")
         .join(_definitive_monthly(ex), PAIR_MONTH, "left")
     )
     estimate_cols = []

@@ -2,55 +2,55 @@
 
 A bundle is a set of named sections; each section is one Parquet dataset partitioned by the
 pair columns, so every pair's rows for that section land in their own folder and all pairs are
-written by the same parallel job. Rows are counted per pair first (a small aggregate, at most
-one row per pair); a pair with more than ``ROWS_PER_TASK`` rows is split over several salted
-tasks, so one pair holding a large share of the rows does not serialise the write, while small
-pairs still get a single file. The same counts form a manifest of every pair and section, zero
-included, so empty pairs are reported rather than skipped.
+written by the same parallel job. The rows are computed once, into a copy that is removed afterwards.
+From there they are dealt to tasks by range of pair and report order: a pair holding a large share of
+the rows is split over several tasks and files, small pairs get a single file, and reading a pair's
+files in name order gives its report order. The written rows are counted into a manifest of every
+pair and section, zero included, so empty pairs are reported rather than skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from resettle.operators.dims import PAIR
+from resettle.sinks.store import staged
 
-# Rows of one pair and section that one write task takes before the pair is split.
-ROWS_PER_TASK = 2_000_000
 
+def write_section(df: DataFrame, path: str, order_by: list[str] | None = None, bounded: bool = False) -> DataFrame:
+    """Write ``df`` partitioned by pair, in ``order_by`` order (nulls first); return per-pair row counts.
 
-def _ordered(df: DataFrame, order_by: list[str] | None) -> DataFrame:
-    """Rows of each written file in ascending order of ``order_by`` (nulls first), as reports list them."""
-    if not order_by:
-        return df
-    return df.sortWithinPartitions(*PAIR, *[F.col(c).asc_nulls_first() for c in order_by])
+    ``bounded`` says each pair has few rows (one per month, say), so a pair's rows go to one task.
+    """
+    order = [*PAIR, *[F.col(c).asc_nulls_first() for c in order_by or []]]
+    if bounded:
+        _write(df.repartition(*PAIR).sortWithinPartitions(*order), path)
+    else:
+        with staged(df, path) as copy:
+            # The hash parts rows that are equal in the report order, so they need not share a task.
+            order.append(F.xxhash64(*df.columns))
+            _write(copy.repartitionByRange(*order).sortWithinPartitions(*order), path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").partitionBy(*PAIR).parquet(path)
 
 
-def write_section(
-    df: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK, bounded: bool = False, order_by: list[str] | None = None
-) -> DataFrame:
-    """Write ``df`` partitioned by pair, each file sorted by ``order_by``; return per-pair row counts.
+def numbered_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a written section with their ``position`` in the pair's report, from 1 on without gaps.
 
-    ``bounded`` says each pair has few rows (one per month, say), so the pair's rows go to one
-    task without counting first; the counts are then read from the written section.
+    The position comes from the files: their name order, and the place of the row in its file.
     """
-    if bounded:
-        _ordered(df.repartition(*[F.col(c) for c in PAIR]), order_by).write.mode("overwrite").partitionBy(*PAIR).parquet(path)
-        written = df.sparkSession.read.schema(df.schema).parquet(path)
-        return written.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows"))
-    counts = df.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
-    buckets = counts.select(*PAIR, F.greatest(F.ceil(F.col("rows") / F.lit(rows_per_task)), F.lit(1)).alias("_buckets"))
-    salted = df.join(F.broadcast(buckets), PAIR, "inner").withColumn(
-        "_salt", F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))
-    )
-    (
-        _ordered(salted.repartition(*[F.col(c) for c in PAIR], F.col("_salt")).select(*df.columns), order_by)
-        .write.mode("overwrite")
-        .partitionBy(*PAIR)
-        .parquet(path)
-    )
-    return counts
+    rows = spark.read.schema(schema).parquet(path).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.groupBy(*PAIR, "_file").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*PAIR).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select(*PAIR, "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    numbered = rows.join(files, [*PAIR, "_file"]).withColumn("position", F.col("_before") + F.col("_row") + 1)
+    return numbered.select(*schema.names, "position")
 
 
 def write_manifest(counts: dict[str, DataFrame], grid: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,8 @@ Every write goes through Spark's commit protocol, so lost executors only retry t
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,15 +56,27 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
     return reader.parquet(path)
 
 
-def _overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, columns: list[str]) -> None:
-    staging = _staging(path)
-    rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    # If this write fails, the staged rows stay: they are then the only whole copy.
-    staged = spark.read.schema(rows.schema).parquet(staging).select(*columns)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+@contextmanager
+def staged(rows: DataFrame, path: str, *partitions: str) -> Iterator[DataFrame]:
+    """The rows as a table written beside ``path``, removed after use.
+
+    If what uses it fails, the staged rows stay: they may then be the only whole copy.
+    """
+    spark, staging = rows.sparkSession, _staging(path)
+    rows.write.partitionBy(*partitions).parquet(staging)
+    yield spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
     _remove_own(spark, staging)
 
 
+def rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partitions: list[str]) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` has; all other files stay as they are.
+
+    ``rows`` may be computed from the table itself.
+    """
+    with staged(rows, path, *partitions) as copy:
+        copy.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
 def replace_by_key(
     spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str], partition_col: str = "owner_code"
 ) -> DataFrame:
@@ -84,7 +98,7 @@ def replace_by_key(
             .join(new_rows.select(*keys), keys, "left_anti")
         )
         merged = kept.unionByName(new_rows)
-    _overwrite_partitions(spark, merged, path, partition_col, columns)
+    rewrite_partitions(spark, merged, path, [partition_col])
     return spark.read.schema(new_rows.schema).parquet(path).select(*columns)
 
 
@@ -103,11 +117,8 @@ def merge_latest(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Replace the stored table at ``path`` with ``rows``, which may be computed from that table."""
-    staging = _staging(path)
-    rows.write.mode("overwrite").parquet(staging)
-    # If this write fails, the staged rows stay: they are then the only whole copy.
-    spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite").parquet(path)
-    _remove_own(spark, staging)
+    with staged(rows, path) as copy:
+        copy.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
