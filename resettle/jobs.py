@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from resettle.operators import dims
 from resettle.params import Scope, Terms
-from resettle.plans import billing, diagnostics, extracts, loading, metered, quality, reconciliation, run, settlement
+from resettle.plans import billing, comparison, diagnostics, extracts, loading, metered, quality, reconciliation, run, settlement
 from resettle.sinks import store
 from resettle.sources import metering, owner_scan
 from resettle.sources.tables import Tables
@@ -258,6 +258,16 @@ def metered_power_priced(spark: SparkSession, root: str) -> DataFrame:
     return metered.metered_power_priced(_tables(spark, root), _meters(spark, root)[1], *_prices(spark, root))
 
 
+def metered_price_revision(spark: SparkSession, root: str) -> DataFrame:
+    readings = metered.pair_readings(_tables(spark, root), metering.load_stored(spark, root, "metering"), Scope())
+    return metered.metered_price_revision(readings, metered.price_versions(metering.load_stored(spark, root, "busbar_prices"), Scope()))
+
+
+def source_comparison_monthly(spark: SparkSession, root: str) -> DataFrame:
+    stored = {name: metering.load_stored(spark, root, name) for name in ("metering", "busbar_prices", "ledger")}
+    return comparison.source_comparison_monthly(_tables(spark, root), **stored)
+
+
 def metered_low_voltage(spark: SparkSession, root: str) -> DataFrame:
     return metered.metered_low_voltage(_tables(spark, root), _meters(spark, root)[0])
 

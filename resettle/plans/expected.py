@@ -17,7 +17,7 @@ _STANDALONE = {
     "unresolved_statement_tags", "contract_fact_matches", "missing_factor_months", "coded_decode_gaps",
     "invoice_reload_duplicates", "numeric_checks", "blank_text_checks", "owner_table_scan", "efact_line_totals",
     "required_columns_check", "resolve_accrual", "ledger_reconciliation", "invoice_gap_repair",
-    "reissued_statement_overcount",
+    "reissued_statement_overcount", "metered_price_revision",
 }
 
 

@@ -75,7 +75,7 @@ def efact_v1_extract(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     ``*_adj`` columns are the value times that month's energy or power factor; a missing
     factor or value gives null.
     """
-    return _v1_rows(tables, scope).select(*V1_COLUMNS)
+    return v1_rows(tables, scope).select(*V1_COLUMNS)
 
 
 # Fields in which two issues of one statement agree.
@@ -89,7 +89,7 @@ def reissued_statement_overcount(tables: Tables, scope: Scope = EVERYTHING) -> D
     rows for the pair is current, on equal times the one with the largest id. ``current_amount`` and
     ``overcount`` together are what the extract sums to; a null total counts 0.
     """
-    rows = _v1_rows(tables, scope, keep=("dist_name", "supplier_name", "created_at"))
+    rows = v1_rows(tables, scope, keep=("dist_name", "supplier_name", "created_at"))
     amount = (zero_if_null("total_energy_adj") + zero_if_null("total_power_adj")).cast(SUM_TYPE)
     issues = rows.groupBy(*PAIR, *STATEMENT_KEY, "created_at", "header_id").agg(F.sum(amount).alias("amount"))
     # A null name or code is a value like any other here: groupBy puts nulls together.
@@ -212,10 +212,15 @@ def efact_unified(tables: Tables, scope: Scope = Scope()) -> DataFrame:
     Format-1 rows are already unique per contract, group and line, so only formats 2 and 3 go
     through the de-duplicating shuffle, and they go through it once, after projection.
     """
-    f1 = _v1_rows(tables, scope).select(
+    f1 = v1_rows(tables, scope).select(
         *PAIR_OUT, F.lit(1).alias("format"), "header_id", "line_id", "month", "dx", "gx",
         "contract_code", "point", "busbar_name", *MEASURES,
     )
+    return f1.unionByName(later_formats(tables, scope))
+
+
+def later_formats(tables: Tables, scope: Scope) -> DataFrame:
+    """The second and third format in the common layout, each distinct row once."""
     f2 = _pnp_rows(tables, scope).select(
         *PAIR_OUT, F.lit(2).alias("format"), F.lit(None).cast("bigint").alias("header_id"),
         F.lit(None).cast("bigint").alias("line_id"), F.col("efact_date").alias("month"), "dx", "gx",
@@ -227,10 +232,10 @@ def efact_unified(tables: Tables, scope: Scope = Scope()) -> DataFrame:
         F.col("distributor").alias("dx"), F.col("gen_text").alias("gx"), "contract_code", "point",
         "busbar_name", *MEASURES,
     )
-    return f1.unionByName(f2.unionByName(f3).distinct())
+    return f2.unionByName(f3).distinct()
 
 
-def _v1_rows(tables: Tables, scope: Scope, headers: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def v1_rows(tables: Tables, scope: Scope, headers: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Format-1 header-line rows with prices adjusted, plus the header's ``dx`` and its columns in ``keep``.
 
     The window-filtered header scan meets the lines first: with that shape Spark can prune the

@@ -70,7 +70,7 @@ DEFINITIVE_SOURCE = "EFACT_CNE"
 NO_DATA = "SIN_DATA"
 
 
-def _spine(tables: Tables, scope: Scope) -> DataFrame:
+def pair_month_spine(tables: Tables, scope: Scope) -> DataFrame:
     return pair_months(tables["supply_contracts"], tables["dist_groups"], scope, tables.small("dist_groups"), tables.small("supply_contracts"))
 
 
@@ -115,7 +115,7 @@ def _measures_wide(tables: Tables, scope: Scope, extracts: Extracts | None = Non
     """Spine with every monthly measure and row count, zeros where a month has no rows."""
     ex = _ex(tables, scope, extracts)
     m = (
-        _spine(tables, scope)
+        pair_month_spine(tables, scope)
         .join(issued_monthly(ex.issued), PAIR_MONTH, "left")
         .join(_definitive_monthly(ex), PAIR_MONTH, "left")
     )
@@ -313,7 +313,7 @@ def withdrawals_monthly(tables: Tables, scope: Scope = Scope(), extracts: Extrac
     lv = ex.low_voltage.groupBy(*PAIR_MONTH).agg(
         exact_sum(zero_if_null("energy_kwh")).alias("energy_efact_lv_kwh")
     )
-    w = _spine(tables, scope).join(issued, PAIR_MONTH, "left").join(hv, PAIR_MONTH, "left").join(lv, PAIR_MONTH, "left")
+    w = pair_month_spine(tables, scope).join(issued, PAIR_MONTH, "left").join(hv, PAIR_MONTH, "left").join(lv, PAIR_MONTH, "left")
     return w.select(
         *PAIR_MONTH,
         zero_if_null("energy_issued_kwh").alias("energy_issued_kwh"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from resettle.sources.tables import FACTOR, MONEY, PRICE, QTY, _schema, conform, load_table
+from resettle.sources.tables import FACTOR, FX, MONEY, PRICE, QTY, _schema, conform, load_table
 
 _S = T.StringType()
 _L = T.LongType()
@@ -32,8 +32,10 @@ STORED: dict[str, T.StructType] = {
     ),
     "busbar_prices": _schema(
         ("price_id", _L), ("price_set", _S), ("owner_code", _S), ("month", _D), ("generator", _S), ("block", _S),
-        ("busbar_hv", _S), ("busbar", _S), ("decree", _S), ("indexation", FACTOR), ("power_usd_kw", PRICE),
-        ("factor_energy", FACTOR), ("factor_power", FACTOR), ("price_energy", PRICE), ("price_power", PRICE),
+        ("busbar_hv", _S), ("busbar", _S), ("decree", _S), ("tender_decree", _S), ("offer_usd_mwh", PRICE),
+        ("indexation", FACTOR), ("energy_usd_mwh", PRICE), ("power_usd_kw", PRICE), ("usd_rate", FX),
+        ("factor_energy", FACTOR), ("factor_power", FACTOR), ("busbar_factor_energy", FACTOR),
+        ("busbar_factor_power", FACTOR), ("price_energy", PRICE), ("price_power", PRICE),
     ),
     "ledger": _schema(
         ("entry_id", _L), ("owner_code", _S), ("company", _S), ("accrual_month", _D), ("group_id", _L), ("block", _S),

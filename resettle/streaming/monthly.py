@@ -24,7 +24,7 @@ from resettle.functions.money import exact_sum, zero_if_null
 from resettle.operators.dims import CONTRACT_KEY, PAIR
 from resettle.params import Scope
 from resettle.plans.billing import _issued_rows
-from resettle.plans.extracts import _v1_rows
+from resettle.plans.extracts import v1_rows
 from resettle.sources.tables import SCHEMAS, Tables
 
 
@@ -55,7 +55,7 @@ def billed_monthly_stream(tables: Tables, invoices: DataFrame, scope: Scope = Sc
 
 def definitive_monthly_stream(tables: Tables, headers: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Streaming sums of format-1 definitive energy, power and adjusted amounts per pair and month."""
-    rows = _v1_rows(tables, scope, headers)
+    rows = v1_rows(tables, scope, headers)
     return rows.groupBy(*PAIR, "month").agg(
         exact_sum(zero_if_null("energy")).alias("energy"),
         exact_sum(zero_if_null("total_energy_adj")).alias("energy_amount"),
