@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resettle.functions.dates import date_text
 from resettle.operators.dims import PAIR, pair_grid
 from resettle.params import Scope, Terms
 from resettle.plans import settlement
@@ -27,7 +28,7 @@ def settlement_workbooks(tables: Tables, scope: Scope = Scope(), terms: Terms =
     grid = pair_grid(tables["supply_contracts"], tables["dist_groups"], scope.owner, tables.small("dist_groups"))
     statement = settlement.with_interest(tables, scope, terms, extracts).join(names, PAIR)
     readme = grid.join(names, PAIR).select(
-        *PAIR, "group_name", F.lit(scope.window_from).alias("window_from"), F.lit(scope.window_to).alias("window_to"),
+        *PAIR, "group_name", date_text(F.lit(scope.window_from)).alias("window_from"), date_text(F.lit(scope.window_to)).alias("window_to"),
         "pair_file",
     )
     withdrawals = settlement.withdrawals_monthly(tables, scope, extracts).join(names, PAIR)

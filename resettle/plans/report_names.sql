@@ -1,8 +1,8 @@
 -- Report file names and sheet names per pair.
 , labels AS (
     SELECT owner_code, tender, generator, block,
-           CASE WHEN count(*) OVER (PARTITION BY gen_grid_alias || '_' || block) > 1
-                THEN gen_grid_alias || '_' || block || '_' || tender ELSE gen_grid_alias || '_' || block END AS sheet_name
+           CASE WHEN count(*) OVER (PARTITION BY coalesce(gen_grid_alias, generator) || '_' || block) > 1
+                THEN coalesce(gen_grid_alias, generator) || '_' || block || '_' || tender ELSE coalesce(gen_grid_alias, generator) || '_' || block END AS sheet_name
     FROM ct
 )
 SELECT g.owner_code, g.tender, g.generator, g.block, g.group_id,

@@ -259,9 +259,12 @@ def resettlement_totals(
 
 
 def contract_labels(tables: Tables, owner: str) -> DataFrame:
-    """Sheet name of each of the owner's contracts: grid alias + '_' + block, plus '_' + tender on a clash."""
+    """Sheet name of each of the owner's contracts: grid alias + '_' + block, plus '_' + tender on a clash.
+
+    A contract without a grid alias goes by its generator.
+    """
     ct = owner_contracts(tables["supply_contracts"], owner, tables.small("supply_contracts")).select(
-        *CONTRACT_KEY, F.concat("gen_grid_alias", F.lit("_"), "block").alias("_base")
+        *CONTRACT_KEY, F.concat(F.coalesce("gen_grid_alias", "generator"), F.lit("_"), "block").alias("_base")
     )
     clashes = ct.groupBy("_base").agg(F.count(F.lit(1)).alias("_n"))
     return ct.join(clashes, "_base", "left").select(

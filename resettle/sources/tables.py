@@ -184,6 +184,12 @@ class Tables:
             self._cache[name] = load_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def stored(self, name: str) -> DataFrame:
+        """The table as it is stored, for checks that a cast to the declared types would hide."""
+        if name in self._overridden:
+            return self._cache[name]
+        return self.spark.read.parquet(table_path(self.root, name))
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy that uses ``df`` in place of the stored table ``name``."""
         return Tables(self.spark, self.root, {**self._cache, name: df})

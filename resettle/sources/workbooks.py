@@ -8,7 +8,8 @@ a required column becomes one error row; the other files load.
 
 Loading appends each statement as a header with a new id (greater than every stored id,
 increasing in file and statement order) and its lines with new ids and totals derived from
-quantity x price.
+quantity x price. A statement with a cell that can't be read, or with rows that disagree on its header,
+is kept out whole; its rows and those without a statement key go to a table of rejected rows.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from resettle.sinks.store import append_with_ids
 from resettle.sinks.xlsx import read_sheet
+from resettle.sources.intake import check_statements
 from resettle.sources.tables import SCHEMAS
 
 STATEMENT_SHEET = "statements"
@@ -61,23 +64,20 @@ def _parse_files(sheet: str):
 
 
 def read_statement_workbooks(spark: SparkSession, folder: str, sheet: str = STATEMENT_SHEET) -> DataFrame:
-    """One row per statement line found in the folder's workbooks, typed; bad files as error rows."""
+    """One row per statement line found in the folder's workbooks, cells as text; bad files as error rows."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
-    parsed = files.mapInPandas(_parse_files(sheet), PARSED_SCHEMA)
-    schema = SCHEMAS["efact_headers"]
-    lines = SCHEMAS["efact_lines"]
-    typed = [F.col("file"), F.col("row_num"), F.col("error"), F.col("statement")]
-    for name in HEADER_FIELDS:
-        typed.append(F.expr(f"try_cast({name} AS {schema[name].dataType.simpleString()})").alias(name))
-    for name in LINE_FIELDS:
-        typed.append(F.expr(f"try_cast({name} AS {lines[name].dataType.simpleString()})").alias(name))
-    return parsed.select(*typed)
+    return files.mapInPandas(_parse_files(sheet), PARSED_SCHEMA)
 
 
-def load_statement_workbooks(spark: SparkSession, folder: str, headers_path: str, lines_path: str) -> DataFrame:
-    """Load every workbook in ``folder``: append headers and lines; return one report row per file."""
+def load_statement_workbooks(spark: SparkSession, folder: str, headers_path: str, lines_path: str, rejected_path: str) -> DataFrame:
+    """Load every workbook in ``folder``: append headers, lines and rejected rows; return one report row per file."""
     parsed = read_statement_workbooks(spark, folder).checkpoint()
-    good = parsed.where(F.col("error").isNull())
+    types = {"statement": T.StringType()} | {name: SCHEMAS["efact_headers"][name].dataType for name in HEADER_FIELDS} | {name: SCHEMAS["efact_lines"][name].dataType for name in LINE_FIELDS}
+    rows = parsed.where(F.col("error").isNull()).drop("error")
+    checked = check_statements(rows, "statement", types, ["month"], HEADER_FIELDS, ("file",)).checkpoint()
+    rejected = checked.where("NOT stored").drop("typed", "stored")
+    rejected.write.mode("append").parquet(rejected_path)
+    good = checked.where("stored").select("file", "row_num", "typed.*")
     batch = good.select("file", "statement", *HEADER_FIELDS).dropDuplicates(["file", "statement"])
     header_cols = [f.name for f in SCHEMAS["efact_headers"].fields]
     headers = append_with_ids(
@@ -95,9 +95,11 @@ def load_statement_workbooks(spark: SparkSession, folder: str, headers_path: str
         .agg(F.max("error").alias("error"), F.count_if(F.col("error").isNull()).alias("rows"))
         .join(headers.groupBy("file").agg(F.count(F.lit(1)).alias("headers")), "file", "left")
         .join(lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines")), "file", "left")
+        .join(rejected.groupBy("file").agg(F.count(F.lit(1)).alias("rejected")), "file", "left")
     )
     return per_file.select(
         "file", F.when(F.col("error").isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
         F.coalesce("headers", F.lit(0)).cast("bigint").alias("headers"),
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "error",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"), "error",
     )

@@ -54,6 +54,16 @@ def test_text_in_a_number_column_is_not_a_number(spark):
     assert (row["null_failures"], row["nan_failures"], row["range_failures"]) == (1, 1, 0)
 
 
+def test_stored_text_and_nan_are_found_through_the_loader(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    texts, doubles = [("10",), ("n/d",)], [(1.0,), (float("nan"),), (float("nan"),)]
+    spark.createDataFrame(texts, "quantity string").write.parquet(os.path.join(root, "invoices.parquet"))
+    spark.createDataFrame(doubles, "energy double").write.parquet(os.path.join(root, "efact_lines.parquet"))
+    checks = [NumericCheck("invoices", "quantity", False), NumericCheck("efact_lines", "energy", False)]
+    found = {r["table_name"]: (r["null_failures"], r["nan_failures"]) for r in numeric_checks(Tables(spark, root), checks).collect()}
+    assert found == {"invoices": (0, 1), "efact_lines": (0, 2)}
+
+
 def test_loader_fails_on_missing_columns(spark):
     root = tempfile.mkdtemp(prefix="run-")
     spark.createDataFrame([(1,)], "group_id long").write.parquet(os.path.join(root, "dist_groups.parquet"))
