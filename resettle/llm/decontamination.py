@@ -9,7 +9,10 @@ exempt, as they need not be names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 WINDOW = 5
 #: Share of a question's windows that a document must have in line.
@@ -19,6 +22,7 @@ REACH = 5
 #: Question windows that are broadcast at most; above it the windows meet by a shuffled join.
 BROADCAST_WINDOWS = 2_000_000
 
+TYPES = ("_name", "_number", "_unit")
 UNITS = "kg|g|mg|lb|km|m|cm|mm|mi|ft|l|ml|s|h|min|hours?|minutes?|seconds?|days?|weeks?|months?|years?|meters?|metres?|miles?|feet|inches|dollars?|euros?|cents?|percent|degrees?"
 
 
@@ -47,11 +51,16 @@ def templated(texts: DataFrame) -> DataFrame:
 
 
 def windows(texts: DataFrame, at: str) -> DataFrame:
-    """One row for each window of the template, with its position from 0 and a hash."""
+    """One row for each window of the template, with its position from 0 and a hash.
+
+    A window of placeholders alone says nothing about a text, so it goes by its given words.
+    """
     last = F.size("_template") - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
     rows = texts.withColumn(at, F.explode(starts))
-    return rows.withColumn("_window", F.xxhash64(*[F.get("_template", F.col(at) + i) for i in range(WINDOW)]))
+    types, given = ([F.get(c, F.col(at) + i) for i in range(WINDOW)] for c in ("_template", "_words"))
+    literal = reduce(or_, [~t.isin(*TYPES) for t in types])
+    return rows.withColumn("_window", F.when(literal, F.xxhash64(*types)).otherwise(F.xxhash64(*given)))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -78,27 +87,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark_windows(benchmark)
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    found = windows(templated(docs.select("doc_id", "text")).drop("text"), "_at").join(items, "_window")
+    # A window takes its own words along, never those of the whole text.
+    found = windows(templated(docs.select("doc_id", "text")).drop("text"), "_at")
+    found = found.select("doc_id", "_at", "_window", F.slice("_words", F.col("_at") + 1, WINDOW).alias("_doc_words")).join(items, "_window")
     zipped = F.arrays_zip(
-        F.col("_types").alias("type"), F.col("_strict").alias("strict"), F.col("_item_words").alias("item"), F.slice("_words", F.col("_at") + 1, WINDOW).alias("doc")
+        F.col("_types").alias("type"), F.col("_strict").alias("strict"), F.col("_item_words").alias("item"), F.col("_doc_words").alias("doc")
     )
     slots = F.transform(
-        F.filter(zipped, lambda s: s["type"].isin("_name", "_number", "_unit")),
+        F.filter(zipped, lambda s: s["type"].isin(*TYPES)),
         lambda s: F.struct((s["type"] == s["strict"]).alias("strict"), s["item"].alias("item"), s["doc"].alias("doc")),
     )
     found = found.select("doc_id", "item_id", "_count", "_item_at", (F.col("_at") - F.col("_item_at")).alias("_shift"), slots.alias("_slots"))
     in_line = found.groupBy("doc_id", "item_id", "_count", "_shift").agg(
         F.collect_set("_item_at").alias("_places"), F.array_distinct(F.flatten(F.collect_set("_slots"))).alias("_slots")
     )
-    lines = in_line.groupBy("doc_id", "item_id", "_count").agg(F.collect_list(F.struct("_shift", "_places", "_slots")).alias("_lines"))
-    lines = lines.where(F.size(F.array_distinct(F.flatten("_lines._places"))) >= MIN_SHARE * F.col("_count"))
-    # Each line of windows alone, and with those that are a few words further on.
-    lines = lines.withColumn("_line", F.explode("_lines")).withColumn("_reach", F.explode(F.array(F.lit(0), F.lit(REACH))))
-    near = F.filter("_lines", lambda x: (x["_shift"] - F.col("_line._shift")).between(0, F.col("_reach")))
-    joined = lines.select("doc_id", "item_id", "_count", near.alias("_near"))
-    joined = joined.select(
-        "doc_id", "item_id", "_count", F.size(F.array_distinct(F.flatten("_near._places"))).alias("_found"), F.array_distinct(F.flatten("_near._slots")).alias("_slots")
-    )
+    # Each line of windows alone, and with those that are a few words further on: one for each shift at most,
+    # however often a text repeats the question.
+    near = Window.partitionBy("doc_id", "item_id", "_count").orderBy("_shift").rangeBetween(0, REACH)
+    together = [F.array_distinct(F.flatten(F.collect_list(c).over(near))).alias(c) for c in ("_places", "_slots")]
+    lines = in_line.select("doc_id", "item_id", "_count", F.struct("_places", "_slots").alias("_alone"), F.struct(*together).alias("_together"))
+    joined = lines.select("doc_id", "item_id", "_count", F.explode(F.array("_alone", "_together")).alias("_near"))
+    joined = joined.select("doc_id", "item_id", "_count", F.size("_near._places").alias("_found"), "_near._slots")
     # A name of several words is known by its first.
     first = lambda word: F.substring_index(word, "_", 1)
     strict = F.filter("_slots", lambda s: s["strict"])
