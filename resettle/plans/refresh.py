@@ -16,6 +16,10 @@ from resettle.sources.tables import Tables
 
 #: The stored table has one folder for each owner and month.
 PARTITIONS = ["owner_code", "month"]
+STORED = (
+    "owner_code string, tender string, generator string, block string, group_id long, month date, billed_source string, "
+    "billed double, definitive_source string, definitive double, difference double, updated_at timestamp_ntz"
+)
 
 
 def store_monthly(tables: Tables, path: str, scope: Scope, updated_at: dt.datetime) -> None:
@@ -38,8 +42,8 @@ def refresh_monthly(tables: Tables, load: DataFrame, path: str, scope: Scope, up
     touched = issued_measures(tables.with_table("invoices", load), scope).select(*PAIR, F.col("accrual_month").alias("month")).distinct()
     touched = touched.checkpoint()
     months = [row["month"] for row in touched.select("month").distinct().collect()]
-    schema = settlement.resettlement_monthly(tables, scope).schema.add("updated_at", "timestamp_ntz")
-    stored = spark.read.schema(schema).parquet(path)
+    stored = spark.read.schema(STORED).parquet(path)
+    columns = [column.split()[0] for column in STORED.split(", ")]
     if months:
         old = stored.where((F.col("owner_code") == scope.owner) & F.col("month").isin(months))
         invoices = tables["invoices"].where(F.col("accrual_month").isin(months))
@@ -53,5 +57,5 @@ def refresh_monthly(tables: Tables, load: DataFrame, path: str, scope: Scope, up
             "difference": F.when(known, F.col("definitive") - F.col("_billed")).otherwise(F.col("difference")),
             "updated_at": F.when(known, F.lit(updated_at).cast("timestamp_ntz")).otherwise(F.col("updated_at")),
         })
-        rewrite_partitions(spark, new.select(*schema.names), path, PARTITIONS)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        rewrite_partitions(spark, new.select(*columns), path, PARTITIONS)
+    return spark.read.schema(STORED).parquet(path).select(*columns)

@@ -131,7 +131,7 @@ def write_reports(
             *PAIR, "month", "difference", "due_date", "pay_date", "days", "rate", "interest", "total"
         ), bounded=True),
     }
-    # Grid-operator metering is not among the inputs: these sections exist with no rows.
+    # This run settles without metering: these sections exist with no rows.
     for name in ("grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate", "no_data"):
         later[name] = section(name, _placeholder(grid), bounded=True)
     later["_groups"] = lambda: settlement.group_summary(tables, scope, terms, ex).write.mode("overwrite").partitionBy(

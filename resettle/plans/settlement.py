@@ -241,8 +241,8 @@ def resettlement_totals(
 ) -> DataFrame:
     """One row per pair: the window's total re-settlement against regulator data.
 
-    Grid-operator metering is not among the inputs, so its figure is 0 and the difference equals
-    the regulator figure.
+    This run settles against regulator data alone: the grid operator's figure is 0. ``legacy_resettlement``
+    settles against metering too.
     """
     per_pair = with_interest(tables, scope, terms, extracts).groupBy(*PAIR, "group_name").agg(
         exact_sum("total").alias("resettlement_efact")
