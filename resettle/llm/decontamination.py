@@ -53,28 +53,34 @@ def templated(texts: DataFrame) -> DataFrame:
 def windows(texts: DataFrame, at: str) -> DataFrame:
     """One row for each window of the template, with its position from 0 and a hash.
 
-    A window of placeholders alone says nothing about a text, so it goes by its given words.
+    A window of placeholders alone says nothing about a text: it isn't ``_literal`` and goes by its given words.
     """
     last = F.size("_template") - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
     rows = texts.withColumn(at, F.explode(starts))
     types, given = ([F.get(c, F.col(at) + i) for i in range(WINDOW)] for c in ("_template", "_words"))
     literal = reduce(or_, [~t.isin(*TYPES) for t in types])
-    return rows.withColumn("_window", F.when(literal, F.xxhash64(*types)).otherwise(F.xxhash64(*given)))
+    return rows.withColumns({"_literal": literal, "_window": F.when(literal, F.xxhash64(*types)).otherwise(F.xxhash64(*given))})
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Windows of every question, with the first words of its sentences typed as names and as given.
 
-    Within a document a sentence may follow other words without a capital letter.
+    Within a document a sentence may follow other words without a capital letter. Windows of placeholders
+    alone count only in a question that has no others, such as a list of numbers.
     """
     items = templated(benchmark.select(F.col("item_id"), "text").dropDuplicates(["item_id", "text"])).drop("text")
     items = items.withColumn("_count", F.size("_template") - WINDOW + 1).where("_count > 0")
     part = lambda c: F.slice(c, F.col("_item_at") + 1, WINDOW)
-    rows = windows(items, "_item_at").withColumns({"_types": part("_template"), "_strict": part("_plain")})
-    given = windows(items.withColumn("_template", F.col("_plain")), "_item_at").withColumns({"_types": part("_plain"), "_strict": part("_plain")})
-    rows = rows.unionByName(given.join(rows.select("item_id", "_item_at", "_window"), ["item_id", "_item_at", "_window"], "left_anti"))
-    return rows.select("item_id", "_count", "_item_at", "_window", part("_words").alias("_item_words"), "_types", "_strict")
+    question = ["item_id", "_words"]
+    literals = F.count_if("_literal").over(Window.partitionBy(*question))
+    rows = windows(items, "_item_at").withColumn("_literals", literals).where("_literal OR _literals = 0")
+    rows = rows.withColumns({"_count": F.when(F.col("_literals") > 0, F.col("_literals")).otherwise(F.col("_count")), "_types": part("_template"), "_strict": part("_plain")})
+    given = windows(items.drop("_count").withColumn("_template", F.col("_plain")), "_item_at").withColumns({"_types": part("_plain"), "_strict": part("_plain")})
+    counted = rows.select(*question, "_item_at", "_count", F.col("_window").alias("_typed"))
+    given = given.join(counted, [*question, "_item_at"]).where("_window <> _typed")
+    columns = ["item_id", "_count", "_item_at", "_window", part("_words").alias("_item_words"), "_types", "_strict"]
+    return rows.select(*columns).union(given.select(*columns))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

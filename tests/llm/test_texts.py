@@ -114,15 +114,17 @@ def test_reparameterised_question_is_a_leak_only_if_fillers_are_consistent(spark
 def test_repeated_questions_and_number_lists_stay_in_memory(spark):
     question = "A farmer has 12 cows and sells 3 of them at the market. How many cows are left?"
     numbers = " ".join(str(n * n) for n in range(500))
-    benchmark = spark.createDataFrame([(1, question), (2, numbers)], "item_id long, text string")
+    series = "Which number comes next after 2, 4, 6, 8, 10, 12, 14 and 16 in this series?"
+    benchmark = spark.createDataFrame([(1, question), (2, numbers), (3, series)], "item_id long, text string")
     texts = {
         1: (question.replace("12", "15") + " ") * 10_000,
         2: " ".join(map(str, range(10_000))),  # a list of other numbers
         3: "see " + numbers + " end",
         4: "7 " * 10_000,
+        5: series.replace("2, 4, 6, 8, 10, 12, 14", "3, 5, 7, 9, 11, 13, 15"),
     }
     found = decontamination.benchmark_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (3, 2, False)}
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (3, 2, False), (5, 3, True)}
 
 
 def test_changed_names_at_sentence_starts_and_added_words_are_leaks(spark):
