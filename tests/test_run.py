@@ -56,11 +56,11 @@ def test_bundle_files_are_sorted_within_pairs(spark):
     issued = f"{result.reports_path}/pairs/issued"
     local = issued[len("file:"):] if issued.startswith("file:") else issued
     checked = 0
+    order = ["period", "contract_name", "busbar", "folio", "line_num"]
     for folder, _, files in os.walk(local):
-        for f in files:
-            if f.endswith(".parquet"):
-                rows = spark.read.parquet(os.path.join(folder, f)).select("accrual_month", "folio", "line_num").collect()
-                keys = [tuple(r) for r in rows]
-                assert keys == sorted(keys)
-                checked += 1
+        names = sorted(os.path.join(folder, f) for f in files if f.endswith(".parquet"))
+        # The order holds across all files of a pair, nulls first.
+        keys = [[(r[c] is not None, r[c]) if r[c] is not None else (False,) for c in order] for f in names for r in spark.read.parquet(f).select(*order).toArrow().to_pylist()]
+        assert keys == sorted(keys)
+        checked += len(names)
     assert checked > 0
