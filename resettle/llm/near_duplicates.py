@@ -115,7 +115,7 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def linked(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose texts ``a`` and ``b`` are similar enough; shingles move only where registers agree."""
-    side = lambda t, name, column: t.select(F.col("text_id").alias(name), F.col(column).alias(f"{column}_{name}"))
+    side = lambda t, name, column: t.select(F.col("text_id").alias(name), F.col(column).alias(f"{column}_{name}"))
     columns = pairs.columns
     for column, measure, bound in (("registers", equal_registers, LIKELY), ("shingles", jaccard, SIMILARITY)):
         table = texts if column == "registers" else sets

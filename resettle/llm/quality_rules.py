@@ -33,7 +33,7 @@ COMMON_WORDS = {
 def divergence_part(p: Column, q: Column) -> Column:
     """What one bin adds to the Jensen-Shannon divergence; an empty bin counts for the other side alone."""
     both = p + q
-    side = lambda x: F.when(x > 0, x / 2 * F.ln(2 * x / both)).otherwise(0.0)
+    side = lambda x: F.when(x > 0, x / 2 * F.ln(2 * x / both)).otherwise(0.0)
     return side(p) + side(q)
 
 
@@ -83,8 +83,8 @@ def repeated_words(docs: DataFrame) -> DataFrame:
 def measured(docs: DataFrame) -> DataFrame:
     """Add the measures and distances of every text, in columns that start with ``_``."""
     common = sorted({word for words in COMMON_WORDS.values() for word in words})
-    length = lambda c: F.char_length(c).cast("long")
-    without = lambda c, pattern: length(c) - length(F.regexp_replace(c, pattern, ""))
+    length = lambda c: F.char_length(c).cast("long")
+    without = lambda c, pattern: length(c) - length(F.regexp_replace(c, pattern, ""))
     out = docs.withColumn("_text", F.coalesce("text", F.lit("")))
     out = out.withColumn("_words", F.array_remove(F.split("_text", SPACE), ""))
     out = out.withColumn("_n_words", F.size("_words").cast("long"))

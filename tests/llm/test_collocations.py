@@ -61,7 +61,7 @@ def plain_version(rows, min_count, top):
         phrases = {p: a for p, a in f.items() if a >= min_count and len(p) > 1}
         listed = []
         for p, a in phrases.items():
-            inside = lambda longer: any(longer[i : i + len(p)] == p for i in range(len(longer) - len(p) + 1))
+            inside = lambda longer: any(longer[i : i + len(p)] == p for i in range(len(longer) - len(p) + 1))
             if any(len(q) > len(p) and 100 * b >= 80 * a and inside(q) for q, b in phrases.items()):
                 continue
             score, k = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))

@@ -16,7 +16,7 @@ SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def plain_version(rows, min_documents, min_characters):
-    key = lambda line: line.strip(BLANKS).translate(SMALL)
+    key = lambda line: line.strip(BLANKS).translate(SMALL)
     texts = [(i, (text or "").split("\n")) for i, text, _ in rows]
     documents = Counter(k for _, lines in texts for k in {key(line) for line in lines})
     out = Counter()

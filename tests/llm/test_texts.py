@@ -2,8 +2,10 @@
 
 import base64
 import itertools
+import math
 import os
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +214,49 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     ranks, toxic = held["score"].rank(), held["toxic"] == 1
     n = toxic.sum()
     assert (ranks[toxic].sum() - n * (n + 1) / 2) / (n * (len(held) - n)) > 0.9
+
+
+def plain_ratio(text, counted):
+    """Log of toxic over ordinary probability of a text by letter, from the definition of both models."""
+    def grams(text):
+        for word in re.findall(r"\w+", text.lower()):
+            padded = "\x01" * 4 + word + "\x02"
+            yield from (padded[i : i + 5] for i in range(len(word) + 1))
+
+    classes = [Counter(g for t, label in counted if label == c for g in grams(t)) for c in (1, 0)]
+    levels = [set(classes[0]) | set(classes[1])]
+    shared = []
+    for _ in range(4):
+        shared.append(Counter(g[1:] for g in levels[-1]))
+        levels.append(set(shared[-1]))
+
+    def backed_off(counts, gram, lower):
+        same = {g: n for g, n in counts.items() if g[:-1] == gram[:-1]}
+        if not same:
+            return lower
+        return (max(counts[gram] - 0.75, 0) + 0.75 * len(same) * lower) / sum(same.values())
+
+    def chance(counts, gram):
+        lower = shared[3][gram[-1]] / sum(shared[3].values()) or 1e-9
+        for n in (2, 3, 4):
+            lower = backed_off(shared[4 - n], gram[-n:], lower)
+        return backed_off(counts, gram, lower)
+
+    found = [math.log(chance(classes[0], g) / chance(classes[1], g)) for g in grams(text)]
+    return sum(found) / max(1, len(found))
+
+
+def test_toxicity_ratios_equal_plain_kneser_ney_models(spark):
+    # Made-up texts; 1 marks toxic ones.
+    counted = [("you awful fool, awful!", 1), ("a fool and a liar", 1), ("a full and useful day", 0), ("the awe of a cool day", 0), ("Grüße 日本 𝒳y", 0)]
+    texts = ["awful fool", "a useful liar liar", "", None, "zebra 日本語 𝒳", "fool " * 50 + "unique"]
+    labelled = spark.createDataFrame(counted, "text string, toxic int")
+    grams = toxicity.gram_counts(labelled)
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id long, text string")
+    expected = {i: plain_ratio(t or "", counted) for i, t in enumerate(texts + texts)}
+    whole = {r.doc_id: r for r in toxicity.measure_texts(docs, grams).collect()}
+    assert {i: r.ratio for i, r in whole.items()} == pytest.approx(expected, abs=1e-9)
+    # Words that tasks don't hold add the same.
+    for most in (0, 3):
+        rare = {r.doc_id: r for r in toxicity.measure_texts(docs, grams, most).collect()}
+        assert all(tuple(rare[i]) == pytest.approx(tuple(whole[i]), abs=1e-9) for i in expected)
