@@ -27,6 +27,8 @@ ORDER = 5
 #: Runs of more letters are read as several words.
 WORD = re.compile(r"\w{1,64}")
 DISCOUNT = 0.75
+#: N-grams that are broadcast at most to meet the words; above it both sides are shuffled.
+BROADCAST_GRAMS = 500_000
 #: Words whose ratios the scoring tasks hold, at most.
 FREQUENT_WORDS = 500_000
 #: Labels that are broadcast at most; above it they meet the texts by a shuffled join.
@@ -130,6 +132,8 @@ def word_ratios(docs: DataFrame, grams: DataFrame) -> DataFrame:
 
     words = id_and_text(docs).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     seen, unseen = likelihood_ratios(grams)
+    if grams.count() <= BROADCAST_GRAMS:
+        seen, unseen = F.broadcast(seen), F.broadcast(unseen)
     spelled = words.mapInArrow(spell, "word string, n long, gram string").withColumn("context", F.substring("gram", 1, ORDER - 1))
     joined = spelled.join(seen, "gram", "left").join(unseen, "context", "left")
     return joined.groupBy("word").agg(F.first("n").alias("n"), F.sum(F.coalesce("ratio", "rest", F.lit(0.0))).alias("ratio"))
