@@ -139,8 +139,8 @@ def word_ratios(docs: DataFrame, grams: DataFrame) -> DataFrame:
     return joined.groupBy("word").agg(F.first("n").alias("n"), F.sum(F.coalesce("ratio", "rest", F.lit(0.0))).alias("ratio"))
 
 
-def frequent_words(ratios: DataFrame, most: int) -> dict[str, float]:
-    """Ratios of the most frequent words, ``most`` at most: those from some power of two of occurrences on."""
+def split_by_frequency(ratios: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Frequent words, ``most`` at most, and all others; the bound is a power of two of occurrences."""
     power = F.floor(F.log2("n")).cast("int")
     room, least = most, 64
     for row in sorted(ratios.groupBy(power.alias("power")).count().collect(), reverse=True):
@@ -148,8 +148,7 @@ def frequent_words(ratios: DataFrame, most: int) -> dict[str, float]:
         if room < 0:
             break
         least = row["power"]
-    rows = ratios.where(power >= least).select("word", "ratio").toArrow()
-    return dict(zip(rows["word"].to_pylist(), rows["ratio"].to_pylist()))
+    return tuple(ratios.where(side).select("word", "ratio") for side in (power >= least, power < least))
 
 
 def measure_texts(docs: DataFrame, grams: DataFrame, most: int = FREQUENT_WORDS) -> DataFrame:
@@ -158,8 +157,9 @@ def measure_texts(docs: DataFrame, grams: DataFrame, most: int = FREQUENT_WORDS)
 
     A text without words has 0 for all. The result doesn't depend on ``most``, the number of words that tasks hold.
     """
-    ratios = saved(word_ratios(docs, grams))
-    shipped = docs.sparkSession.sparkContext.broadcast(frequent_words(ratios, most))
+    frequent, others = split_by_frequency(saved(word_ratios(docs, grams)), most)
+    held = frequent.toArrow()
+    shipped = docs.sparkSession.sparkContext.broadcast(dict(zip(held["word"].to_pylist(), held["ratio"].to_pylist())))
     sums = ["ratio", *[f"clear_{i}" for i in range(len(CLEAR))]]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +183,7 @@ def measure_texts(docs: DataFrame, grams: DataFrame, most: int = FREQUENT_WORDS)
     found = saved(id_and_text(docs).mapInArrow(add, schema))
     rare = found.where("digest IS NOT NULL").dropDuplicates(["digest"]).select("digest", F.explode("rare").alias("word"))
     over = [F.sum(F.greatest(F.col("ratio") - c, F.lit(0.0))).alias(f"rare_clear_{i}") for i, c in enumerate(CLEAR)]
-    rest = rare.join(ratios, "word").groupBy("digest").agg(F.sum("ratio").alias("rare_ratio"), *over)
+    rest = rare.join(others, "word").groupBy("digest").agg(F.sum("ratio").alias("rare_ratio"), *over)
     whole = found.join(rest, "digest", "left")
     total = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))
     return whole.select("doc_id", (total("ratio") / F.greatest("letters", F.lit(1.0))).alias("ratio"), *[F.log1p(total(c)).alias(c) for c in sums[1:]])
@@ -229,6 +229,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counted = known.where(fold(F.col("doc_id")) < 4)
     if known.count() <= BROADCAST_LABELS:
         counted = F.broadcast(counted)
-    measured = measure_texts(docs, saved(gram_counts(docs.select("doc_id", "text").join(counted, "doc_id"))))
+    measured = saved(measure_texts(docs, saved(gram_counts(docs.select("doc_id", "text").join(counted, "doc_id")))))
     scored = measured.withColumn("score", fitted_score(measured, known.where(fold(F.col("doc_id")) == 4)))
     return scored.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
