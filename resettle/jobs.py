@@ -208,8 +208,12 @@ def definitive_stream_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_report_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Write every pair's fourteen-section bundle under a new folder; return the manifest."""
-    _, manifest = run.write_reports(spark, _tables(spark, root), Scope(), Terms(), f"{store.work_dir(spark)}/reports")
+    """Write every pair's fourteen-section bundle, metering included, under a new folder; return the manifest."""
+    metering_rows = {
+        "grid_energy": metered_energy_priced(spark, root), "grid_power": metered_power_priced(spark, root),
+        "grid_energy_low_voltage": metered_low_voltage(spark, root), "grid_estimate": estimated_billing(spark, root),
+    }
+    _, manifest = run.write_reports(spark, _tables(spark, root), Scope(), Terms(), f"{store.work_dir(spark)}/reports", metering_rows)
     return manifest
 
 

@@ -48,7 +48,7 @@ def _read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def _placeholder(grid: DataFrame) -> DataFrame:
-    """A section the inputs cannot fill (grid-operator metering): the pair columns, a month, no rows."""
+    """A section without any rows: the pair columns and a month."""
     return grid.select(*PAIR, F.lit(None).cast("date").alias("month")).where(F.lit(False))
 
 
@@ -57,6 +57,8 @@ SECTIONS = (
     "interest", "withdrawals", "grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate", "no_data",
 )
 
+# Sections from grid-operator metering and busbar prices.
+METERED_SECTIONS = ("grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate")
 
 # Order of the rows of each section within a pair's bundle (ascending, nulls first).
 SECTION_ORDER = {
@@ -65,6 +67,10 @@ SECTION_ORDER = {
     "issued_power": ["period", "contract_name", "busbar", "folio", "line_num"],
     "definitive": ["month", "contract_code", "point", "busbar_name", "format", "line_id"],
     "definitive_low_voltage": ["month", "contract_code", "point", "header_id"],
+    "grid_energy": ["month", "shift", "meter_key", "point", "busbar_hv"],
+    "grid_power": ["month", "shift", "busbar_lv", "busbar_hv"],
+    "grid_energy_low_voltage": ["month", "shift", "meter_key", "point"],
+    "grid_estimate": ["month", "contract_code", "point", "busbar_name", "line_id"],
     "readme": [],
 }
 
@@ -81,10 +87,11 @@ def _concurrently(calls: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFr
 
 
 def write_reports(
-    spark: SparkSession, tables: Tables, scope: Scope, terms: Terms, path: str
+    spark: SparkSession, tables: Tables, scope: Scope, terms: Terms, path: str, metering: dict[str, DataFrame] | None = None
 ) -> tuple[settlement.Extracts, DataFrame]:
     """Write one bundle of fourteen sections per pair under ``path/pairs`` and one summary per group.
 
+    ``metering`` holds the rows of the sections in ``METERED_SECTIONS``; those it lacks are written empty.
     Returns the extracts read back from the written sections (for the settlement to reuse) and
     the manifest of every pair and section with its row count, empty pairs included.
     """
@@ -131,9 +138,10 @@ def write_reports(
             *PAIR, "month", "difference", "due_date", "pay_date", "days", "rate", "interest", "total"
         ), bounded=True),
     }
-    # This run settles without metering: these sections exist with no rows.
-    for name in ("grid_energy", "grid_power", "grid_energy_low_voltage", "grid_estimate", "no_data"):
-        later[name] = section(name, _placeholder(grid), bounded=True)
+    for name in METERED_SECTIONS:
+        given = (metering or {}).get(name)
+        later[name] = section(name, _placeholder(grid), bounded=True) if given is None else section(name, given)
+    later["no_data"] = section("no_data", _placeholder(grid), bounded=True)
     later["_groups"] = lambda: settlement.group_summary(tables, scope, terms, ex).write.mode("overwrite").partitionBy(
         "group_id"
     ).parquet(f"{path}/groups")

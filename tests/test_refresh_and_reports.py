@@ -68,7 +68,7 @@ def test_files_in_name_order_give_the_report_order(spark):
     folder = glob.glob(f"{path}/owner_code=NRT/*/*/*/group_id=1")[0]
     names = sorted(glob.glob(f"{folder}/*.parquet"))
     assert len(names) > 1
-    key = lambda r: (r["day"] is not None, r["day"] or M1, r["name"] is not None, r["name"] or "")
+    key = lambda r: (r["day"] is not None, r["day"] or M1, r["name"] is not None, r["name"] or "")
     read = [key(r) for name in names for r in spark.read.parquet(name).select("day", "name").toArrow().to_pylist()]
     assert read == sorted(read)
     numbered = numbered_rows(spark, path, df.schema).where("group_id = 1").orderBy("position").collect()

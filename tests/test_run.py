@@ -64,3 +64,18 @@ def test_bundle_files_are_sorted_within_pairs(spark):
         assert keys == sorted(keys)
         checked += len(names)
     assert checked > 0
+
+
+def test_bundles_hold_the_metered_rows_of_every_pair(spark):
+    from resettle import jobs
+    from resettle.operators.dims import PAIR
+
+    root = data_dir("sf0.001")
+    listed = {(r["section"], *[r[c] for c in PAIR]): r["rows"] for r in jobs.pair_report_bundles(spark, root).collect()}
+    sections = {
+        "grid_energy": jobs.metered_energy_priced, "grid_power": jobs.metered_power_priced,
+        "grid_energy_low_voltage": jobs.metered_low_voltage, "grid_estimate": jobs.estimated_billing,
+    }
+    for name, job in sections.items():
+        expected = {(name, *[r[c] for c in PAIR]): r["count"] for r in job(spark, root).groupBy(*PAIR).count().collect()}
+        assert expected and expected == {k: n for k, n in listed.items() if k[0] == name and n}
