@@ -24,6 +24,13 @@ NOTICES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
         "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "Apache-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+    ),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
@@ -40,7 +47,7 @@ NOTICES = [
 ]
 
 #: Words of which every notice has one.
-ANCHORS = ("licensed", "license", "permission", "permitted")
+ANCHORS = ("licensed", "license", "permission", "permitted", "unencumbered")
 
 
 def anchor(text: str) -> tuple[str, int, int]:

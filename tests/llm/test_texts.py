@@ -260,3 +260,14 @@ def test_toxicity_ratios_equal_plain_kneser_ney_models(spark):
     for most in (0, 3):
         rare = {r.doc_id: r for r in toxicity.measure_texts(docs, grams, most).collect()}
         assert all(tuple(rare[i]) == pytest.approx(tuple(whole[i]), abs=1e-9) for i in expected)
+
+
+def test_permissive_licences_are_found_in_wrapped_headers(spark):
+    texts = [
+        "# Copyright 2020 the authors\n#\n# Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted, provided that the above\n# copyright notice and this permission notice appear in all copies.",
+        "Notes. This is free and unencumbered software released into the public domain. See the site.",
+        "Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an \"AS IS\" BASIS,\nWITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "The park is free and open; permission to use the courts is granted at the gate.",
+    ]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "ISC"), (1, "Unlicense"), (2, "Apache-2.0")}
