@@ -11,10 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import DataFrame, Window, functions as F
 
 from resettle.llm.batches import id_and_text, small_slices
 from resettle.llm.components import components, saved
@@ -24,16 +22,10 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_SIZE = 5
 REGISTERS = BANDS * BAND_SIZE
-#: Bands in which candidates must agree; at the least similarity 999 of 1,000 pairs do.
+#: Bands that a text must share with others to be a candidate; at the least similarity 999 of 1,000 pairs do.
 COMMON_BANDS = 2
-#: Share of equal registers under which a pair isn't checked: three and a half standard deviations below the bound.
-LIKELY = 0.67
-#: Pairs across classes, for each text with candidates, up to which all are checked at once.
-PAIRS_PER_TEXT = 8
-#: Share of those pairs that a step must remove for another set of pivots to be tried.
-STALLED = 0.7
-#: Factor by which the pivots of a band grow from step to step.
-MORE_PIVOTS = 8
+#: Two sets are similar if at most this share of their summed sizes is in only one of them.
+SLACK = (1 - SIMILARITY) / (1 + SIMILARITY)
 
 
 def registers(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
@@ -56,7 +48,7 @@ def registers(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Low bytes of the registers and hashes of the bands for every row, with a digest of its text."""
+    """Hashes of the bands for every row, with a digest of its text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
@@ -73,88 +65,78 @@ def signatures(docs: DataFrame) -> DataFrame:
                 [
                     batch.column("doc_id"), batch.column("digest"),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(filled)]).astype(np.int32), pa.array(kept)),
-                    pa.array([row.tobytes() for row in signed.astype(np.uint8)], pa.binary()),
                 ],
-                ["doc_id", "digest", "bands", "registers"],
+                ["doc_id", "digest", "bands"],
             )
 
     rows = id_and_text(docs).withColumn("digest", F.md5("text"))
-    return rows.mapInArrow(sign, "doc_id long, digest string, bands array<long>, registers binary")
+    return rows.mapInArrow(sign, "doc_id long, digest string, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """Sorted distinct shingles of every row, four bytes each."""
+    """Distinct shingles of every row, four bytes each."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
             text, hashes, _ = shingles(batch.column("text").to_pylist())
-            parts = np.split(hashes.astype(np.uint32), np.searchsorted(text, np.arange(1, batch.num_rows)))
-            yield pa.RecordBatch.from_arrays([batch.column("text_id"), pa.array([np.unique(p).tobytes() for p in parts], pa.binary())], ["text_id", "shingles"])
+            sets = [np.unique(p) for p in np.split(hashes.astype(np.uint32).view(np.int32), np.searchsorted(text, np.arange(1, batch.num_rows)))]
+            ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("text_id"), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets)))], ["text_id", "shingles"])
 
-    return docs.select("text_id", "text").mapInArrow(collect, "text_id long, shingles binary")
+    return docs.select("text_id", "text").mapInArrow(collect, "text_id long, shingles array<int>")
 
 
-def equal_registers(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of registers in which two signatures agree."""
-    if not len(a):
-        return a.astype("float64")
-    one, two = (np.frombuffer(b"".join(x), dtype=np.uint8).reshape(len(x), -1) for x in (a, b))
-    return a.map(len) * 0.0 + (one == two).mean(axis=1)
+def around_pivots(texts: DataFrame) -> DataFrame:
+    """Every text beside the pivots of its bands, as ``(pivot, text_id)``.
 
-
-def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Jaccard similarity of two sorted shingle sets."""
-
-    def similarity(x: bytes, y: bytes) -> float:
-        one, two = np.frombuffer(x, dtype=np.uint32), np.frombuffer(y, dtype=np.uint32)
-        both = len(np.intersect1d(one, two, assume_unique=True))
-        return both / max(1, len(one) + len(two) - both)
-
-    return a.combine(b, similarity).astype("float64")
-
-
-def linked(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` whose texts ``a`` and ``b`` are similar enough; shingles move only where registers agree."""
-    side = lambda t, name, column: t.select(F.col("text_id").alias(name), F.col(column).alias(f"{column}_{name}"))
-    columns = pairs.columns
-    for column, measure, bound in (("registers", equal_registers, LIKELY), ("shingles", jaccard, SIMILARITY)):
-        table = texts if column == "registers" else sets
-        pairs = pairs.join(side(table, "a", column), "a").join(side(table, "b", column), "b")
-        pairs = pairs.where(pandas_udf(measure, "double")(f"{column}_a", f"{column}_b") >= bound).select(*columns)
-    return pairs
+    The pivot of a band is the text that meets most others over all its bands. In a group of edited
+    copies that is the original or a text close to it, so the whole group has one or few pivots.
+    """
+    banded = texts.select("text_id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = saved(banded.join(shared, "band"))
+    reach = members.groupBy("text_id").agg(F.sum("n").alias("reach"), F.count(F.lit(1)).alias("bands")).where(F.col("bands") >= COMMON_BANDS)
+    members = members.join(reach, "text_id").select("band", "text_id", "reach")
+    pivots = members.groupBy("band").agg(F.max(F.struct("reach", "text_id"))["text_id"].alias("pivot"))
+    return members.join(pivots, "band").where("pivot <> text_id").select("pivot", "text_id").distinct()
 
 
-def linkable(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Ids of the texts that can have a similar one among ``texts``.
+def differences(around: DataFrame, sets: DataFrame) -> DataFrame:
+    """``around`` with the shingles that only one of text and pivot has, and whether the two are similar.
 
-    Two texts of given sizes need a number of common shingles for the threshold. Shingles that no other
-    text has can't be among them, so heavily edited members of a group of copies drop out here, exactly.
+    ``excess`` is how far the difference exceeds the text's share of what a similar pair may differ by.
     """
+    both = around.join(sets, "text_id").join(sets.select(F.col("text_id").alias("pivot"), F.col("shingles").alias("others")), "pivot")
+    apart = F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles"))
+    found = both.select("pivot", "text_id", F.size("shingles").alias("size"), (F.size("shingles") + F.size("others")).alias("sizes"), apart.alias("apart"))
+    gap = F.size("apart")
+    similar = (F.col("sizes") - gap) / (F.col("sizes") + gap) >= SIMILARITY
+    return found.select("pivot", "text_id", "apart", similar.alias("similar"), (gap - SLACK * F.col("size")).alias("excess"))
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [np.frombuffer(s, dtype=np.uint32) for s in batch.column("shingles").to_pylist()]
-            owners = np.repeat(batch.column("text_id").to_numpy(), [len(v) for v in values])
-            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(values).astype(np.int64))], ["text_id", "shingle"])
-
-    size = (F.octet_length("shingles") / 4).alias("size")
-    found = sets.join(texts.select("text_id").distinct(), "text_id", "left_semi")
-    owned = found.mapInArrow(explode, "text_id long, shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("text_id").alias("text_id"))
-    own = owned.where("n = 1").groupBy("text_id").agg(F.count(F.lit(1)).alias("own"))
-    sizes = texts.join(found.select("text_id", size), "text_id")
-    partner = sizes.groupBy("band").agg(F.min("size").alias("least"))
-    bounds = sizes.join(partner, "band").groupBy("text_id", "size").agg(F.min("least").alias("least")).join(own, "text_id", "left")
-    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.greatest("least", SIMILARITY * F.col("size")))
-    return bounds.where(F.col("size") - F.coalesce("own", F.lit(0)) >= needed - 1e-6).select("text_id")
 
+def candidates(near: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` around one pivot that may be similar although ``a`` isn't similar to the pivot.
 
-def all_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of different classes that agree in enough bands; two texts meet in their first common band only."""
-    ones, others = (rows.select(*[F.col(c).alias(f"{c}_{side}") for c in ("band", "text_id", "bands", "class")]) for side in "ab")
-    common = F.array_intersect("bands_a", "bands_b")
-    meet = (F.col("band_a") == F.col("band_b")) & (F.col("class_a") != F.col("class_b")) & (F.col("text_id_a") < F.col("text_id_b"))
-    pairs = ones.join(others, meet & (F.size(common) >= COMMON_BANDS) & (F.get(common, F.lit(0)) == F.col("band_a")))
-    return pairs.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b"), "class_a", "class_b")
+    Two similar texts differ from the pivot in common shingles, in at least half of their summed
+    excess; this is above zero unless both are similar to the pivot, and then they are linked through it.
+    So texts meet only on the rarest shingles of their differences, and only where enough follow.
+    The filter is exact, and a text that was edited in places of its own meets nobody.
+    """
+    strangers = F.when(~F.col("similar"), F.col("excess"))
+    groups = near.groupBy("pivot").agg(F.min(strangers).alias("stranger"), F.min("excess").alias("any"), F.count(F.lit(1)).alias("n"))
+    needed = (F.col("excess") + F.when(F.col("similar"), F.col("stranger")).otherwise(F.col("any"))) / 2 - 1e-6
+    open_groups = groups.where("n > 1 AND stranger IS NOT NULL")
+    able = near.join(open_groups, "pivot").withColumn("needed", needed).where(F.col("needed") <= F.size("apart"))
+    places = able.select("pivot", "text_id", "similar", "excess", "needed", F.explode("apart").alias("shingle"))
+    common = places.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    rarest_last = Window.partitionBy("pivot", "text_id").orderBy(F.desc("texts"), F.desc("shingle"))
+    ranked = places.join(common, ["pivot", "shingle"]).withColumn("left", F.row_number().over(rarest_last))
+    ranked = saved(ranked.where(F.col("left") >= F.col("needed")).select("pivot", "shingle", "text_id", "similar", "excess", "left"))
+    ones, others = (ranked.select("pivot", "shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("text_id", "similar", "excess", "left")]) for side in "ab")
+    enough = F.least("left_a", "left_b") >= (F.col("excess_a") + F.col("excess_b")) / 2 - 1e-6
+    once = F.col("similar_b") | (F.col("text_id_a") < F.col("text_id_b"))
+    pairs = ones.where("NOT similar_a").join(others, ["pivot", "shingle"]).where(enough & once)
+    return pairs.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b")).distinct()
 
 
 def one_copy(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,50 +151,18 @@ def one_copy(docs: DataFrame, texts: DataFrame) -> DataFrame:
 def text_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of similar texts as ``(node, component)``; texts without a similar one don't appear.
 
-    Within a band, texts are compared with a few pivots first, and a class joins the first one that it
-    is linked to. Pairs within a class need no check, so in a group of copies little is left for the
-    next, larger set of pivots. Once few pairs across classes remain, all of them are checked: no link
-    between classes is lost. A class is named after one of its texts, so the components of all links
-    between classes are those of the texts.
+    Texts are compared with the pivots of their bands, and with each other only where neither
+    is settled by that. Both comparisons are on whole shingle sets.
     """
-    banded = texts.select("text_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = saved(banded.join(shared, "band"))
-    near = members.select("text_id").distinct()
-    texts = saved(texts.join(near, "text_id").select("text_id", "digest", "bands", "registers", "doc_id"))
-    sets = saved(shingle_sets(one_copy(docs, texts)))
-    few = PAIRS_PER_TEXT * near.count()
-    now = members.withColumn("class", F.col("text_id"))
-    links = None
-    pivots, before = 1, None
-    while True:
-        by_class = now.groupBy("band", "class").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        across = by_class.groupBy("band").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
-        left = across.agg(F.sum("pairs")).first()[0]
-        if not left:
-            return components(links) if links is not None else None
-        last = left <= few or (before is not None and left > STALLED * before)
-        before = left
-        if last:
-            pairs = all_pairs(now.join(across.select("band"), "band").join(texts.select("text_id", "bands"), "text_id"))
-        else:
-            order = F.xxhash64("text_id", F.lit(pivots))
-            first = F.min(F.struct(order.alias("order"), "text_id", "class")).alias("first")
-            ones = now.groupBy("band", F.pmod(order, F.lit(pivots))).agg(first).select("band", F.col("first.text_id").alias("a"), F.col("first.class").alias("class_a"))
-            pairs = ones.join(now.toDF("band", "b", "class_b"), "band").where("class_a <> class_b")
-        found = linked(pairs.select("a", "b", "class_a", "class_b").distinct(), texts, sets)
-        new = saved(found.select(F.greatest("class_a", "class_b").alias("a"), F.least("class_a", "class_b").alias("b")).distinct())
-        links = new if links is None else links.union(new)
-        if last:
-            return components(links)
-        if pivots == 1:
-            # The first pivots link most copies; merged in full, they leave few pairs to check.
-            now = now.join(linkable(now, sets), "text_id")
-            joined = components(new).toDF("class", "into")
-        else:
-            joined = new.groupBy(F.col("a").alias("class")).agg(F.min("b").alias("into"))
-        now = saved(now.join(joined, "class", "left").select("band", "text_id", F.coalesce("into", "class").alias("class")))
-        pivots *= MORE_PIVOTS
+    around = saved(around_pivots(texts))
+    met = around.select("text_id").union(around.select("pivot")).distinct()
+    sets = saved(shingle_sets(one_copy(docs, texts.join(met, "text_id"))))
+    near = saved(differences(around, sets))
+    side = lambda name: sets.select(F.col("text_id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+    pairs = candidates(near).join(side("a"), "a").join(side("b"), "b")
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    similar = both / (F.size("shingles_a") + F.size("shingles_b") - both) >= SIMILARITY
+    return components(near.where("similar").select(F.col("pivot").alias("a"), F.col("text_id").alias("b")).union(pairs.where(similar).select("a", "b")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -226,15 +176,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     gives no rows.
     """
     rows = saved(signatures(docs))
-    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("registers").alias("registers"))
+    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     # Texts with one least document id are told apart by their digest.
     texts = saved(texts.withColumn("text_id", F.xxhash64("digest")))
     classes = text_classes(docs, texts)
     ids = texts.select("digest", "text_id", "doc_id", F.col("text_id").alias("text_class"))
-    if classes is not None:
-        ids = ids.join(classes, ids["text_id"] == classes["node"], "left")
-        least = ids.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
-        ids = ids.join(least, "component", "left").withColumns({"doc_id": F.coalesce("least", "doc_id"), "text_class": F.coalesce("component", "text_class")})
+    ids = ids.join(classes, ids["text_id"] == classes["node"], "left")
+    least = ids.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
+    ids = ids.join(least, "component", "left").withColumns({"doc_id": F.coalesce("least", "doc_id"), "text_class": F.coalesce("component", "text_class")})
     found = ids.select("digest", F.col("doc_id").alias("class_id"), "text_class")
     return rows.select("doc_id", "digest").join(found, "digest").select("doc_id", "digest", "class_id", "text_class")
 
@@ -248,6 +197,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "digest")).alias("first")
     kept = saved(classes.groupBy("text_class").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest")))
     digest = F.md5(F.coalesce("text", F.lit("")))
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & (digest == F.col("_digest")), "left_semi")
+    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & (digest == kept["_digest"]), "left_semi")
     repeated = classes.groupBy("doc_id", "digest").count().where("count > 1").limit(1).count()
     return rows.dropDuplicates(["doc_id", "text"]) if repeated else rows
