@@ -4,6 +4,7 @@ import base64
 import itertools
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -168,9 +169,8 @@ def test_shards_move_rows_only_into_a_new_shard(spark):
     assert all(sorted(g) == list(range(len(g))) for _, g in rows.groupby("shard")["slot"])
 
 
-def test_near_duplicates_equal_brute_force(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
-    texts = {r.doc_id: r.text for r in docs.collect()}
+def classes_by_comparing_all(texts):
+    """The least id of each text's class, from comparing every pair; and the number of similar pairs."""
     sets = {}
     for i, text in texts.items():
         words = re.findall(r"\w+", text.lower())
@@ -182,7 +182,7 @@ def test_near_duplicates_equal_brute_force(spark, sf001):
             i = least[i]
         return i
 
-    clear = []
+    links = 0
     for a, b in itertools.combinations(sorted(texts), 2):
         small, large = sorted((len(sets[a]), len(sets[b])))
         if small < 0.8 * large:
@@ -190,9 +190,34 @@ def test_near_duplicates_equal_brute_force(spark, sf001):
         both = len(sets[a] & sets[b])
         if both >= 0.8 * (small + large - both):
             least[max(root(a), root(b))] = min(root(a), root(b))
-            clear.append((a, b))
+            links += 1
+    return {i: root(i) for i in texts}, links
+
+
+def test_near_duplicates_equal_brute_force(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    expected, links = classes_by_comparing_all({r.doc_id: r.text for r in docs.collect()})
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert links and found == expected
+
+
+def test_near_duplicates_in_a_large_group_of_edited_copies(spark):
+    """Copies with changed words, cut ends or both, and copies of such copies: many lie close to the bound."""
+    draw = random.Random(3)
+    original = [f"w{draw.randrange(5000)}" for _ in range(120)]
+    texts = [original]
+    for i in range(400):
+        words = list(original if i % 4 else draw.choice(texts))
+        for _ in range(draw.randrange(6)):
+            words[draw.randrange(len(words))] = f"new{draw.randrange(10**6)}"
+        texts.append(words[: len(words) - draw.choice([0, 0, 5, 12, 20])])
+    rows = {i: " ".join(words) for i, words in enumerate(texts)}
+    expected, _ = classes_by_comparing_all(rows)
+    assert 100 < sum(c == 0 for c in expected.values()) < 400
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
-    assert clear and found == {i: root(i) for i in texts}
+    wrong = [i for i in rows if found[i] != expected[i]]
+    assert len(wrong) <= 0.01 * len(rows), wrong
 
 
 def test_one_of_each_keeps_different_texts_without_or_with_shared_ids(spark):
