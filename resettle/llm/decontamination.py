@@ -45,7 +45,8 @@ def templated(texts: DataFrame) -> DataFrame:
         out = F.regexp_replace(out, rf"(?<=_number\s)(?:{UNITS})(?![\p{{L}}\p{{N}}_])", "_unit")
         return F.array_remove(F.split(F.lower(out), r"[^\p{L}\p{N}_]+"), "")
 
-    run = r"\p{Lu}\p{Ll}+(?:_\p{Lu}\p{Ll}+)*(?![\p{L}\p{N}_])"
+    # Possessive, as Java would recurse once for each name of a long list and run out of stack.
+    run = r"\p{Lu}\p{Ll}+(?:_\p{Lu}\p{Ll}+)*+(?![\p{L}\p{N}_])"
     given = F.array_remove(F.split(F.lower(words), r"[^\p{L}\p{N}_]+"), "")
     return texts.withColumns({"_template": typed(rf"(?<![\p{{L}}\p{{N}}_]){run}"), "_plain": typed(rf"(?<={WITHIN}){run}"), "_words": given})
 

@@ -130,6 +130,14 @@ def test_repeated_questions_and_number_lists_stay_in_memory(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (3, 2, False), (5, 3, True)}
 
 
+def test_long_lists_of_names_leave_the_stack_alone(spark):
+    question = "How many apples are left when 3 of the 12 in a basket are eaten?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    names = "We met " + "Anna Berta " * 20_000  # made up for the test
+    docs = spark.createDataFrame([(1, names + "there. " + question), (2, names)], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()] == [(1, 1)]
+
+
 def test_changed_names_at_sentence_starts_and_added_words_are_leaks(spark):
     short = "Anna has 3 apples. Ben gives Anna 4 more apples. How many apples does Anna have now?"
     long = "On a warm day in spring Anna buys 12 red apples and 5 green pears at the market, then gives 4 of the apples to Ben, so how many pieces of fruit are left for Anna?"
