@@ -34,6 +34,8 @@ SCALE = 1_000_000
 WORDS_PER_PART = 4_000_000
 #: Counted phrases that wait to be merged.
 WAITING = 2_000_000
+#: Counted phrases that are read from small filters together.
+UNPACKED = 500_000
 #: Parts in which the phrases of one language are ranked before their best are ranked together.
 RANKED_PARTS = 64
 
@@ -142,19 +144,11 @@ def count_phrases(slices: DataFrame, bits: int, part_bits: int, min_count: int)
                 words = known[numbers]
                 for size in range(2, LONGEST + 1):
                     half = size * bits // 2
-                    keys = cqf.scatter(*phrase_keys(words, size, bits), half)
-                    counts = cqf.merged([(*keys, np.ones(len(keys[0]), dtype=np.int64))])
-                    parts = counts[0] >> np.uint64(half - part_bits)
-                    starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else []
-                    rows = [
-                        {"size": size, "part": int(parts[a]), **cqf.pack(tuple(c[a:b] for c in counts), half, part_bits)}
-                        for a, b in zip(starts, [*starts[1:], len(parts)])
-                    ]
-                    if rows:
-                        yield pa.RecordBatch.from_pylist(rows, schema=filter_schema)
-
-    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    filter_schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, FILTER.split(", "))])
+                    counts = cqf.counted(*cqf.scatter(*phrase_keys(words, size, bits), half))
+                    filters = cqf.pack_parts(counts, half, part_bits)
+                    if filters.num_rows:
+                        sizes = pa.array(np.full(filters.num_rows, size, dtype=np.int32))
+                        yield pa.RecordBatch.from_arrays([sizes, *filters.columns], ["size", *filters.schema.names])
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, part = (k.as_py() for k in key)
@@ -162,8 +156,10 @@ def count_phrases(slices: DataFrame, bits: int, part_bits: int, min_count: int)
         none = np.zeros(0, dtype=np.uint64)
         total, waiting, n = (none, none, np.zeros(0, dtype=np.int64)), [], 0
         for batch in batches:
-            for i in range(batch.num_rows):
-                waiting.append(cqf.unpack(batch.slice(i, 1).to_pylist()[0], half, part_bits, part))
+            # Many small filters are read together, up to a bounded number of keys.
+            ends = np.flatnonzero(np.diff(np.cumsum(batch.column("n").to_numpy(), dtype=np.int64) // UNPACKED, append=-1)) + 1
+            for start, end in zip([0, *ends], ends):
+                waiting.append(cqf.unpack_part(batch.slice(start, end - start), half, part_bits, part))
                 n += len(waiting[-1][0])
                 if n > max(WAITING, len(total[0])):
                     total, waiting, n = cqf.merged([total, *waiting]), [], 0

@@ -7,6 +7,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from resettle.llm import collocations, quotient_filter as cqf
@@ -36,6 +38,30 @@ def test_filters_give_back_keys_and_counts(half, shared):
     assert {(int(h), int(w)): int(n) for h, w, n in zip(high, low, counts)} == want
 
 
+@pytest.mark.parametrize("half", [3, 32, 36, 64])
+def test_keys_are_counted_in_order_whatever_their_width(half):
+    draw = np.random.default_rng(half)
+    high = draw.integers(0, 3, 3000, dtype=np.uint64) << np.uint64(half - 2)
+    low = draw.integers(0, 7, 3000, dtype=np.uint64) + (np.uint64(1) << np.uint64(half - 1)) * draw.integers(0, 2, 3000, dtype=np.uint64) // np.uint64(2)
+    want = sorted(Counter(zip(high.tolist(), low.tolist())).items())
+    for found in (cqf.counted(high, low), cqf.merged([(high, low, np.ones(3000, dtype=np.int64))])):
+        assert [((h, w), n) for h, w, n in zip(*(c.tolist() for c in found))] == want
+
+
+def test_many_small_filters_are_packed_and_read_together():
+    # A large input has hundreds of parts for each slice: their number must not cost a call each.
+    half, shared = 34, 9
+    draw = np.random.default_rng(1)
+    slices = [cqf.counted(*(draw.integers(0, 1 << half, n, dtype=np.uint64) for _ in range(2))) for n in (9000, 40_000)]
+    filters = [cqf.pack_parts(counts, half, shared) for counts in slices]
+    assert [f.num_rows for f in filters] == [1 << shared] * 2
+    of_part = pa.Table.from_batches([f.filter(pc.equal(f["part"], 77)) for f in filters]).combine_chunks().to_batches()[0]
+    found = cqf.merged([cqf.unpack_part(of_part, half, shared, 77)])
+    high, low, times = cqf.merged(slices)
+    inside = high >> np.uint64(half - shared) == 77
+    assert all((a == b[inside]).all() for a, b in zip(found, (high, low, times)))
+
+
 @pytest.mark.parametrize("bits", [2, 18, 32])
 def test_words_are_joined_and_parted(bits):
     for size in (2, 3, 4):
