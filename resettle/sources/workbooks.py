@@ -14,17 +14,21 @@ is kept out whole; its rows and those without a statement key go to a table of r
 
 from __future__ import annotations
 
-import pandas as pd
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from resettle.sinks.store import append_with_ids
-from resettle.sinks.xlsx import read_sheet
+from resettle.sinks.xlsx import sheet_rows
 from resettle.sources.intake import check_statements
 from resettle.sources.tables import SCHEMAS
 
 STATEMENT_SHEET = "statements"
+#: Rows of a sheet that are held as Python values at once.
+BATCH_ROWS = 5000
 HEADER_FIELDS = [f.name for f in SCHEMAS["efact_headers"].fields if f.name != "header_id"]
 LINE_FIELDS = ["busbar_name", "energy", "power", "price_energy", "price_power"]
 FIELDS = ["statement", *HEADER_FIELDS, *LINE_FIELDS]
@@ -39,26 +43,36 @@ def _text(v):
     return str(v)
 
 
+def _parsed(path: str, content: bytes, sheet: str) -> list[pa.RecordBatch]:
+    """The statement rows of one file in batches, which take far less memory than its sheet."""
+    rows = sheet_rows(content, sheet)
+    first = next(rows, None)
+    if first is None:
+        raise ValueError("the sheet is empty")
+    header = [str(h) if h is not None else "" for h in first]
+    missing = [c for c in FIELDS if c not in header]
+    if missing:
+        raise ValueError(f"missing columns {missing}")
+    idx = [header.index(c) for c in FIELDS]
+    lines = ([path, n, None, *(_text(row[i]) if i < len(row) else None for i in idx)] for n, row in enumerate(rows, start=1))
+    return [_batch(some) for some in iter(lambda: list(islice(lines, BATCH_ROWS)), [])]
+
+
+def _batch(rows: list[list]) -> pa.RecordBatch:
+    types = [pa.string(), pa.int64(), *[pa.string()] * (len(FIELDS) + 1)]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["file", "row_num", "error", *FIELDS])
+
+
 def _parse_files(sheet: str):
     def parse(batches):
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                # A file counts as a whole: its rows go on only when all of them could be read.
                 try:
-                    rows = read_sheet(bytes(content), sheet)
-                    if not rows:
-                        raise ValueError("the sheet is empty")
-                    header = [str(h) if h is not None else "" for h in rows[0]]
-                    missing = [c for c in FIELDS if c not in header]
-                    if missing:
-                        raise ValueError(f"missing columns {missing}")
-                    idx = [header.index(c) for c in FIELDS]
-                    for n, row in enumerate(rows[1:], start=1):
-                        cells = [_text(row[i]) if i < len(row) else None for i in idx]
-                        out.append([path, n, None, *cells])
+                    parsed = _parsed(path.as_py(), content.as_py(), sheet)
                 except Exception as exc:
-                    out.append([path, 0, f"{type(exc).__name__}: {exc}", *([None] * len(FIELDS))])
-            yield pd.DataFrame(out, columns=["file", "row_num", "error", *FIELDS])
+                    parsed = [_batch([[path.as_py(), 0, f"{type(exc).__name__}: {exc}", *([None] * len(FIELDS))]])]
+                yield from parsed
 
     return parse
 
@@ -66,7 +80,7 @@ def _parse_files(sheet: str):
 def read_statement_workbooks(spark: SparkSession, folder: str, sheet: str = STATEMENT_SHEET) -> DataFrame:
     """One row per statement line found in the folder's workbooks, cells as text; bad files as error rows."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
-    return files.mapInPandas(_parse_files(sheet), PARSED_SCHEMA)
+    return files.mapInArrow(_parse_files(sheet), PARSED_SCHEMA)
 
 
 def load_statement_workbooks(spark: SparkSession, folder: str, headers_path: str, lines_path: str, rejected_path: str) -> DataFrame:

@@ -1,4 +1,6 @@
-from resettle.sinks.xlsx import read_sheet, sheet_title, write_workbook
+import tracemalloc
+
+from resettle.sinks.xlsx import read_sheet, sheet_rows, sheet_title, write_workbook
 
 
 def test_values_round_trip_with_odd_text():
@@ -14,3 +16,15 @@ def test_values_round_trip_with_odd_text():
 def test_sheet_titles_are_valid():
     assert sheet_title("a" * 40) == "a" * 31
     assert sheet_title("x[1]?") == "x_1__"
+
+
+def test_a_long_sheet_is_read_row_by_row():
+    data = write_workbook([("long", [[n, f"text {n}", 0.5] for n in range(30_000)])])
+    tracemalloc.start()
+    try:
+        total = sum(row[0] for row in sheet_rows(data, "long"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == sum(range(30_000))
+    assert peak < 4_000_000
