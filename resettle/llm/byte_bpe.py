@@ -11,6 +11,7 @@ import base64
 import functools
 import hashlib
 from collections.abc import Iterator
+from contextlib import closing
 
 import duckdb
 import numpy as np
@@ -23,6 +24,9 @@ from resettle.llm.splitting import split_pieces
 #: Words that a worker keeps with their ids; past that it starts over, which costs time and no result.
 CACHE_WORDS = 600_000
 
+#: New words are encoded in groups of about this many characters, which bounds the memory of the recursion.
+GROUP_CHARACTERS = 100_000
+
 #: Rows that the recursion may keep; words that need more steps go through it again from where they are.
 STEP_ROWS = 4_000_000
 
@@ -58,7 +62,11 @@ SELECT text, string_agg(bytes, '' ORDER BY pos) AS bytes FROM tokens JOIN vocabu
 
 
 class Codec:
-    """Encoder and decoder of one rank file (lines of base64 token and rank)."""
+    """Encoder and decoder of one rank file (lines of base64 token and rank).
+
+    Its database opens when it is needed. ``close`` gives back the memory, which would otherwise stay
+    with the worker during later jobs; known words are kept, and the codec can be used again.
+    """
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -71,14 +79,23 @@ class Codec:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
-        given = pa.table({"pair": pa.array([m[0] for m in merges], pa.int64()), "merged": pa.array([m[1] for m in merges], pa.int32())})
-        self.db.register("given", given).execute("CREATE TABLE merges AS FROM given")
-        given = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [token.hex() for token in ranks]})
-        self.db.register("given", given).execute("CREATE TABLE vocabulary AS FROM given")
-        self.db.unregister("given")
+        self.merges = pa.table({"pair": pa.array([m[0] for m in merges], pa.int64()), "merged": pa.array([m[1] for m in merges], pa.int32())})
+        self.vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [token.hex() for token in ranks]})
         self.forget()
 
+    @functools.cached_property
+    def db(self) -> duckdb.DuckDBPyConnection:
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        for name in ("merges", "vocabulary"):
+            db.register("given", getattr(self, name)).execute(f"CREATE TABLE {name} AS FROM given")
+        db.unregister("given")
+        return db
+
+    def close(self) -> None:
+        if "db" in vars(self):
+            self.db.close()
+            del self.db
+
     def forget(self) -> None:
         self.words: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.int32)
@@ -113,9 +130,11 @@ class Codec:
         pieces = [split_pieces(t) for t in texts]
         if len(self.words) > CACHE_WORDS:
             self.forget()
-        new = set().union(*pieces).difference(self.words)
-        if new:
-            self.learn(list(new))
+        new = list(set().union(*pieces).difference(self.words))
+        group = np.cumsum([len(w) for w in new], dtype=np.int64) // GROUP_CHARACTERS
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(new)]):
+            self.learn(new[start:end])
         counts = np.array([len(p) for p in pieces], dtype=np.int64)
         word = np.fromiter((w for p in pieces for w in map(self.words.__getitem__, p)), dtype=np.int64, count=counts.sum())
         sizes = self.starts[word + 1] - self.starts[word]
@@ -147,10 +166,11 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
-            ids, offsets = codec(ranks).encode(batch.column("text").to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), lists], ["doc_id", "n_tokens", "token_ids"])
+        with closing(codec(ranks)) as bpe:
+            for batch in small_slices(batches):
+                ids, offsets = bpe.encode(batch.column("text").to_pylist())
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), lists], ["doc_id", "n_tokens", "token_ids"])
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, n_tokens long, token_ids array<int>")
 
@@ -159,11 +179,12 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Texts of ``token_ids``, as bytes: ids of a cut text need not end on a whole character."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("token_ids").fill_null([])
-            sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-            texts = codec(ranks).decode(lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text_bytes"])
+        with closing(codec(ranks)) as bpe:
+            for batch in batches:
+                lists = batch.column("token_ids").fill_null([])
+                sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+                texts = bpe.decode(lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text_bytes"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, text_bytes binary")
 
@@ -172,16 +193,17 @@ def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """Encode and decode every whole text; return token counts and digests of the ids and of the decoded bytes."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
-            ids, offsets = codec(ranks).encode(batch.column("text").to_pylist())
-            decoded = codec(ranks).decode(ids, offsets)
-            listed = (",".join(map(str, ids[a:b].tolist())) for a, b in zip(offsets, offsets[1:]))
-            columns = [
-                batch.column("doc_id"),
-                pa.array(np.diff(offsets), pa.int64()),
-                pa.array([hashlib.sha256(i.encode()).hexdigest() for i in listed]),
-                pa.array([hashlib.sha256(d).hexdigest() for d in decoded]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with closing(codec(ranks)) as bpe:
+            for batch in small_slices(batches):
+                ids, offsets = bpe.encode(batch.column("text").to_pylist())
+                decoded = bpe.decode(ids, offsets)
+                listed = (",".join(map(str, ids[a:b].tolist())) for a, b in zip(offsets, offsets[1:]))
+                columns = [
+                    batch.column("doc_id"),
+                    pa.array(np.diff(offsets), pa.int64()),
+                    pa.array([hashlib.sha256(i.encode()).hexdigest() for i in listed]),
+                    pa.array([hashlib.sha256(d).hexdigest() for d in decoded]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return id_and_text(docs).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -24,6 +24,8 @@ BAND_SIZE = 5
 REGISTERS = BANDS * BAND_SIZE
 #: Bands that a text must share with others to be a candidate; at the least similarity 999 of 1,000 pairs do.
 COMMON_BANDS = 2
+#: Bytes of the texts whose shingles a worker holds at once; they take some twenty times as much memory.
+SHINGLED_BYTES = 1_000_000
 #: Two sets are similar if at most this share of their summed sizes is in only one of them.
 SLACK = (1 - SIMILARITY) / (1 + SIMILARITY)
 
@@ -51,7 +53,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """Hashes of the bands for every row, with a digest of its text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
+        for batch in small_slices(batches, SHINGLED_BYTES):
             text, hashes, counts = shingles(batch.column("text").to_pylist())
             n = batch.num_rows
             signed = registers(text, hashes, 1.0 + np.log(counts), n)
@@ -77,7 +79,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """Distinct shingles of every row, four bytes each."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
+        for batch in small_slices(batches, SHINGLED_BYTES):
             text, hashes, _ = shingles(batch.column("text").to_pylist())
             sets = [np.unique(p) for p in np.split(hashes.astype(np.uint32).view(np.int32), np.searchsorted(text, np.arange(1, batch.num_rows)))]
             ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)

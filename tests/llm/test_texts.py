@@ -1,12 +1,14 @@
 """Operators on small made-up texts, against plain Python or the tokenizer libraries. No name, number or key here is real."""
 
 import base64
+import hashlib
 import itertools
 import math
 import os
 import random
 import re
 from collections import Counter
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from resettle.llm import byte_bpe, decontamination, license_scan, near_duplicates, personal_data, quality_rules, secret_scan, sharding, token_counts, toxicity
 from resettle.llm.splitting import PLAIN, exact_pattern, split_pieces
 
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(VOCABULARIES, "byte_bpe_multi_50k.tiktoken")
 ODD = [None, "", " \n\n ", "a", "½ Ⅷ x² \x1c\x1d a", "a" * 700, "it's <|endoftext|> 12 😀😀", "the of the of the of\nthe of the of\n\nthe of the of", "word " * 3000]
@@ -67,6 +70,24 @@ def test_tokens_equal_the_libraries():
     assert [token_counts.count_tokens(t, path) for t in texts] == [len(counted.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_a_closed_codec_gives_back_its_memory_and_works_again():
+    def used() -> int:
+        with open("/proc/self/smaps_rollup") as file:
+            return next(int(line.split()[1]) // 1024 for line in file if line.startswith("Pss:"))
+
+    # Made-up words of 12 letters, all different.
+    texts = [" ".join(hashlib.md5(b"%d" % i).hexdigest()[:12].translate(LETTERS) for i in range(n, n + 1000)) for n in range(0, 60_000, 1000)]
+    codec = byte_bpe.Codec(RANKS)
+    before = used()
+    with closing(codec):
+        first = codec.encode(texts)
+    assert used() - before < 70
+    codec.forget()
+    with closing(codec):
+        again = codec.encode(texts)
+    assert all((a == b).all() for a, b in zip(first, again))
+
+
 def test_both_split_patterns_agree_on_plain_text():
     text = "It's 12 o'clock,  isn't it?\n\n Für_3 éè -- \t x"
     assert PLAIN.findall(text) == exact_pattern().findall(text) == split_pieces(text)
